@@ -86,6 +86,18 @@ def write_gold(
     return written
 
 
+def write_gold_from_all_silver(
+    spark: SparkSession, work_orders: DataFrame, failures: DataFrame, layers: Layers
+) -> DataFrame:
+    """Rebuild gold and its sample from the committed silver of both writers.
+
+    The silver rows are the bag union of batch and stream silver, so a reading held by
+    both counts twice.  Fails when neither writer has output.
+    """
+    silver = read_silver(spark, layers.batch_silver, layers.stream_silver)
+    return write_gold(spark, silver, work_orders, failures, layers)
+
+
 def run_quality_gate(
     spark: SparkSession,
     layers: Layers,
@@ -190,4 +202,5 @@ __all__ = [
     "run_quality_gate",
     "write_batch_silver",
     "write_gold",
+    "write_gold_from_all_silver",
 ]

@@ -36,6 +36,7 @@ from rigwatch.schemas import READING_KEY
 from rigwatch.session import work_folder
 from rigwatch.sources.layers import read_gold_sample_csv, write_gold_sample_csv
 from rigwatch.sources.serving import ServingTarget, read_serving_table
+from rigwatch.sources.telemetry import decode_telemetry as decode
 
 SERVING_TABLE = "kpis_by_asset_day"
 
@@ -73,6 +74,11 @@ def clean_readings(spark: SparkSession, root: str) -> DataFrame:
     return clean(Landing(spark, root).telemetry_lines())
 
 
+def decode_telemetry(spark: SparkSession, root: str) -> DataFrame:
+    """Every topic record's payload decoded into the nine reading fields."""
+    return decode(Landing(spark, root).topic_records())
+
+
 def silver_batch(spark: SparkSession, root: str) -> DataFrame:
     """Build batch silver, replace it in its own folder, and return it as written."""
     layers = batch.Layers(work_folder(spark, "silver_batch"))
