@@ -51,9 +51,9 @@ def rounded_sum_double(col: Column | str) -> Column:
 
 
 def exact_mean_double(col: Column | str) -> Column:
-    """Unrounded mean: the exact sum divided by the count of non-null values."""
+    """Unrounded mean: the exact sum divided by the count of non-null values; null over none."""
     c = as_column(col)
-    return exact_sum(c).cast("double") / F.count(c)
+    return exact_sum(c).cast("double") / F.count(c).cast("double")
 
 
 def _half_even_ratio(numerator: Column, denominator: Column) -> Column:

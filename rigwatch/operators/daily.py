@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rigwatch.functions import exact_sum_double, nan_to_null, utc_date
+from rigwatch.functions import exact_mean_double, exact_sum_double, nan_to_null, utc_date
 from rigwatch.schemas import DAY_KEY
 
 
@@ -25,7 +25,9 @@ def telemetry_daily(silver: DataFrame) -> DataFrame:
     """Readings, DOWN readings (status exactly ``DOWN``) and mean production rate per asset-day.
 
     The mean skips null (and NaN) rates and is null when the day has none; DOWN readings
-    stay in the mean.
+    stay in the mean.  It divides an exact decimal sum by the count, so it does not
+    depend on how rows are split across tasks, and a loss that falls exactly on a
+    half-cent is rounded as the tie it is.
     """
     return (
         _dated(silver, "event_ts")
@@ -33,7 +35,7 @@ def telemetry_daily(silver: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("total_events"),
             F.count_if(F.col("status") == "DOWN").alias("down_events"),
-            F.avg(nan_to_null("production_rate_bbl_hr")).alias("avg_prod_rate"),
+            exact_mean_double(nan_to_null("production_rate_bbl_hr")).alias("avg_prod_rate"),
         )
     )
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from rigwatch.schemas import DAY_KEY, GOLD_COLUMNS, SILVER_COLUMNS
+from rigwatch.schemas import DAY_KEY, GOLD_COLUMNS, GOLD_SCHEMA, SILVER_COLUMNS
 
 GOLD_SAMPLE_ROWS = 20
 
@@ -75,19 +75,20 @@ def write_gold_sample_csv(gold: DataFrame, path: str, rows: int = GOLD_SAMPLE_RO
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return sample
 
 
 def read_gold_sample_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a gold CSV sample back with the gold types."""
-    from rigwatch.schemas import GOLD_SCHEMA
-
+    """Read a gold CSV sample back with the gold types; the header must name the gold columns."""
     return (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("dateFormat", "yyyy-MM-dd")
+        .option("enforceSchema", False)
         .schema(GOLD_SCHEMA)
         .csv(path)
         .orderBy(*DAY_KEY)

@@ -50,6 +50,8 @@ def read_work_orders_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", False)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
