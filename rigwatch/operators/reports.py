@@ -30,8 +30,10 @@ PAGE_LIMIT_MAX = 5000
 HEADLINE_ROWS_DEFAULT = 2000
 TOP_ASSETS = 10
 
-# Newest day first, then asset id in binary order.
-VIEW_ORDER = [F.col("event_date").desc_nulls_first(), F.col("asset_id").asc_nulls_last()]
+
+def view_order() -> list[Column]:
+    """Newest day first, then asset id in binary order."""
+    return [F.col("event_date").desc_nulls_first(), F.col("asset_id").asc_nulls_last()]
 
 
 class InvalidPageLimit(ValueError):
@@ -68,7 +70,7 @@ def filter_kpis(
 
 def kpi_view(gold: DataFrame) -> DataFrame:
     """Every gold row with the seven reporting columns, newest day first."""
-    return gold.select(*VIEW_COLUMNS).orderBy(*VIEW_ORDER)
+    return gold.select(*VIEW_COLUMNS).orderBy(*view_order())
 
 
 def check_page_limit(limit: int) -> int:
@@ -86,7 +88,7 @@ def kpi_page(
 ) -> DataFrame:
     """One page: filtered rows in view order, at most ``limit`` (1 to 5000), all ten columns."""
     check_page_limit(limit)
-    return filter_kpis(gold, asset_id, start_date, end_date).orderBy(*VIEW_ORDER).limit(limit).select(*GOLD_COLUMNS)
+    return filter_kpis(gold, asset_id, start_date, end_date).orderBy(*view_order()).limit(limit).select(*GOLD_COLUMNS)
 
 
 def kpi_json_records(gold: DataFrame) -> DataFrame:
@@ -181,7 +183,7 @@ def fleet_daily_summary(gold: DataFrame) -> DataFrame:
 
 def kpi_headline_metrics(gold: DataFrame, n: int | None = HEADLINE_ROWS_DEFAULT) -> DataFrame:
     """Dashboard headline over the newest ``n`` rows in view order (all rows when ``n`` is None)."""
-    rows = gold if n is None else gold.orderBy(*VIEW_ORDER).limit(n)
+    rows = gold if n is None else gold.orderBy(*view_order()).limit(n)
     return rows.agg(
         rounded_sum_double("production_loss_bbl").alias("total_loss_bbl"),
         rounded_mean_double("availability_pct").alias("avg_availability_pct"),
