@@ -21,31 +21,31 @@ ISO_INSTANT_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})"
     r"(\.([0-9]{1,6}))?(Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
-# Canonical form handed to the strict parser, which also rejects dates and times that
-# do not exist (February 30, hour 24, month 13).
-CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# White space removed from both ends of text before it is judged: space, tab, line
+# feed, carriage return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
 
 SECONDS_PER_DAY = 86400
 
 
 def strip_whitespace(col: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(as_column(col), r"^\s+|\s+$", "")
+    return F.trim(as_column(col), F.lit(WHITESPACE))
 
 
 def parse_event_time(col: Column | str) -> Column:
     """ISO-8601 text to a UTC instant; null for anything that is not a real date-time.
 
-    No zone means UTC.  Two spellings of one instant give equal values.
+    One regular expression decides the layout; Spark's own ISO-8601 cast then reads
+    the instant, rejecting dates and times that do not exist (February 30, hour 24,
+    second 60, offsets beyond 18 hours).  Text without a zone gets ``Z`` appended, so
+    no zone means UTC whatever the session time zone.  Two spellings of one instant
+    give equal values.
     """
     text = strip_whitespace(col)
-    date_part = F.regexp_extract(text, ISO_INSTANT_PATTERN, 1)
-    time_part = F.regexp_extract(text, ISO_INSTANT_PATTERN, 2)
-    fraction = F.regexp_extract(text, ISO_INSTANT_PATTERN, 4)
-    zone = F.regexp_extract(text, ISO_INSTANT_PATTERN, 5)
-    offset = F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone)
-    canonical = F.concat(date_part, F.lit("T"), time_part, F.lit("."), F.rpad(fraction, 6, "0"), offset)
-    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(canonical, F.lit(CANONICAL_FORMAT)))
+    has_zone = (F.substring(text, -1, 1) == "Z") | F.substring(text, -6, 1).isin("+", "-")
+    iso = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(ISO_INSTANT_PATTERN), iso.try_cast("timestamp"))
 
 
 def epoch_seconds(ts: Column | str) -> Column:
