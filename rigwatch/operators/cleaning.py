@@ -42,8 +42,15 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     each key to one row on the map side before the shuffle, so a hot key (say all
     readings of one asset with an unreadable time) reaches its reducer as one row per
     map task, never as the whole group.
+
+    Timestamp key parts partition on their epoch microseconds, which groups exactly the
+    same rows.  A later filter on the parsed time (gold drops null times) then stays
+    above the dedup instead of being pushed into the scan, where Spark would evaluate the
+    parse a second time for every line.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(order_by).asc()))
+    types = dict(df.dtypes)
+    parts = [F.unix_micros(F.col(k)) if types.get(k) == "timestamp" else F.col(k) for k in keys]
+    rank = F.row_number().over(Window.partitionBy(*parts).orderBy(F.col(order_by).asc()))
     return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
