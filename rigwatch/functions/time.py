@@ -17,10 +17,7 @@ from rigwatch.functions.columns import as_column
 
 # Accepted layout: date, 'T' or one space, time, optional 1-6 digit fraction, optional
 # zone 'Z' or +hh:mm / -hh:mm.  ASCII digits only, so full-width digits never parse.
-ISO_INSTANT_PATTERN = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})"
-    r"(\.([0-9]{1,6}))?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-)
+ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
 # White space removed from both ends of text before it is judged: space, tab, line
 # feed, carriage return, form feed and vertical tab.
 WHITESPACE = " \t\n\r\f\u000b"
