@@ -79,3 +79,49 @@ def activity_without_telemetry(telemetry_days: DataFrame, work_days: DataFrame,
             F.coalesce("failure_count", F.lit(0).cast("bigint")).alias("failure_count"),
         )
     )
+
+
+def readings_left_out(silver: DataFrame) -> DataFrame:
+    """Silver readings that belong to no asset-day, by reason; the readings gold ignores.
+
+    ``null_asset`` counts readings without an asset id; ``unreadable_time`` those with an
+    asset id but no parsed reading time.  Both reasons always appear, with 0 when none.
+    """
+    counts = silver.agg(
+        F.count_if(F.col("asset_id").isNull()).alias("null_asset"),
+        F.count_if(F.col("asset_id").isNotNull() & F.col("event_ts").isNull()).alias("unreadable_time"),
+    )
+    return counts.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("null_asset").alias("reason"), F.col("null_asset").alias("readings")),
+                F.struct(F.lit("unreadable_time").alias("reason"), F.col("unreadable_time").alias("readings")),
+            )
+        ).alias("r")
+    ).select("r.*")
+
+
+# Units the KPIs assume; readings declaring others were sent without conversion.
+EXPECTED_TEMPERATURE_UNIT = "C"
+EXPECTED_PRESSURE_UNIT = "kPa"
+
+
+def unconverted_unit_readings(silver: DataFrame) -> DataFrame:
+    """Per asset-day with readings, how many declare a unit other than C or kPa.
+
+    Values are never converted, so such readings (F, psi) skew the day's figures.  A
+    missing unit is not counted: it says nothing about the value.  Only asset-days
+    with at least one mismatch appear.
+    """
+    temp_off = F.coalesce(F.col("unit_temperature") != EXPECTED_TEMPERATURE_UNIT, F.lit(False))
+    pressure_off = F.coalesce(F.col("unit_pressure") != EXPECTED_PRESSURE_UNIT, F.lit(False))
+    return (
+        _dated(silver, "event_ts")
+        .groupBy(*DAY_KEY)
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count_if(temp_off).alias("temperature_unit_mismatches"),
+            F.count_if(pressure_off).alias("pressure_unit_mismatches"),
+        )
+        .where((F.col("temperature_unit_mismatches") > 0) | (F.col("pressure_unit_mismatches") > 0))
+    )

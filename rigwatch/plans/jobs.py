@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.functions import epoch_seconds, parse_event_time as parse_instant
-from rigwatch.operators import daily, reports
+from rigwatch.operators import arrival, daily, reports
 from rigwatch.operators.cleaning import build_batch_silver, clean_readings as clean
 from rigwatch.operators.kpis import compute_gold
 from rigwatch.operators.quality import (
@@ -115,6 +115,21 @@ def activity_days_without_telemetry(spark: SparkSession, root: str) -> DataFrame
     )
 
 
+def readings_left_out_of_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Batch silver readings gold ignores, by reason (null asset id, unreadable time)."""
+    return daily.readings_left_out(_silver(spark, root))
+
+
+def unconverted_unit_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Asset-days whose batch silver readings declare units other than C and kPa."""
+    return daily.unconverted_unit_readings(_silver(spark, root))
+
+
+def reading_lateness_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset, how far topic records trail their reading times."""
+    return arrival.reading_lateness_profile(Landing(spark, root).topic_records())
+
+
 def gold_sample_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the first twenty gold rows in key order as a one-file CSV; return it read back."""
     path = work_folder(spark, "gold_sample")

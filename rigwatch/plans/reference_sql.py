@@ -328,6 +328,20 @@ LOAD_SERVING_TABLE_CHECKED = (
     )
 )
 
+READINGS_LEFT_OUT_OF_GOLD = f"""WITH {SILVER_CTE}
+SELECT 'null_asset' AS reason, count(*) FILTER (WHERE asset_id IS NULL) AS readings FROM silver
+UNION ALL
+SELECT 'unreadable_time', count(*) FILTER (WHERE asset_id IS NOT NULL AND event_ts IS NULL) FROM silver"""
+
+UNCONVERTED_UNIT_READINGS = f"""WITH {SILVER_CTE}
+SELECT asset_id, CAST(event_ts AS DATE) AS event_date, count(*) AS readings,
+       count(*) FILTER (WHERE unit_temperature <> 'C') AS temperature_unit_mismatches,
+       count(*) FILTER (WHERE unit_pressure <> 'kPa') AS pressure_unit_mismatches
+FROM silver WHERE asset_id IS NOT NULL AND event_ts IS NOT NULL
+GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE unit_temperature <> 'C') > 0
+    OR count(*) FILTER (WHERE unit_pressure <> 'kPa') > 0"""
+
 REFERENCE_SQL = {
     "parse_event_time": PARSE_EVENT_TIME,
     "event_epoch_seconds": EVENT_EPOCH_SECONDS,
@@ -362,4 +376,6 @@ REFERENCE_SQL = {
     "load_serving_table": LOAD_SERVING_TABLE,
     "scan_serving_table": SCAN_SERVING_TABLE,
     "load_serving_table_checked": LOAD_SERVING_TABLE_CHECKED,
+    "readings_left_out_of_gold": READINGS_LEFT_OUT_OF_GOLD,
+    "unconverted_unit_readings": UNCONVERTED_UNIT_READINGS,
 }
