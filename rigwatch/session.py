@@ -19,13 +19,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a SparkContext handle (Spark Connect) must name the folder.
+        sc = None
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="rigwatch-")
+    if sc is None:
+        return local
     sc.setCheckpointDir(local)
     # setCheckpointDir adds a random subfolder; use what Spark reports.
     return (sc.getCheckpointDir() or local).rstrip("/")

@@ -12,7 +12,10 @@ arrives, unless its key was already seen.  For a long-running job pass ``waterma
 at the price of discarding records that arrive later than that.
 
 The number of state partitions is fixed by the first run of a checkpoint; pass
-``state_partitions`` to choose it when the checkpoint is created.
+``state_partitions`` to choose it when the checkpoint is created.  Streaming dedup
+shuffles every record of a micro-batch to the state partition of its key, with no
+map-side step, so many copies of one reading land on one task; bound the micro-batch
+with the source's ``maxOffsetsPerTrigger`` (Kafka) or ``maxFilesPerTrigger`` (files).
 """
 
 from __future__ import annotations
