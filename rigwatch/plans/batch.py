@@ -78,9 +78,15 @@ def write_gold(
     """Compute gold, replace it and its CSV sample in full, return gold as written.
 
     ``partition_by_date`` lays gold out by ``event_date`` so date filters prune files.
+    Rows are first hash-partitioned on the date, so each day is written by one task as
+    one file (a day holds one row per asset, bounded by the fleet) instead of one file
+    per writer task and day.
     """
     gold = compute_gold(silver, work_orders, failures)
-    write_parquet(gold, layers.gold, ["event_date"] if partition_by_date else None)
+    if partition_by_date:
+        write_parquet(gold.repartition("event_date"), layers.gold, ["event_date"])
+    else:
+        write_parquet(gold, layers.gold)
     written = read_gold(spark, layers.gold)
     write_gold_sample_csv(written, layers.gold_sample)
     return written
