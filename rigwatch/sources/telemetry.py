@@ -2,21 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rigwatch.schemas import READING_COLUMNS, READING_SCHEMA, TELEMETRY_LINE_SCHEMA
 
 
-def read_telemetry_jsonl(spark: SparkSession, path: str) -> DataFrame:
+def read_telemetry_jsonl(spark: SparkSession, path: str, number_lines: bool = False) -> DataFrame:
     """Read a telemetry JSON-lines file (or a folder of them) with the fixed reading schema.
 
     Fields bind by name and nothing is inferred, trimmed, cast or dropped: ``event_ts``
     stays text, NaN stays NaN.  ``line_no`` is the line's position as the writer
-    recorded it, which keep-first steps use as file order.  A missing path is an error.
-    The file is split across tasks like any JSON-lines input.
+    recorded it, which keep-first steps use as file order.  With ``number_lines`` the
+    position is computed from the files instead (see :func:`number_lines_in_file_order`).
+    A missing path is an error.  The file is split across tasks like any JSON-lines input.
     """
-    return spark.read.schema(TELEMETRY_LINE_SCHEMA).option("mode", "PERMISSIVE").json(path)
+    reader = spark.read.option("mode", "PERMISSIVE")
+    if not number_lines:
+        return reader.schema(TELEMETRY_LINE_SCHEMA).json(path)
+    return number_lines_in_file_order(reader.schema(READING_SCHEMA).json(path)).select(
+        "line_no", *READING_COLUMNS
+    )
+
+
+def number_lines_in_file_order(df: DataFrame) -> DataFrame:
+    """Add ``line_no``: 1-based position of each row across the files, in path then file order.
+
+    Spark reads a file as byte-range splits, and within one split rows keep file order,
+    so a row's position is the rows of all earlier splits plus its index in its own
+    split.  Only a count per split (one row per split, metadata-sized) is gathered and
+    accumulated; rows are never funnelled through one task.  The row index comes from
+    ``monotonically_increasing_id``, which is consecutive within a task for a given
+    input, so a retried task numbers its rows the same way.  The files are scanned
+    twice: once to count the splits, once to number the rows.
+    """
+    tagged = df.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row_id"),
+    )
+    splits = tagged.groupBy("_file", "_split").agg(F.count(F.lit(1)).alias("_rows"), F.min("_row_id").alias("_first_id"))
+    in_order = Window.orderBy("_file", "_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_split", "_first_id", F.coalesce(F.sum("_rows").over(in_order), F.lit(0)).alias("_before"))
+    numbered = tagged.join(offsets, ["_file", "_split"])
+    line_no = F.col("_before") + (F.col("_row_id") - F.col("_first_id")) + 1
+    return numbered.withColumn("line_no", line_no.cast("bigint")).drop("_file", "_split", "_row_id", "_first_id", "_before")
 
 
 def decode_telemetry(records: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "msg_offset")) -> DataFrame:

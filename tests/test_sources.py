@@ -147,3 +147,22 @@ def test_silver_union_keeps_both_writers_rows_and_fails_without_silver(spark, sc
     with pytest.raises(FileNotFoundError):
         read_silver(spark, os.path.join(scratch, "none1"), os.path.join(scratch, "none2"))
     assert read_silver(spark, layers.batch_silver, layers.stream_silver).count() == 1
+
+
+def test_lines_without_positions_are_numbered_in_file_order(spark, scratch):
+    folder = os.path.join(scratch, "lines")
+    os.makedirs(folder)
+    # Two files, each split in several byte ranges by a small maximum split size.
+    for name, first in (("part-a.jsonl", 0), ("part-b.jsonl", 5000)):
+        with open(os.path.join(folder, name), "w") as f:
+            for i in range(first, first + 5000):
+                f.write(json.dumps({"asset_id": f"A{i}", "event_ts": "2026-01-01T00:00:00Z", "status": "x" * (i % 50)}) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = read_telemetry_jsonl(spark, folder, number_lines=True)
+        assert df.rdd.getNumPartitions() > 4
+        rows = df.select("line_no", "asset_id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted((r["line_no"], r["asset_id"]) for r in rows) == [(i + 1, f"A{i}") for i in range(10000)]
