@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rigwatch.schemas import READING_COLUMNS, READING_SCHEMA, TELEMETRY_LINE_SCHEMA
+from rigwatch.schemas import MEASURE_COLUMNS, READING_COLUMNS, READING_SCHEMA, TELEMETRY_LINE_SCHEMA
 
 
 def read_telemetry_jsonl(spark: SparkSession, path: str, number_lines: bool = False) -> DataFrame:
@@ -59,7 +59,19 @@ def decode_telemetry(records: DataFrame, keep: tuple[str, ...] = ("kafka_partiti
     columns carried in front of the reading (the partition and offset by default).
     Works the same on a batch or a streaming DataFrame.
     """
-    payload = F.from_json(F.col("value").cast("string"), READING_SCHEMA, {"mode": "PERMISSIVE"})
-    return records.select(*[F.col(c) for c in keep], payload.alias("_reading")).select(
-        *keep, *[F.col("_reading")[c].alias(c) for c in READING_COLUMNS]
-    )
+    text = F.col("value").cast("string")
+    payload = F.from_json(text, READING_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = records.select(*[F.col(c) for c in keep], text.alias("_text"), payload.alias("_reading"))
+    return parsed.select(*keep, *[_field(c) for c in READING_COLUMNS])
+
+
+def _field(name: str) -> F.Column:
+    value = F.col("_reading")[name]
+    if name not in MEASURE_COLUMNS:
+        return value.alias(name)
+    # Spark reads the JSON strings "NaN" and "Infinity" into a double field as numbers; a
+    # string member must null the field, so the rare non-finite value is checked against
+    # the raw payload.
+    quoted = F.col("_text").rlike(rf'"{name}"\s*:\s*"')
+    non_finite = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+    return F.when(non_finite & quoted, F.lit(None).cast("double")).otherwise(value).alias(name)

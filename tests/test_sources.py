@@ -71,15 +71,18 @@ def test_decode_keeps_bad_payloads_as_null_rows(spark):
         None,
         b"key=value",
         '{"asset_id": "ＡＳＳＥＴ_０１", "event_ts": "２０２６-01-01T00:00:00Z"}'.encode(),
+        b'{"asset_id": "B", "temperature_c": "NaN", "pressure_kpa": NaN, "vibration_mm_s": "Infinity", "production_rate_bbl_hr": 1e2}',
     ]
     records = spark.createDataFrame([(0, i, p) for i, p in enumerate(payloads)], "kafka_partition int, msg_offset long, value binary")
     rows = {r["msg_offset"]: r for r in decode_telemetry(records).collect()}
-    assert len(rows) == 6
+    assert len(rows) == 7
     assert rows[0]["asset_id"] == "A" and rows[0]["temperature_c"] is None and rows[0]["pressure_kpa"] == 3.0
     assert rows[0]["vibration_mm_s"] != rows[0]["vibration_mm_s"]
     for i in (1, 2, 3, 4):
         assert all(rows[i][c] is None for c in ("asset_id", "event_ts", "temperature_c", "status"))
     assert rows[5]["asset_id"] == "ＡＳＳＥＴ_０１"
+    assert rows[6]["temperature_c"] is None and rows[6]["vibration_mm_s"] is None
+    assert rows[6]["pressure_kpa"] != rows[6]["pressure_kpa"] and rows[6]["production_rate_bbl_hr"] == 100.0
 
 
 def test_serving_types_of_the_documented_row(spark):
