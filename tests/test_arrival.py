@@ -12,6 +12,7 @@ def record(offset, asset, ts):
 
 
 def test_lateness_counts_records_beyond_each_delay(spark):
+    # Records made up for the test, one with a deliberately broken payload.
     rows = [
         record(0, "A", "2026-01-10T11:30:00Z"),  # 30 minutes
         record(1, "A", "2026-01-10T09:00:00Z"),  # 3 hours

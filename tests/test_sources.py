@@ -39,6 +39,7 @@ def test_jsonl_reader_fails_on_a_missing_file(spark, scratch):
 
 
 def test_work_order_csv_binds_columns_by_header_name(spark, scratch):
+    # A made-up export with reordered columns, quoting and junk times.
     path = os.path.join(scratch, "wo.csv")
     with open(path, "w") as f:
         f.write("downtime_minutes,issue_code,end_ts,start_ts,asset_id,work_order_id\n")
@@ -64,6 +65,7 @@ def test_failure_log_array_gives_one_row_per_element(spark, scratch):
 
 
 def test_decode_keeps_bad_payloads_as_null_rows(spark):
+    # Payloads made up for the test; several are deliberately broken.
     payloads = [
         b'{"asset_id": "A", "event_ts": "2026-01-01T00:00:00Z", "temperature_c": "71.5", "pressure_kpa": 3, "vibration_mm_s": NaN, "extra": {"x": 1}}',
         b"{bad",

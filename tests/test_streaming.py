@@ -31,6 +31,7 @@ def keys(df):
 
 
 def test_restart_resumes_from_checkpoints_and_keeps_dedup_state(spark, scratch):
+    # Records made up for the test, including deliberately broken payloads.
     topic = os.path.join(scratch, "topic")
     first = [payload("A", "2026-01-10T10:00:00Z"), payload("A", "2026-01-10T10:00:00+00:00"), b"{bad",
              payload("B", "2026-01-10T11:00:00Z")]
