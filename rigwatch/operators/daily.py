@@ -125,3 +125,25 @@ def unconverted_unit_readings(silver: DataFrame) -> DataFrame:
         )
         .where((F.col("temperature_unit_mismatches") > 0) | (F.col("pressure_unit_mismatches") > 0))
     )
+
+
+def downtime_by_issue(work_orders: DataFrame) -> DataFrame:
+    """Stated downtime and repairs per asset and issue code, to rank failure causes.
+
+    Issue codes compare as stored (``PUMP_FAIL`` and ``pump_fail`` stay apart, a null
+    code is its own group).  Orders count as in the daily aggregate: a parsed start time
+    and an asset id are required, downtime is the exact sum of non-null values, repairs
+    count non-null order ids.  ``days`` is the number of distinct start days.
+    """
+    dated = _dated(work_orders, "start_ts")
+    per_day = dated.groupBy("asset_id", "issue_code", "event_date").agg(
+        exact_sum_double(nan_to_null("downtime_minutes")).alias("downtime_minutes"),
+        F.count("work_order_id").alias("repair_count"),
+        F.count(F.lit(1)).alias("orders"),
+    )
+    return per_day.groupBy("asset_id", "issue_code").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("orders").alias("orders"),
+        F.sum("repair_count").alias("repair_count"),
+        exact_sum_double("downtime_minutes").alias("downtime_minutes"),
+    )

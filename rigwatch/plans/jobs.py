@@ -125,6 +125,11 @@ def unconverted_unit_readings(spark: SparkSession, root: str) -> DataFrame:
     return daily.unconverted_unit_readings(_silver(spark, root))
 
 
+def downtime_by_issue(spark: SparkSession, root: str) -> DataFrame:
+    """Downtime and repairs per asset and issue code over all work orders."""
+    return daily.downtime_by_issue(Landing(spark, root).work_orders())
+
+
 def reading_lateness_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per asset, how far topic records trail their reading times."""
     return arrival.reading_lateness_profile(Landing(spark, root).topic_records())

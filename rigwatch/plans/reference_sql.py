@@ -342,6 +342,15 @@ GROUP BY 1, 2
 HAVING count(*) FILTER (WHERE unit_temperature <> 'C') > 0
     OR count(*) FILTER (WHERE unit_pressure <> 'kPa') > 0"""
 
+DOWNTIME_BY_ISSUE = f"""WITH {WORK_ORDERS_CTE}
+SELECT asset_id, issue_code,
+       count(DISTINCT CAST(start_ts AS DATE)) AS days,
+       count(*) AS orders,
+       count(work_order_id) AS repair_count,
+       {_exact_sum('downtime_minutes', 10)} AS downtime_minutes
+FROM wo WHERE asset_id IS NOT NULL AND start_ts IS NOT NULL
+GROUP BY asset_id, issue_code"""
+
 REFERENCE_SQL = {
     "parse_event_time": PARSE_EVENT_TIME,
     "event_epoch_seconds": EVENT_EPOCH_SECONDS,
@@ -378,4 +387,5 @@ REFERENCE_SQL = {
     "load_serving_table_checked": LOAD_SERVING_TABLE_CHECKED,
     "readings_left_out_of_gold": READINGS_LEFT_OUT_OF_GOLD,
     "unconverted_unit_readings": UNCONVERTED_UNIT_READINGS,
+    "downtime_by_issue": DOWNTIME_BY_ISSUE,
 }
