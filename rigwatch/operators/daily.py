@@ -66,11 +66,15 @@ def failures_daily(failures: DataFrame) -> DataFrame:
 def activity_without_telemetry(telemetry_days: DataFrame, work_days: DataFrame, failure_days: DataFrame) -> DataFrame:
     """Asset-days with repairs or failures but no readings: the activity gold leaves out.
 
-    Missing work-order or failure figures are 0.
+    Missing work-order or failure figures are 0.  Each side loses the days with readings
+    before the two are joined, so both anti joins and the full outer join run on the
+    aggregates' own hash partitioning, with no further shuffle.
     """
-    activity = work_days.join(failure_days, DAY_KEY, "full_outer")
+    telemetry_keys = telemetry_days.select(*DAY_KEY)
+    work_only = work_days.join(telemetry_keys, DAY_KEY, "left_anti")
+    failures_only = failure_days.join(telemetry_keys, DAY_KEY, "left_anti")
     return (
-        activity.join(telemetry_days.select(*DAY_KEY), DAY_KEY, "left_anti")
+        work_only.join(failures_only, DAY_KEY, "full_outer")
         .select(
             "asset_id",
             "event_date",
