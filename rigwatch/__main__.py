@@ -18,6 +18,7 @@ import argparse
 import os
 import sys
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from rigwatch.operators.quality import GateResult, load_rules
@@ -59,7 +60,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--watermark")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"rigwatch-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"rigwatch-{args.job}")
+    if not SparkConf().contains("spark.ui.enabled"):
+        # Batch jobs run headless unless the submitter asks for the web UI.
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     layers = batch.Layers(args.lake) if args.lake else None
     landing = Landing(spark, args.landing) if args.landing else None
 
