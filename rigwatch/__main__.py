@@ -9,7 +9,8 @@
 
 ``--landing`` is a folder of landing tables (Parquet), ``--lake`` the root of the
 bronze, silver and gold layers and of the streaming checkpoints.  JDBC credentials
-come from the ``--jdbc-user`` and ``--jdbc-password-env`` options.
+come from the ``--jdbc-user`` and ``--jdbc-password-env`` options.  Spark's web UI is
+off unless ``--ui`` is given.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ import argparse
 import os
 import sys
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from rigwatch.operators.quality import GateResult, load_rules
@@ -58,12 +58,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--checked", action="store_true")
     parser.add_argument("--topic-files")
     parser.add_argument("--watermark")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI for this job")
     args = parser.parse_args(argv)
 
-    builder = SparkSession.builder.appName(f"rigwatch-{args.job}")
-    if not SparkConf().contains("spark.ui.enabled"):
-        # Batch jobs run headless unless the submitter asks for the web UI.
-        builder = builder.config("spark.ui.enabled", "false")
+    # Jobs run headless; --ui turns Spark's web UI on.
+    builder = SparkSession.builder.appName(f"rigwatch-{args.job}").config("spark.ui.enabled", str(args.ui).lower())
     spark = builder.getOrCreate()
     layers = batch.Layers(args.lake) if args.lake else None
     landing = Landing(spark, args.landing) if args.landing else None
