@@ -5,7 +5,7 @@
     python -m rigwatch gate     --landing L --lake D [--as-of T]
     python -m rigwatch publish  --landing L --lake D --table NAME [--jdbc-url U] [--as-of T]
     python -m rigwatch load     --landing L --table NAME [--jdbc-url U] [--checked]
-    python -m rigwatch ingest   --topic-files F --lake D [--watermark "2 days"]
+    python -m rigwatch ingest   --topic-files F --lake D [--watermark "2 days"] [--rocksdb]
 
 ``--landing`` is a folder of landing tables (Parquet), ``--lake`` the root of the
 bronze, silver and gold layers and of the streaming checkpoints.  JDBC credentials
@@ -58,6 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--checked", action="store_true")
     parser.add_argument("--topic-files")
     parser.add_argument("--watermark")
+    parser.add_argument("--rocksdb", action="store_true", help="keep stream dedup state in RocksDB")
     parser.add_argument("--ui", action="store_true", help="start Spark's web UI for this job")
     args = parser.parse_args(argv)
 
@@ -98,7 +99,8 @@ def main(argv: list[str] | None = None) -> int:
     paths = IngestPaths(
         layers.bronze, layers.stream_silver, f"{layers.checkpoints}/bronze", f"{layers.checkpoints}/silver"
     )
-    run_ingest(record_file_stream(spark, args.topic_files), paths, available_now=True, watermark=args.watermark)
+    records = record_file_stream(spark, args.topic_files)
+    run_ingest(records, paths, available_now=True, watermark=args.watermark, rocksdb_state=args.rocksdb)
     return 0
 
 

@@ -87,17 +87,23 @@ class IngestPaths:
     silver_checkpoint: str
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @contextlib.contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    if partitions is None:
-        yield
-        return
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings while a query starts (it records them in its checkpoint), then restore."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def start_ingest(
@@ -107,8 +113,13 @@ def start_ingest(
     processing_time: str | None = None,
     watermark: str | None = None,
     state_partitions: int | None = None,
+    rocksdb_state: bool = False,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the bronze and silver queries on one streaming source of topic records."""
+    """Start the bronze and silver queries on one streaming source of topic records.
+
+    ``rocksdb_state`` keeps silver's dedup state in RocksDB (off the JVM heap), the
+    choice for large key sets; like the partition count it is fixed per checkpoint.
+    """
 
     def trigger(writer):
         if available_now:
@@ -126,7 +137,12 @@ def start_ingest(
         .option("checkpointLocation", paths.bronze_checkpoint)
     ).start()
     try:
-        with _shuffle_partitions(spark, state_partitions):
+        settings = {}
+        if state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        if rocksdb_state:
+            settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+        with _session_settings(spark, settings):
             silver = trigger(
                 stream_silver_rows(records, watermark)
                 .writeStream.format("parquet")
@@ -169,10 +185,16 @@ def run_ingest(
     available_now: bool = True,
     watermark: str | None = None,
     state_partitions: int | None = None,
+    rocksdb_state: bool = False,
 ) -> None:
     """Run both queries; with ``available_now`` process what the source holds, then stop."""
     queries = start_ingest(
-        records, paths, available_now=available_now, watermark=watermark, state_partitions=state_partitions
+        records,
+        paths,
+        available_now=available_now,
+        watermark=watermark,
+        state_partitions=state_partitions,
+        rocksdb_state=rocksdb_state,
     )
     await_ingest(queries, until_all_done=available_now)
 

@@ -2,6 +2,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from rigwatch.operators.cleaning import build_stream_silver
 from rigwatch.schemas import TOPIC_RECORD_SCHEMA
 from rigwatch.sources.telemetry import decode_telemetry
@@ -30,7 +32,8 @@ def keys(df):
     return sorted(((r["asset_id"], r["event_ts"]) for r in df.collect()), key=str)
 
 
-def test_restart_resumes_from_checkpoints_and_keeps_dedup_state(spark, scratch):
+@pytest.mark.parametrize("rocksdb", [False, True])
+def test_restart_resumes_from_checkpoints_and_keeps_dedup_state(spark, scratch, rocksdb):
     # Records made up for the test, including deliberately broken payloads.
     topic = os.path.join(scratch, "topic")
     first = [payload("A", "2026-01-10T10:00:00Z"), payload("A", "2026-01-10T10:00:00+00:00"), b"{bad",
@@ -39,9 +42,9 @@ def test_restart_resumes_from_checkpoints_and_keeps_dedup_state(spark, scratch):
     second = [first[0], payload("B", "2026-01-10T11:00:00Z", rate=99.0), payload("C", "2026-01-01T00:00:00Z"), b"",
               None]
     land(spark, topic, 0, 0, first)
-    run_ingest(record_file_stream(spark, topic), paths(scratch), available_now=True)
+    run_ingest(record_file_stream(spark, topic), paths(scratch), available_now=True, state_partitions=4, rocksdb_state=rocksdb)
     land(spark, topic, 0, len(first), second)
-    run_ingest(record_file_stream(spark, topic), paths(scratch), available_now=True)
+    run_ingest(record_file_stream(spark, topic), paths(scratch), available_now=True, state_partitions=4, rocksdb_state=rocksdb)
 
     silver = spark.read.parquet(f"{scratch}/silver")
     bronze = spark.read.parquet(f"{scratch}/bronze")
