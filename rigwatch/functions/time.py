@@ -27,7 +27,7 @@ SECONDS_PER_DAY = 86400
 
 def strip_whitespace(col: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.trim(as_column(col), F.lit(WHITESPACE))
+    return F.btrim(as_column(col), F.lit(WHITESPACE))
 
 
 def parse_event_time(col: Column | str) -> Column:
