@@ -87,6 +87,7 @@ class IngestPaths:
     silver_checkpoint: str
 
 
+POLL_SECONDS = 2
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -167,8 +168,10 @@ def await_ingest(queries: tuple[StreamingQuery, ...], until_all_done: bool) -> N
             for q in queries:
                 q.awaitTermination()
         else:
-            spark = SparkSession.active()
-            spark.streams.awaitAnyTermination()
+            # Wait on these queries only: the session-wide awaitAnyTermination also
+            # returns for queries of earlier runs that ended long ago.
+            while all(q.isActive for q in queries):
+                queries[0].awaitTermination(POLL_SECONDS)
     finally:
         for q in queries:
             if q.isActive:

@@ -1,13 +1,21 @@
 import datetime as dt
 import json
 import os
+import threading
 
 import pytest
 
 from rigwatch.operators.cleaning import build_stream_silver
 from rigwatch.schemas import TOPIC_RECORD_SCHEMA
 from rigwatch.sources.telemetry import decode_telemetry
-from rigwatch.streaming.ingest import IngestPaths, record_file_stream, run_ingest, silver_from_bronze
+from rigwatch.streaming.ingest import (
+    IngestPaths,
+    await_ingest,
+    record_file_stream,
+    run_ingest,
+    silver_from_bronze,
+    start_ingest,
+)
 
 T0 = dt.datetime(2026, 1, 10, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -81,3 +89,16 @@ def test_without_a_watermark_late_records_are_kept(spark, scratch):
     land(spark, topic, 0, 1, [payload("B", "2025-01-05T10:00:00Z")])
     run_ingest(record_file_stream(spark, topic), paths(scratch), available_now=True)
     assert {r["asset_id"] for r in spark.read.parquet(f"{scratch}/silver").collect()} == {"A", "B"}
+
+
+def test_both_queries_stop_when_one_ends(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    land(spark, topic, 0, 0, [payload("A", "2026-01-10T10:00:00Z")])
+    bronze, silver = start_ingest(record_file_stream(spark, topic), paths(scratch), processing_time="1 second")
+    stopper = threading.Timer(8, bronze.stop)
+    stopper.start()
+    try:
+        await_ingest((bronze, silver), until_all_done=False)
+    finally:
+        stopper.cancel()
+    assert not bronze.isActive and not silver.isActive
