@@ -37,11 +37,13 @@ def kafka_topic_stream(
     bootstrap_servers: str,
     topic: str = "telemetry",
     starting_offsets: str = "latest",
+    max_offsets_per_trigger: int | None = None,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to a Kafka topic, from its latest offsets by default, as an unbounded stream.
 
-    Needs the Spark Kafka connector on the classpath.
+    ``max_offsets_per_trigger`` bounds each micro-batch, and with it the records that
+    meet in one dedup task.  Needs the Spark Kafka connector on the classpath.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -49,6 +51,8 @@ def kafka_topic_stream(
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load()
