@@ -8,6 +8,8 @@ on the same key, so the gold joins need no further shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -131,15 +133,22 @@ def unconverted_unit_readings(silver: DataFrame) -> DataFrame:
     )
 
 
-def downtime_by_issue(work_orders: DataFrame) -> DataFrame:
+def downtime_by_issue(
+    work_orders: DataFrame, start_date: dt.date | str | None = None, end_date: dt.date | str | None = None
+) -> DataFrame:
     """Stated downtime and repairs per asset and issue code, to rank failure causes.
 
     Issue codes compare as stored (``PUMP_FAIL`` and ``pump_fail`` stay apart, a null
     code is its own group).  Orders count as in the daily aggregate: a parsed start time
     and an asset id are required, downtime is the exact sum of non-null values, repairs
-    count non-null order ids.  ``days`` is the number of distinct start days.
+    count non-null order ids.  ``days`` is the number of distinct start days.  Optional
+    inclusive bounds on the start day select a period; a missing bound is open.
     """
     dated = _dated(work_orders, "start_ts")
+    if start_date is not None:
+        dated = dated.where(F.col("event_date") >= F.lit(dt.date.fromisoformat(str(start_date))))
+    if end_date is not None:
+        dated = dated.where(F.col("event_date") <= F.lit(dt.date.fromisoformat(str(end_date))))
     per_day = dated.groupBy("asset_id", "issue_code", "event_date").agg(
         exact_sum_double(nan_to_null("downtime_minutes")).alias("downtime_minutes"),
         F.count("work_order_id").alias("repair_count"),

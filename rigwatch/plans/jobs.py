@@ -125,9 +125,14 @@ def unconverted_unit_readings(spark: SparkSession, root: str) -> DataFrame:
     return daily.unconverted_unit_readings(_silver(spark, root))
 
 
-def downtime_by_issue(spark: SparkSession, root: str) -> DataFrame:
-    """Downtime and repairs per asset and issue code over all work orders."""
-    return daily.downtime_by_issue(Landing(spark, root).work_orders())
+def downtime_by_issue(
+    spark: SparkSession,
+    root: str,
+    start_date: str | dt.date | None = None,
+    end_date: str | dt.date | None = None,
+) -> DataFrame:
+    """Downtime and repairs per asset and issue code, over all work orders by default."""
+    return daily.downtime_by_issue(Landing(spark, root).work_orders(), start_date, end_date)
 
 
 def reading_lateness_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -191,3 +191,22 @@ def test_gold_does_not_depend_on_partitioning(spark):
     many = compute_gold(build_batch_silver(base.repartition(7, F.rand())), work_orders(spark, wo), failures(spark, []))
     assert sorted(one.collect()) == sorted(many.collect())
     assert one.agg(F.sum("total_events")).first()[0] == build_batch_silver(base).count()
+
+
+def test_downtime_by_issue_keeps_codes_as_stored_and_honours_bounds(spark):
+    from rigwatch.operators.daily import downtime_by_issue
+
+    wo = work_orders(
+        spark,
+        [
+            ("WO-1", "A", "2026-03-01T05:00:00Z", None, "PUMP_FAIL", 30.0),
+            ("WO-1", "A", "2026-03-01T05:00:00Z", None, "PUMP_FAIL", 30.0),
+            ("WO-2", "A", "2026-03-02T05:00:00Z", None, "pump_fail", 10.5),
+            (None, "A", "2026-03-03T05:00:00Z", None, None, float("nan")),
+            ("WO-3", "A", "junk", None, "VALVE", 99.0),
+        ],
+    )
+    got = {(r["issue_code"]): (r["days"], r["orders"], r["repair_count"], r["downtime_minutes"]) for r in downtime_by_issue(wo).collect()}
+    assert got == {"PUMP_FAIL": (1, 2, 2, 60.0), "pump_fail": (1, 1, 1, 10.5), None: (1, 1, 0, 0.0)}
+    bounded = downtime_by_issue(wo, "2026-03-02", "2026-03-02").collect()
+    assert [(r["issue_code"], r["downtime_minutes"]) for r in bounded] == [("pump_fail", 10.5)]
