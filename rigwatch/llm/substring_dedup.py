@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rigwatch.llm.words import merge_spans, mix, not_white_space, pieces, run_hashes, split_words
+from rigwatch.llm.words import by_bucket, merge_spans, mix, not_white_space, pieces, run_hashes, split_words
 
 #: A perfect difference set: each residue but 0 is the difference of exactly one pair.
 PERIOD, COVER = 13, (0, 1, 3, 9)
@@ -56,15 +56,6 @@ def _anchors(words, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarr
     return at[inside], runs[inside]
 
 
-def _by_bucket(bucket: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(bucket, kind="stable")
-    bucket, values = bucket[order], values[order]
-    cuts = np.flatnonzero(np.diff(bucket)) + 1
-    for part, first in zip(np.split(values, cuts), np.concatenate([[0], cuts]), strict=True):
-        if len(part):
-            yield int(bucket[first]), part
-
-
 def _repeated_anchors(documents: DataFrame, window: int, buckets: int, bits: int) -> np.ndarray:
     """The bit table of anchors that occur more than once."""
     size = window - PERIOD + 1
@@ -77,7 +68,7 @@ def _repeated_anchors(documents: DataFrame, window: int, buckets: int, bits: int
                 _, runs = _anchors(words, words.hashes(), size)
                 runs, counts = np.unique(runs, return_counts=True)
                 runs = np.concatenate([runs, runs[counts > 1]])  # twice, if this batch repeats it
-                found = list(_by_bucket((runs % np.uint64(buckets)).astype(np.int32), runs))
+                found = list(by_bucket((runs % np.uint64(buckets)).astype(np.int32), runs))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([k for k, _ in found], pa.int32()), pa.array([x.tobytes() for _, x in found], pa.binary())],
                     names=["bucket", "data"],
@@ -155,7 +146,7 @@ def _removals(documents: DataFrame, window: int, buckets: int, shared) -> DataFr
             docs = batch.column(0).to_numpy(zero_copy_only=False)
             for part in pieces(batch.column(1)):
                 first, later = _later(_candidates(shared.value, batch.column(1)[part], docs[part], window))
-                asked = _by_bucket((first["hash"] % np.uint64(buckets)).astype(np.int32), first)
+                asked = by_bucket((first["hash"] % np.uint64(buckets)).astype(np.int32), first)
                 rows = [(bucket, _ASKED, 0, some.tobytes()) for bucket, some in asked]
                 yield from _sent(rows + list(_removed_rows(later, buckets))).to_batches()
 

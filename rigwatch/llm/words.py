@@ -146,3 +146,13 @@ def merge_spans(start: np.ndarray, length: int | np.ndarray, total: int) -> np.n
     """True for each of ``total`` positions covered by a span that begins at ``start``."""
     change = np.bincount(start, minlength=total + 1) - np.bincount(start + length, minlength=total + 1)
     return np.cumsum(change[:total]) > 0
+
+
+def by_bucket(bucket: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket's number and values."""
+    order = np.argsort(bucket, kind="stable")
+    bucket, values = bucket[order], values[order]
+    cuts = np.flatnonzero(np.diff(bucket)) + 1
+    for part, first in zip(np.split(values, cuts), np.concatenate([[0], cuts]), strict=True):
+        if len(part):
+            yield int(bucket[first]), part
