@@ -96,14 +96,19 @@ class Words:
         return mix((sums[self.end] - sums[self.start]) * undo[self.start])
 
 
-def split_words(texts: pa.Array, is_word: np.ndarray, lower: bool = False) -> Words:
-    """Maximal runs of word bytes in each text; null texts have none."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' bytes one after the other, and where each begins, ending with their total; nulls are empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     buffer = texts.buffers()[2]
-    whole = np.frombuffer(buffer, dtype=np.uint8) if buffer else np.zeros(0, dtype=np.uint8)
-    data = whole[offsets[0] : offsets[-1]] if len(texts) else whole[:0]
-    offsets = offsets - offsets[0] if len(offsets) else np.zeros(1, dtype=np.int64)
+    if not len(texts) or not buffer:
+        return np.zeros(0, dtype=np.uint8), np.zeros(len(texts) + 1, dtype=np.int64)
+    return np.frombuffer(buffer, dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def split_words(texts: pa.Array, is_word: np.ndarray, lower: bool = False) -> Words:
+    """Maximal runs of word bytes in each text; null texts have none."""
+    data, offsets = text_bytes(texts)
     if lower:
         data = lower_ascii(data)
     inside = np.zeros(len(data) + 1, dtype=bool)
