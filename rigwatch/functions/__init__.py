@@ -2,7 +2,6 @@
 
 from rigwatch.functions.numbers import (
     exact_mean_double,
-    exact_sum,
     exact_sum_double,
     lenient_count,
     lenient_date,
@@ -18,7 +17,6 @@ from rigwatch.functions.time import epoch_seconds, parse_event_time, strip_white
 __all__ = [
     "epoch_seconds",
     "exact_mean_double",
-    "exact_sum",
     "exact_sum_double",
     "json_record",
     "lenient_count",

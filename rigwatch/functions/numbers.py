@@ -35,25 +35,39 @@ def round2(col: Column | str) -> Column:
     return F.rint(as_column(col) * F.lit(100.0)) / F.lit(100.0)
 
 
-def exact_sum(col: Column | str) -> Column:
-    """Sum of doubles with no rounding error and no dependence on row order (a decimal)."""
-    return F.sum(as_column(col).cast(EXACT))
+def _sums(col: Column | str, kind: str) -> tuple[Column, Column]:
+    """The exact sum of the values that fit a decimal type, and the plain sum of all others.
+
+    Infinite and huge values don't fit.  Each sum is null if it has no values; NaN is missing.
+    """
+    value = nan_to_null(col)
+    fitting = value.try_cast(kind)
+    return F.sum(fitting), F.sum(F.when(fitting.isNull(), value))
+
+
+def _total(exact: Column, rest: Column) -> Column:
+    """Both sums as one double; null if neither has values."""
+    exact = exact.cast("double")
+    return F.coalesce(exact + rest, exact, rest)
 
 
 def exact_sum_double(col: Column | str) -> Column:
-    """:func:`exact_sum` as a double; 0.0 over no rows."""
-    return F.coalesce(exact_sum(col).cast("double"), F.lit(0.0))
+    """Sum of doubles with no rounding error and no dependence on row order; 0.0 over no rows.
+
+    Values beyond the exact range, infinite ones among them, are added as doubles.
+    """
+    return F.coalesce(_total(*_sums(col, EXACT)), F.lit(0.0))
 
 
 def rounded_sum_double(col: Column | str) -> Column:
-    """Exact sum rounded to two decimals with halves to even; 0.0 over no rows."""
-    return F.coalesce(F.bround(exact_sum(col), 2).cast("double"), F.lit(0.0))
+    """:func:`exact_sum_double` rounded to two decimals with halves to even."""
+    exact, rest = _sums(col, EXACT)
+    return F.coalesce(_total(F.bround(exact, 2), rest), F.lit(0.0))
 
 
 def exact_mean_double(col: Column | str) -> Column:
     """Unrounded mean: the exact sum divided by the count of non-null values; null over none."""
-    c = as_column(col)
-    return exact_sum(c).cast("double") / F.count(c).cast("double")
+    return _total(*_sums(col, EXACT)) / F.nullif(F.count(nan_to_null(col)), F.lit(0)).cast("double")
 
 
 def _half_even_ratio(numerator: Column, denominator: Column) -> Column:
@@ -70,11 +84,11 @@ def rounded_mean_double(col: Column | str) -> Column:
     The sum is kept in whole cents and the rounding is done on integers, so a mean that
     lies exactly on a half-cent is recognised as a tie.  0.0 over no rows.
     """
-    c = as_column(col)
-    cents = F.sum((c.cast(CENTS) * 100).cast("decimal(38,0)"))
-    n = F.count(c).cast("decimal(38,0)")
-    value = (_half_even_ratio(cents, n) / F.lit(100)).cast("double")
-    return F.when(n > 0, value).otherwise(F.lit(0.0))
+    exact, rest = _sums(col, CENTS)
+    count = F.count(nan_to_null(col))
+    n = F.nullif(count, F.lit(0)).cast("decimal(38,0)")
+    tied = (_half_even_ratio((exact * 100).cast("decimal(38,0)"), n) / F.lit(100)).cast("double")
+    return F.coalesce(F.when(rest.isNull(), tied).otherwise(round2(_total(exact, rest) / n.cast("double"))), F.lit(0.0))
 
 
 def lenient_double(col: Column | str) -> Column:
@@ -86,7 +100,9 @@ def lenient_double(col: Column | str) -> Column:
 def lenient_count(col: Column | str) -> Column:
     """Trimmed text that is a number, truncated toward zero to a BIGINT; 0 otherwise."""
     value = lenient_double(col)
-    return F.coalesce(value.try_cast("bigint"), F.lit(0).cast("bigint"))
+    # A double has only 15 to 17 digits, so the text is read as a decimal where it fits.
+    exact = F.when(value.isNotNull(), strip_whitespace(col).try_cast("decimal(38,10)"))
+    return F.coalesce(exact.try_cast("bigint"), value.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def lenient_date(col: Column | str) -> Column:

@@ -10,8 +10,11 @@ leaves that table exactly as it was.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from rigwatch.operators.cleaning import build_batch_silver
@@ -22,6 +25,8 @@ from rigwatch.schemas import GOLD_SCHEMA
 from rigwatch.sources.layers import read_gold, read_silver, write_gold_sample_csv, write_parquet
 from rigwatch.sources.serving import ServingTarget, read_serving_table, write_serving_table
 
+LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Layers:
@@ -170,6 +175,14 @@ def load_serving_table_checked(
     return result
 
 
+def _log_if_unreachable(error: Exception) -> None:
+    """Log that a table is missing or its database can't be reached; raise any other error again."""
+    missing = isinstance(error, PySparkException) and error.getCondition() in {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+    if not missing and "java.sql.SQL" not in str(error):
+        raise error
+    LOG.warning("KPI source not available: %s", str(error).splitlines()[0])
+
+
 def read_kpis_with_fallback(
     spark: SparkSession, target: ServingTarget | None, gold_path: str | None
 ) -> tuple[str, DataFrame]:
@@ -183,17 +196,15 @@ def read_kpis_with_fallback(
             served = read_serving_table(spark, target)
             if not served.isEmpty():
                 return "served", served
-        except Exception:
-            # Any failure to reach the serving table means: fall back to gold files.
-            pass
+        except (PySparkException, Py4JJavaError) as error:
+            _log_if_unreachable(error)
     if gold_path is not None:
         try:
             gold = read_gold(spark, gold_path)
             if not gold.isEmpty():
                 return "gold", gold
-        except Exception:
-            # A missing or unreadable gold folder means: no data.
-            pass
+        except (PySparkException, Py4JJavaError) as error:
+            _log_if_unreachable(error)
     return "none", spark.createDataFrame([], GOLD_SCHEMA)
 
 

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from rigwatch.schemas import MEASURE_COLUMNS, READING_COLUMNS, READING_SCHEMA, TELEMETRY_LINE_SCHEMA
 
 
+# Text members are parsed as variants, which keep their JSON type.
+_MEMBERS = ", ".join(f"{c}: {'double' if c in MEASURE_COLUMNS else 'variant'}" for c in READING_COLUMNS)
+_PAYLOAD = f"reading struct<{_MEMBERS}>, end boolean"
+
+
 def read_telemetry_jsonl(spark: SparkSession, path: str, number_lines: bool = False) -> DataFrame:
     """Read a telemetry JSON-lines file (or a folder of them) with the fixed reading schema.
 
@@ -15,9 +20,10 @@ def read_telemetry_jsonl(spark: SparkSession, path: str, number_lines: bool = Fa
     stays text, NaN stays NaN.  ``line_no`` is the line's position as the writer
     recorded it, which keep-first steps use as file order.  With ``number_lines`` the
     position is computed from the files instead (see :func:`number_lines_in_file_order`).
-    A missing path is an error.  The file is split across tasks like any JSON-lines input.
+    A missing path is an error, and so is a line that is broken or holds a value of another
+    type: the read fails rather than lose it.  The file is split across tasks like any JSON-lines input.
     """
-    reader = spark.read.option("mode", "PERMISSIVE")
+    reader = spark.read.option("mode", "FAILFAST")
     if not number_lines:
         return reader.schema(TELEMETRY_LINE_SCHEMA).json(path)
     return number_lines_in_file_order(reader.schema(READING_SCHEMA).json(path)).select(
@@ -53,25 +59,29 @@ def number_lines_in_file_order(df: DataFrame) -> DataFrame:
 def decode_telemetry(records: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "msg_offset")) -> DataFrame:
     """Decode topic records: UTF-8 JSON payload bytes into the nine reading fields.
 
-    A null, empty or broken payload gives an all-null reading and the row stays.  A
-    member of the wrong JSON type (``"71.5"`` for a double) nulls that field only;
-    unknown members are ignored; the NaN literal stays NaN.  ``keep`` names record
+    A payload that is not exactly one JSON object gives an all-null reading and the row stays.
+    A member of the wrong JSON type (``"71.5"`` for a double, ``17`` for a text) nulls that
+    field only, and so does an infinite number; unknown members are ignored; the NaN literal
+    stays NaN.  ``keep`` names record
     columns carried in front of the reading (the partition and offset by default).
     Works the same on a batch or a streaming DataFrame.
     """
     text = F.col("value").cast("string")
-    payload = F.from_json(text, READING_SCHEMA, {"mode": "PERMISSIVE"})
-    parsed = records.select(*[F.col(c) for c in keep], text.alias("_text"), payload.alias("_reading"))
+    # The parser stops after the first value; a member behind the payload shows that it was whole.
+    wrapped = F.from_json(F.concat(F.lit('{"reading":'), text, F.lit(',"end":true}')), _PAYLOAD, {"allowSingleQuotes": "false"})
+    parsed = records.select(*[F.col(c) for c in keep], text.alias("_text"), wrapped.alias("_payload")).withColumn(
+        "_reading", F.when(F.col("_payload.end"), F.col("_payload.reading"))
+    )
     return parsed.select(*keep, *[_field(c) for c in READING_COLUMNS])
 
 
 def _field(name: str) -> F.Column:
     value = F.col("_reading")[name]
     if name not in MEASURE_COLUMNS:
-        return value.alias(name)
-    # Spark reads the JSON strings "NaN" and "Infinity" into a double field as numbers; a
-    # string member must null the field, so the rare non-finite value is checked against
-    # the raw payload.
+        is_text = F.schema_of_variant(value) == "STRING"
+        return F.when(is_text, F.try_variant_get(value, "$", "string")).alias(name)
+    # Spark reads the JSON string "NaN" into a double field as a number; a string member must
+    # null the field, so the rare NaN is checked against the raw payload.
     quoted = F.col("_text").rlike(rf'"{name}"\s*:\s*"')
-    non_finite = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-    return F.when(non_finite & quoted, F.lit(None).cast("double")).otherwise(value).alias(name)
+    infinite = F.abs(value) == F.lit(float("inf"))
+    return F.when(infinite | (F.isnan(value) & quoted), F.lit(None).cast("double")).otherwise(value).alias(name)

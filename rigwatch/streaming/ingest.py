@@ -118,7 +118,7 @@ def start_ingest(
     processing_time: str | None = None,
     watermark: str | None = None,
     state_partitions: int | None = None,
-    rocksdb_state: bool = False,
+    rocksdb_state: bool = True,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the bronze and silver queries on one streaming source of topic records.
 
@@ -192,7 +192,7 @@ def run_ingest(
     available_now: bool = True,
     watermark: str | None = None,
     state_partitions: int | None = None,
-    rocksdb_state: bool = False,
+    rocksdb_state: bool = True,
 ) -> None:
     """Run both queries; with ``available_now`` process what the source holds, then stop."""
     queries = start_ingest(
@@ -209,8 +209,9 @@ def run_ingest(
 def silver_from_bronze(spark: SparkSession, bronze_path: str, silver_path: str) -> DataFrame:
     """Rebuild stream silver in batch from bronze (backfill or repair) and return it as written.
 
-    Applies the stream's cleaning and dedup; replaces ``silver_path`` in full.  Point it
-    at a folder of its own: a streaming sink's folder is owned by its checkpoint.
+    Applies the stream's cleaning and dedup; replaces ``silver_path`` in full.  For
+    the folder of the stream's own silver, stop the stream first, and restart it on a new
+    silver checkpoint.
     """
     bronze = spark.read.parquet(bronze_path).select(*READING_COLUMNS)
     rebuilt = clean_readings(bronze).dropDuplicates(READING_KEY).select(*SILVER_COLUMNS)

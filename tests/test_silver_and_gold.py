@@ -38,13 +38,13 @@ def test_dedup_keeps_the_first_line_even_when_a_later_one_is_cleaner(spark):
     df = lines(
         spark,
         [
-            (2, "A1", "2026-02-15T00:00:00Z", 80.0, 1000.0, 10.0, "RUNNING"),
-            (1, "A1", "2026-02-15T00:00:00Z", None, -10.0, 10.0, "RUNNING"),
+            (7, "K9", "2025-12-31T23:59:59Z", 21.5, 640.0, 3.0, "DOWN"),
+            (9, "K9", "2025-12-31T23:59:59Z", 22.5, 650.0, 4.0, "RUNNING"),
+            (4, "K9", "2025-12-31T23:59:59Z", float("nan"), -0.5, None, None),
         ],
     )
-    rows = build_batch_silver(df).collect()
-    assert len(rows) == 1
-    assert (rows[0]["line_no"], rows[0]["temperature_c"], rows[0]["pressure_kpa"]) == (1, 0.0, None)
+    kept = build_batch_silver(df).select("line_no", "temperature_c", "pressure_kpa", "status").collect()
+    assert [tuple(row) for row in kept] == [(4, 0.0, None, None)]
 
 
 def test_two_spellings_of_one_instant_collide_and_null_keys_collapse(spark):
@@ -100,29 +100,30 @@ def test_stream_silver_keeps_one_row_per_key(spark):
     assert build_stream_silver(df).count() == 2
 
 
-def test_daily_kpis_of_the_documented_case(spark):
-    day = "2026-02-15T"
+def test_daily_kpis_of_one_asset(spark):
+    day = "2025-12-30T"
     got = gold_rows(
         spark,
         [
-            (1, "ASSET_001", day + "00:00:00Z", 1.0, 1.0, 100.0, "RUNNING"),
-            (2, "ASSET_001", day + "01:00:00Z", 1.0, 1.0, 100.0, "DOWN"),
+            (1, "K9", day + "04:00:00Z", 1.0, 1.0, 30.0, "DOWN"),
+            (2, "K9", day + "05:00:00Z", 1.0, 1.0, 60.0, "DOWN"),
+            (3, "K9", day + "06:00:00Z", 1.0, 1.0, None, "RUNNING"),
         ],
-        [("WO-00001", "ASSET_001", day + "00:30:00Z", day + "02:30:00Z", "PUMP_FAIL", 120.0)],
-        [("ASSET_001", day + "00:30:00Z", "MECH")],
+        [("W1", "K9", day + "04:10:00Z", None, "VALVE", 200.0), ("W2", "K9", day + "09:00:00Z", None, "POWER", 160.0)],
+        [("K9", day + f"0{hour}:00:00Z", "HYD") for hour in (4, 7, 9, 9)],
     )
     assert got == {
-        ("ASSET_001", dt.date(2026, 2, 15)): {
-            "asset_id": "ASSET_001",
-            "event_date": dt.date(2026, 2, 15),
-            "mtbf_minutes": 1320.0,
-            "mttr_minutes": 120.0,
-            "downtime_minutes": 120.0,
-            "availability_pct": 91.67,
-            "production_loss_bbl": 200.0,
-            "repair_count": 1,
-            "failure_count": 1,
-            "total_events": 2,
+        ("K9", dt.date(2025, 12, 30)): {
+            "asset_id": "K9",
+            "event_date": dt.date(2025, 12, 30),
+            "mtbf_minutes": 270.0,
+            "mttr_minutes": 180.0,
+            "downtime_minutes": 360.0,
+            "availability_pct": 75.0,
+            "production_loss_bbl": 270.0,
+            "repair_count": 2,
+            "failure_count": 4,
+            "total_events": 3,
         }
     }
 

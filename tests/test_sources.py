@@ -87,12 +87,12 @@ def test_decode_keeps_bad_payloads_as_null_rows(spark):
     assert rows[6]["pressure_kpa"] != rows[6]["pressure_kpa"] and rows[6]["production_rate_bbl_hr"] == 100.0
 
 
-def test_serving_types_of_the_documented_row(spark):
+def test_serving_types_of_a_whole_row(spark):
     row = spark.createDataFrame(
-        [("ASSET_001", "2026-02-15", "100.5", "20.2", "30", "99.0", "12.34", "2", "1", "10")], ",".join(f"{c} string" for c in UPLOAD_COLUMNS)
+        [("P-7", "2025-11-03", " 7.25", "0.5", "x", "1e1", "-3.", "9007199254740993", "", "-4.9")], ",".join(f"{c} string" for c in UPLOAD_COLUMNS)
     )
     got = normalize_serving_types(row).first()
-    assert (got["event_date"], got["availability_pct"], got["repair_count"]) == (dt.date(2026, 2, 15), 99.0, 2)
+    assert tuple(got) == ("P-7", dt.date(2025, 11, 3), 7.25, 0.5, None, 10.0, -3.0, 9007199254740993, 0, -4)
 
 
 def test_serving_table_is_replaced_in_full_and_read_back_with_types(spark, scratch):
