@@ -30,7 +30,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from rigwatch.llm.words import Words, not_white_space, pieces, text_bytes
 
 #: How many parts a Python worker remembers (give or take a slice's), and up to what length in bytes.
-REMEMBERED_PARTS, REMEMBERED_LENGTH = 1_000_000, 64
+REMEMBERED_PARTS, REMEMBERED_LENGTH = 500_000, 64
 #: Unicode's white space beyond ASCII, in UTF-8.
 OTHER_SPACE = re.compile("|".join("\x85 \xa0 \u1680 \u2028 \u2029 \u202f \u205f \u3000".split(" ")).encode() + rb"|\xe2\x80[\x80-\x8a]")
 

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rigwatch.llm.words import count_values
+
 #: Length of a profile.
 RANKS = 300
 #: Given to texts without letters.
@@ -46,9 +48,9 @@ def language_profiles(rows: DataFrame, text: str = "text", lang: str = "lang") -
     def count(batches):
         for batch in batches:
             names = np.array(batch.column(0).to_pylist())
-            texts = np.array(batch.column(1).to_pylist(), dtype=object)
             for name in np.unique(names).tolist():
-                grams, n = np.unique(np.concatenate([n_grams(x) for x in texts[names == name]]), return_counts=True)
+                own = (batch.column(1)[i].as_py() for i in np.flatnonzero(names == name).tolist())
+                grams, n = count_values(map(n_grams, own))
                 yield pa.RecordBatch.from_pydict({"lang": [name] * len(grams), "gram": grams, "n": n})
 
     labelled = rows.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()

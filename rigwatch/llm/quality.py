@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigwatch.llm.names import fresh_name
+from rigwatch.llm.words import count_values
 from rigwatch.session import checkpoint_root
 
 ORDER, SYMBOL_BITS = 4, 6
@@ -25,6 +26,8 @@ START, OTHER = 0, 1
 SYMBOLS = 1 << SYMBOL_BITS
 #: Characters at the model's average are added to each text, as short texts say little.
 PRIOR_CHARACTERS = 60
+#: Up to so many ids of trusted documents (some 30 MB) are sent to the texts; beyond, both are shuffled.
+SENT_IDS = 1_000_000
 
 
 def _points(text: str) -> np.ndarray:
@@ -36,8 +39,8 @@ def symbol_table(texts: DataFrame) -> np.ndarray:
 
     def count(batches):
         for batch in batches:
-            points, n = np.unique(np.concatenate([_points(x or "") for x in batch.column(0).to_pylist()]), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"point": points.astype(np.int64), "n": n})
+            points, n = count_values(_points(text.as_py() or "") for text in batch.column(0))
+            yield pa.RecordBatch.from_pydict({"point": points, "n": n})
 
     counts = texts.mapInArrow(count, "point long, n long").groupBy("point").agg(F.sum("n").alias("n"))
     table = np.full(0x110000, OTHER, dtype=np.uint8)
@@ -58,7 +61,7 @@ def count_grams(texts: DataFrame, table: np.ndarray) -> DataFrame:
 
     def count(batches):
         for batch in batches:
-            codes, n = np.unique(np.concatenate([grams(x or "", table) for x in batch.column(0).to_pylist()]), return_counts=True)
+            codes, n = count_values(grams(text.as_py() or "", table) for text in batch.column(0))
             yield pa.RecordBatch.from_pydict({"gram": codes.astype(np.int32), "n": n})
 
     return texts.mapInArrow(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -153,6 +156,8 @@ def score_quality(
     trusted document has text.
     """
     ids = trusted.select(F.col(doc_id).alias("trusted_id")).dropna().distinct()
+    if ids.count() <= SENT_IDS:
+        ids = F.broadcast(ids)
     reliable = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     reliable = reliable.where(F.length("text") > 0).join(ids, F.col("id") == F.col("trusted_id"), "left_semi")
     shared = documents.sparkSession.sparkContext.broadcast(train(reliable.select("text")))

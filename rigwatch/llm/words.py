@@ -7,9 +7,10 @@ whole arrays, with no Python object per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -161,3 +162,18 @@ def by_bucket(bucket: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.
     for part, first in zip(np.split(values, cuts), np.concatenate([[0], cuts]), strict=True):
         if len(part):
             yield int(bucket[first]), part
+
+
+def count_values(arrays: Iterable[np.ndarray], most: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """Different values of all arrays and how often each occurs, with about ``most`` values held at once."""
+    values, counts, waiting, size = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), [], 0
+    for array in chain(arrays, [None]):
+        if array is not None:
+            waiting.append(array)
+            size += len(array)
+        if waiting and (array is None or size >= most):
+            new, n = np.unique(np.concatenate(waiting), return_counts=True)
+            values, place = np.unique(np.concatenate([values, new]), return_inverse=True)
+            counts = np.bincount(place, weights=np.concatenate([counts, n])).astype(np.int64)
+            waiting, size = [], 0
+    return values, counts
