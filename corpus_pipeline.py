@@ -41,8 +41,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, with the text that they decode to."""
     ranks = queries.share_ranks(spark)
-    encoded = docs.select("doc_id", "lang", "source", byte_bpe.encode("text", ranks).alias("ids"))
-    return encoded.withColumns({"n_tokens": F.size("ids"), "text": byte_bpe.decode("ids", ranks).cast("string")})
+    encoded = docs.select("doc_id", "lang", "source", byte_bpe.round_trip("text", ranks).alias("found"))
+    text = F.col("found.bytes").cast("string").alias("text")
+    return encoded.select("doc_id", "lang", "source", "found.ids", F.size("found.ids").alias("n_tokens"), text)
 
 
 STAGES = [

@@ -30,7 +30,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from rigwatch.llm.words import Words, not_white_space, pieces, text_bytes
 
 #: How many parts a Python worker remembers (give or take a slice's), and up to what length in bytes.
-REMEMBERED_PARTS, REMEMBERED_LENGTH = 500_000, 64
+REMEMBERED_PARTS, REMEMBERED_LENGTH = 300_000, 64
 #: Unicode's white space beyond ASCII, in UTF-8.
 OTHER_SPACE = re.compile("|".join("\x85 \xa0 \u1680 \u2028 \u2029 \u202f \u205f \u3000".split(" ")).encode() + rb"|\xe2\x80[\x80-\x8a]")
 
@@ -67,7 +67,6 @@ class Encoder:
     """Encodes texts, remembering the ids of the parts that it has met."""
 
     def __init__(self, tokens: list[bytes]):
-        self.tokens = tokens
         self._tokenizer = build_tokenizer(tokens)
         self._known: dict[bytes, bytes] = {}
 
@@ -114,10 +113,15 @@ def _cut(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(data, start, np.append(start[1:], len(data))[: len(start)], np.searchsorted(start, offsets))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
+def _tokens(name: str) -> list[bytes]:
+    return read_ranks(SparkFiles.get(name))
+
+
+@lru_cache(maxsize=1)
 def _encoder(name: str) -> Encoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-    return Encoder(read_ranks(SparkFiles.get(name)))
+    return Encoder(_tokens(name))
 
 
 def share_ranks(spark: SparkSession, path: str) -> str:
@@ -129,25 +133,36 @@ def share_ranks(spark: SparkSession, path: str) -> str:
 def encode(text: Column | str, ranks: str) -> Column:
     """Token ids of each text, without special tokens; a null or empty text has none."""
 
-    def ids(texts: pa.Array) -> pa.Array:
-        found = []
-        for part in pieces(texts):
-            ids, ends = _encoder(ranks).encode(texts[part])
-            found.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32())))
-        return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
+    return F.arrow_udf(lambda texts: _ids(texts, ranks), "array<int>").asNondeterministic()(text)
 
-    return F.arrow_udf(ids, "array<int>").asNondeterministic()(text)
+
+def _ids(texts: pa.Array, ranks: str) -> pa.Array:
+    found = []
+    for part in pieces(texts):
+        ids, ends = _encoder(ranks).encode(texts[part])
+        found.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32())))
+    return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
 
 def decode(ids: Column | str, ranks: str) -> Column:
     """The bytes that the ids stand for; null ids give null."""
 
-    def joined(rows: pa.Array) -> pa.Array:
-        tokens = _encoder(ranks).tokens
-        each = (row.values.to_pylist() if row.is_valid else None for row in rows)
-        return pa.array([None if row is None else b"".join([tokens[i] for i in row]) for row in each], pa.binary())
+    return F.arrow_udf(lambda rows: _bytes(rows, ranks), "binary").asNondeterministic()(ids)
+
+
+def _bytes(rows: pa.Array, ranks: str) -> pa.Array:
+    token = _tokens(ranks).__getitem__
+    return pa.array((b"".join(map(token, row.values.to_pylist())) if row.is_valid else None for row in rows), pa.binary())
+
+
+def round_trip(text: Column | str, ranks: str) -> Column:
+    """A struct of ``ids``, as ``encode`` gives them, and ``bytes``, what they decode to; needs one Python worker a task."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _ids(texts, ranks)
+        return pa.StructArray.from_arrays([ids, _bytes(ids, ranks)], ["ids", "bytes"])
 
-    return F.arrow_udf(joined, "binary").asNondeterministic()(ids)
+    return F.arrow_udf(both, "ids array<int>, bytes binary").asNondeterministic()(text)
 
 
 def offsets(text: Column | str, ids: Column | str, ranks: str) -> Column:
@@ -157,7 +172,7 @@ def offsets(text: Column | str, ids: Column | str, ranks: str) -> Column:
     """
 
     def places(texts: pa.Array, rows: pa.Array) -> pa.Array:
-        tokens = _encoder(ranks).tokens
+        tokens = _tokens(ranks)
         sizes = np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens))
         found = []
         for text, row in zip(texts, rows, strict=True):

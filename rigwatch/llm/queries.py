@@ -80,13 +80,12 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's tokens, and what they decode to."""
     ranks = share_ranks(spark)
-    encoded = read(spark, folder, "documents").select("doc_id", byte_bpe.encode("text", ranks).alias("ids"))
-    decoded = encoded.withColumn("decoded", byte_bpe.decode("ids", ranks))
-    return decoded.select(
+    encoded = read(spark, folder, "documents").select("doc_id", byte_bpe.round_trip("text", ranks).alias("found"))
+    return encoded.select("doc_id", "found.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
     )
 
 

@@ -24,10 +24,12 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, texts):
     plain = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
     ranks = byte_bpe.share_ranks(spark, path)
     rows = spark.createDataFrame([(x,) for x in texts], "text string").select("text", byte_bpe.encode("text", ranks).alias("ids"))
-    found = rows.select("text", "ids", byte_bpe.decode("ids", ranks).alias("bytes"), byte_bpe.offsets("text", "ids", ranks).alias("at"))
+    found = rows.select("text", "ids", byte_bpe.decode("ids", ranks).alias("bytes"), byte_bpe.offsets("text", "ids", ranks).alias("at"),
+        byte_bpe.round_trip("text", ranks).alias("both"))
     for row in found.collect():
         text = row.text or ""
         assert row.ids == plain.encode_ordinary(text)
         assert bytes(row.bytes).decode() == text
+        assert (row.both.ids, row.both.bytes) == (row.ids, row.bytes)
         assert row["at"] == (plain.decode_with_offsets(row.ids)[1] if row.ids else [])
     assert rows.limit(0).count() == 0
