@@ -17,6 +17,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from rigwatch.llm.words import Words, not_white_space, pieces, text_bytes
 
 #: How many parts a Python worker remembers (give or take a slice's), and up to what length in bytes.
 REMEMBERED_PARTS, REMEMBERED_LENGTH = 300_000, 64
+#: Parts handed to the library at once; its results are large.
+BATCH_PARTS = 2000
 #: Unicode's white space beyond ASCII, in UTF-8.
 OTHER_SPACE = re.compile("|".join("\x85 \xa0 \u1680 \u2028 \u2029 \u202f \u205f \u3000".split(" ")).encode() + rb"|\xe2\x80[\x80-\x8a]")
 
@@ -76,11 +79,12 @@ class Encoder:
             self._known = {}
         found = list(map(self._known.get, parts))
         new = [i for i, ids in enumerate(found) if ids is None]
-        encoded = self._tokenizer.encode_batch_fast([parts[i].decode() for i in new], add_special_tokens=False)
-        for i, result in zip(new, encoded, strict=True):
-            found[i] = array("i", result.ids).tobytes()
-            if len(parts[i]) <= REMEMBERED_LENGTH:
-                self._known[parts[i]] = found[i]
+        for some in batched(new, BATCH_PARTS):
+            encoded = self._tokenizer.encode_batch_fast([parts[i].decode() for i in some], add_special_tokens=False)
+            for i, result in zip(some, encoded, strict=True):
+                found[i] = array("i", result.ids).tobytes()
+                if len(parts[i]) <= REMEMBERED_LENGTH:
+                    self._known[parts[i]] = found[i]
         return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ tables in Spark; probabilities come from joining each order's counts with the to
 their histories and with the probabilities of the order below.
 
 Characters are the 62 most frequent ones of the trusted text, one symbol for the others and
-one for the start.  So the finished model has 64**4 probabilities (64 MB) whatever it is
+one for the start.  So the finished model has 64**4 probabilities (32 MB) whatever it is
 trained on, and is sent to the tasks that score documents where they lie.
 """
 
@@ -116,7 +116,7 @@ def surprise_table(orders: list[tuple[DataFrame, DataFrame]]) -> np.ndarray:
         table = (weight[:, None] * endings[: len(weight)]).astype(np.float32).ravel()
         table[known["gram"].to_numpy()] = known["p"].to_numpy()
         below = table
-    return -np.log2(np.maximum(below, 1e-12)).astype(np.float32)
+    return -np.log2(np.maximum(below, 1e-12)).astype(np.float16)
 
 
 def train(trusted: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray]:

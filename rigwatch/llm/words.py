@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute
 
 #: Text bytes handled at once; temporary arrays take about 40 times as much.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BASE = np.uint64(0xC2B2AE3D27D4EB4F)

@@ -67,9 +67,9 @@ def test_probabilities_equal_a_plain_model(spark):
     for _ in range(300):
         gram = tuple(random.randrange(14) for _ in range(quality.ORDER))
         code = sum(s << quality.SYMBOL_BITS * i for i, s in enumerate(reversed(gram)))
-        assert math.isclose(bits[code], -math.log2(p(gram)), rel_tol=1e-3)
+        assert math.isclose(bits[code], -math.log2(p(gram)), rel_tol=1e-3, abs_tol=1e-3)
     after = (2.0 ** -bits.astype(np.float64)).reshape(-1, quality.SYMBOLS).sum(axis=1)
-    assert np.allclose(after, 1, atol=1e-3)
+    assert np.allclose(after, 1, atol=5e-3)
 
 
 def test_clean_documents_stay_and_junk_goes(spark):
