@@ -23,6 +23,8 @@ from rigwatch.llm.simhash import near_duplicates
 from rigwatch.llm.substring_dedup import remove_repeats
 from rigwatch.llm.url_filter import filter_urls
 
+#: Long texts make Spark's usual Arrow batches (64 MB) heavy for executors with little memory.
+BATCH_BYTES = 8 << 20
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 URL_RULES = [
     ("block", "net", "/"),
@@ -33,6 +35,8 @@ URL_RULES = [
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table of the folder.  From then on, the session sends rows to Python in batches of up to ``BATCH_BYTES``."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
