@@ -12,7 +12,7 @@ from rigwatch.functions.numbers import (
     rounded_sum_double,
 )
 from rigwatch.functions.records import json_record
-from rigwatch.functions.time import epoch_seconds, parse_event_time, strip_whitespace, utc_date
+from rigwatch.functions.time import epoch_seconds, parse_event_time, strip_whitespace, utc_date, within_dates
 
 __all__ = [
     "epoch_seconds",
@@ -29,4 +29,5 @@ __all__ = [
     "rounded_sum_double",
     "strip_whitespace",
     "utc_date",
+    "within_dates",
 ]

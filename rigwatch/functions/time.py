@@ -10,7 +10,9 @@ from epoch seconds, so a job gives the same answer under any
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigwatch.functions.columns import as_column
@@ -54,3 +56,20 @@ def utc_date(ts: Column | str) -> Column:
     """UTC calendar day of an instant, whatever the session time zone."""
     days = F.floor(epoch_seconds(ts) / F.lit(SECONDS_PER_DAY)).cast("int")
     return F.date_from_unix_date(days)
+
+
+def _date(value: str | dt.date) -> Column:
+    if isinstance(value, str):
+        value = dt.date.fromisoformat(value)
+    return F.lit(value.date() if isinstance(value, dt.datetime) else value)
+
+
+def within_dates(
+    rows: DataFrame, day: Column, start_date: str | dt.date | None, end_date: str | dt.date | None
+) -> DataFrame:
+    """Rows whose day lies within the inclusive bounds; without bounds all rows, undated ones too."""
+    if start_date is not None:
+        rows = rows.where(day >= _date(start_date))
+    if end_date is not None:
+        rows = rows.where(day <= _date(end_date))
+    return rows

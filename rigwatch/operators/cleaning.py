@@ -8,13 +8,14 @@ Applied to its own output it changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rigwatch.functions import nan_to_null, parse_event_time
+from rigwatch.functions import nan_to_null, parse_event_time, utc_date, within_dates
 from rigwatch.schemas import MEASURE_COLUMNS, READING_KEY
 
 
@@ -59,10 +60,15 @@ def keep_any(df: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def build_batch_silver(lines: DataFrame) -> DataFrame:
+def build_batch_silver(
+    lines: DataFrame, start_date: str | dt.date | None = None, end_date: str | dt.date | None = None
+) -> DataFrame:
     """Batch silver from telemetry lines: clean every line, then keep the first line per
-    (asset_id, event_ts), compared after parsing, so two spellings of one instant collide."""
-    return keep_first(clean_readings(lines), READING_KEY, "line_no")
+    (asset_id, event_ts), compared after parsing, so two spellings of one instant collide.
+
+    With bounds, only readings of those UTC days.  They are selected before the dedup, which
+    can't change its result, as the time is part of the key."""
+    return keep_first(within_dates(clean_readings(lines), utc_date("event_ts"), start_date, end_date), READING_KEY, "line_no")
 
 
 def build_stream_silver(readings: DataFrame) -> DataFrame:

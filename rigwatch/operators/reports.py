@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigwatch.functions import exact_mean_double, exact_sum_double, json_record, rounded_mean_double, rounded_sum_double
+from rigwatch.functions import exact_mean_double, exact_sum_double, json_record, rounded_mean_double, rounded_sum_double, within_dates
 from rigwatch.schemas import GOLD_COLUMNS
 
 VIEW_COLUMNS = [
@@ -40,16 +40,6 @@ class InvalidPageLimit(ValueError):
     pass
 
 
-def _date(value: str | dt.date | None) -> Column | None:
-    if value is None:
-        return None
-    if isinstance(value, dt.datetime):
-        value = value.date()
-    if isinstance(value, str):
-        value = dt.date.fromisoformat(value)
-    return F.lit(value)
-
-
 def filter_kpis(
     gold: DataFrame,
     asset_id: str | None = None,
@@ -60,12 +50,7 @@ def filter_kpis(
     out = gold
     if asset_id:
         out = out.where(F.col("asset_id") == F.lit(asset_id))
-    start, end = _date(start_date), _date(end_date)
-    if start is not None:
-        out = out.where(F.col("event_date") >= start)
-    if end is not None:
-        out = out.where(F.col("event_date") <= end)
-    return out
+    return within_dates(out, F.col("event_date"), start_date, end_date)
 
 
 def kpi_view(gold: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.functions import epoch_seconds, parse_event_time as parse_instant
-from rigwatch.operators import arrival, daily, reports
+from rigwatch.operators import arrival, daily, outages, reports
 from rigwatch.operators.cleaning import build_batch_silver, clean_readings as clean
 from rigwatch.operators.kpis import compute_gold
 from rigwatch.operators.quality import (
@@ -36,7 +36,7 @@ from rigwatch.schemas import READING_KEY
 from rigwatch.session import work_folder
 from rigwatch.sources.layers import read_gold_sample_csv, write_gold_sample_csv
 from rigwatch.sources.serving import ServingTarget, read_serving_table
-from rigwatch.sources.telemetry import decode_telemetry as decode
+from rigwatch.sources.telemetry import decode_telemetry as decode, unusable_records
 
 SERVING_TABLE = "kpis_by_asset_day"
 
@@ -45,9 +45,13 @@ def _silver(spark: SparkSession, root: str) -> DataFrame:
     return build_batch_silver(Landing(spark, root).telemetry_lines())
 
 
-def _gold(spark: SparkSession, root: str) -> DataFrame:
+def _gold(
+    spark: SparkSession, root: str, start_date: str | dt.date | None = None, end_date: str | dt.date | None = None
+) -> DataFrame:
+    """Gold, of the days within the bounds if there are any."""
     landing = Landing(spark, root)
-    return compute_gold(_silver(spark, root), landing.work_orders(), landing.failures())
+    silver = build_batch_silver(landing.telemetry_lines(), start_date, end_date)
+    return compute_gold(silver, landing.work_orders(), landing.failures())
 
 
 def _serving_target(spark: SparkSession, name: str) -> ServingTarget:
@@ -140,6 +144,29 @@ def reading_lateness_profile(spark: SparkSession, root: str) -> DataFrame:
     return arrival.reading_lateness_profile(Landing(spark, root).topic_records())
 
 
+def observed_outages(spark: SparkSession, root: str, max_gap: dt.timedelta = outages.MAX_GAP) -> DataFrame:
+    """Every outage that an asset's batch silver readings show."""
+    return outages.observed_outages(_silver(spark, root), max_gap)
+
+
+def verify_work_order_downtime(spark: SparkSession, root: str) -> DataFrame:
+    """Each work order's stated downtime beside the outage time its asset's readings show meanwhile."""
+    orders = Landing(spark, root).work_orders().select("work_order_id", "asset_id", "start_ts", "end_ts", "downtime_minutes")
+    return outages.work_order_outage_minutes(orders, observed_outages(spark, root))
+
+
+def failure_precursors(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
+    """Each failure with a summary of its asset's readings in the hours before."""
+    return outages.failure_precursors(Landing(spark, root).failures(), _silver(spark, root), hours)
+
+
+def topic_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """Write the topic records that can never reach gold to a folder of their own; return them as written."""
+    path = work_folder(spark, "dead_letters")
+    unusable_records(Landing(spark, root).topic_records()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def gold_sample_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the first twenty gold rows in key order as a one-file CSV; return it read back."""
     path = work_folder(spark, "gold_sample")
@@ -161,7 +188,7 @@ def filter_kpis(
     start_date: str | dt.date | None = None,
     end_date: str | dt.date | None = None,
 ) -> DataFrame:
-    return reports.filter_kpis(_gold(spark, root), asset_id, start_date, end_date)
+    return reports.filter_kpis(_gold(spark, root, start_date, end_date), asset_id, start_date, end_date)
 
 
 def kpi_page(
@@ -173,7 +200,7 @@ def kpi_page(
     end_date: str | dt.date | None = None,
 ) -> DataFrame:
     reports.check_page_limit(limit)
-    return reports.kpi_page(_gold(spark, root), limit, asset_id, start_date, end_date)
+    return reports.kpi_page(_gold(spark, root, start_date, end_date), limit, asset_id, start_date, end_date)
 
 
 def kpi_json_records(spark: SparkSession, root: str) -> DataFrame:
@@ -189,7 +216,7 @@ def kpi_page_json(
     end_date: str | dt.date | None = None,
 ) -> DataFrame:
     reports.check_page_limit(limit)
-    return reports.kpi_page_json(_gold(spark, root), limit, asset_id, start_date, end_date)
+    return reports.kpi_page_json(_gold(spark, root, start_date, end_date), limit, asset_id, start_date, end_date)
 
 
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +230,7 @@ def kpi_summary_filtered(
     start_date: str | dt.date | None = None,
     end_date: str | dt.date | None = None,
 ) -> DataFrame:
-    return reports.kpi_summary_filtered(_gold(spark, root), asset_id, start_date, end_date)
+    return reports.kpi_summary_filtered(_gold(spark, root, start_date, end_date), asset_id, start_date, end_date)
 
 
 def agg_asset_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -220,7 +247,7 @@ def top_loss_assets_in_range(
     start_date: str | dt.date | None = None,
     end_date: str | dt.date | None = None,
 ) -> DataFrame:
-    return reports.top_loss_assets_in_range(_gold(spark, root), start_date, end_date)
+    return reports.top_loss_assets_in_range(_gold(spark, root, start_date, end_date), start_date, end_date)
 
 
 def fleet_daily_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -327,6 +354,21 @@ def scan_serving_table(spark: SparkSession, root: str) -> DataFrame:
     return read_serving_table(spark, target)
 
 
+def served_kpi_page(
+    spark: SparkSession,
+    root: str,
+    limit: int = reports.PAGE_LIMIT_DEFAULT,
+    asset_id: str | None = None,
+    start_date: str | dt.date | None = None,
+    end_date: str | dt.date | None = None,
+) -> DataFrame:
+    """Load the upload into the serving table and answer a page request from the stored table."""
+    reports.check_page_limit(limit)
+    target = _serving_target(spark, "serving")
+    batch.load_serving_table(Landing(spark, root).kpi_upload(), target)
+    return reports.kpi_page(read_serving_table(spark, target), limit, asset_id, start_date, end_date)
+
+
 def scan_kpis_fallback(spark: SparkSession, root: str) -> DataFrame:
     """The dashboard feed: served KPIs when the table has rows, else gold files, else nothing."""
     target = _serving_target(spark, "serving")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rigwatch.functions import parse_event_time
 from rigwatch.schemas import MEASURE_COLUMNS, READING_COLUMNS, READING_SCHEMA, TELEMETRY_LINE_SCHEMA
 
 
@@ -66,13 +67,32 @@ def decode_telemetry(records: DataFrame, keep: tuple[str, ...] = ("kafka_partiti
     columns carried in front of the reading (the partition and offset by default).
     Works the same on a batch or a streaming DataFrame.
     """
+    return _parsed(records, keep).select(*keep, *[_field(c) for c in READING_COLUMNS])
+
+
+def _parsed(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """The kept columns with the payload's members in ``_reading``, null if it isn't one JSON object."""
     text = F.col("value").cast("string")
     # The parser stops after the first value; a member behind the payload shows that it was whole.
     wrapped = F.from_json(F.concat(F.lit('{"reading":'), text, F.lit(',"end":true}')), _PAYLOAD, {"allowSingleQuotes": "false"})
-    parsed = records.select(*[F.col(c) for c in keep], text.alias("_text"), wrapped.alias("_payload")).withColumn(
-        "_reading", F.when(F.col("_payload.end"), F.col("_payload.reading"))
+    parsed = records.select(*[F.col(c) for c in keep], text.alias("_text"), wrapped.alias("_payload"))
+    return parsed.withColumn("_reading", F.when(F.col("_payload.end"), F.col("_payload.reading")))
+
+
+def unusable_records(records: DataFrame) -> DataFrame:
+    """The topic records that can never reach gold, as stored, with the first ``reason`` that applies.
+
+    ``payload``: no value, or not exactly one JSON object; ``asset_id``: no asset id as text;
+    ``event_ts``: no reading time that can be parsed.
+    """
+    reason = (
+        F.when(F.col("_reading").isNull(), "payload")
+        .when(_field("asset_id").isNull(), "asset_id")
+        .when(parse_event_time(_field("event_ts")).isNull(), "event_ts")
     )
-    return parsed.select(*keep, *[_field(c) for c in READING_COLUMNS])
+    kept = ("kafka_partition", "msg_offset", "kafka_ts", "value")
+    judged = _parsed(records, kept).select("kafka_partition", "msg_offset", "kafka_ts", reason.alias("reason"), "value")
+    return judged.where("reason IS NOT NULL")
 
 
 def _field(name: str) -> F.Column:
