@@ -1,24 +1,33 @@
 """Text quality by the perplexity of a language model trained on trusted documents.
 
-The model predicts each character from the three before it: an interpolated n-gram model
-with modified Kneser-Ney smoothing.  Its counts cover all trusted texts.  They are held as
-tables in Spark; probabilities come from joining each order's counts with the totals of
-their histories and with the probabilities of the order below.
-
-Characters are the 62 most frequent ones of the trusted text, one symbol for the others and
-one for the start.  So the finished model has 64**4 probabilities (32 MB) whatever it is
-trained on, and is sent to the tasks that score documents where they lie.
+The model predicts each word from the two before it: an interpolated n-gram model with
+modified Kneser-Ney smoothing.  Every word of the trusted texts has its own counts; they are
+tables in Spark that grow with those texts.  Below single words stands a spelling model, which
+predicts each character from the three before it, so that new words and what stands between
+words have a probability as well.
+
+The logarithm of a word's probability is the sum of its spelling's and of one gain for each
+n-gram that the model knows.  So a text needs one lookup for each of its different n-grams.  They
+are sent to shards of the gains by hash, and only sums come back.
+
+The spelling model has symbols for the 62 most frequent characters, one for the others, which
+are told apart by their own frequency, and one for the start.  It is sent to the tasks that read texts.
 """
 
 from __future__ import annotations
 
+import math
+import unicodedata
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigwatch.llm.names import fresh_name
-from rigwatch.llm.words import count_values
+from rigwatch.llm.words import Words, by_bucket, count_values, mix
 from rigwatch.session import checkpoint_root
 
 ORDER, SYMBOL_BITS = 4, 6
@@ -28,14 +37,30 @@ SYMBOLS = 1 << SYMBOL_BITS
 PRIOR_CHARACTERS = 60
 #: Up to so many ids of trusted documents (some 30 MB) are sent to the texts; beyond, both are shuffled.
 SENT_IDS = 1_000_000
+#: One in so many trusted documents is left out of training and sets the limits.
+HELD_OUT = 4
+#: A second quantile that even a few scores show.
+SEEN = 0.9
+#: Stand for the start and the end of a text among the hashes of its words.
+FIRST_WORD, LAST_WORD = np.uint64(1), np.uint64(2)
+#: Bits of the end of a text, which has no spelling.
+END_BITS = 10.0
+#: Scripts written without spaces, by first and last character: each character counts as a word.
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0xABFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+
+_PLACE = np.dtype([("a", "i8"), ("b", "i8"), ("text", "i4"), ("bits", "f8")])
+_SENT = "bucket int, batch long, places binary, texts binary, grams binary, n binary"
 
 
 def _points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
 
 
-def symbol_table(texts: DataFrame) -> np.ndarray:
-    """By code point, the symbol of each character; ``texts`` has one column."""
+def symbol_table(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """By code point, the symbol of each character and the bits that tell it from others with that symbol.
+
+    ``texts`` has one column.
+    """
 
     def count(batches):
         for batch in batches:
@@ -43,10 +68,13 @@ def symbol_table(texts: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_pydict({"point": points, "n": n})
 
     counts = texts.mapInArrow(count, "point long, n long").groupBy("point").agg(F.sum("n").alias("n"))
-    table = np.full(0x110000, OTHER, dtype=np.uint8)
-    for symbol, row in enumerate(counts.orderBy(F.desc("n"), "point").limit(SYMBOLS - 2).collect(), start=2):
-        table[row["point"]] = symbol
-    return table
+    table, seen = np.full(0x110000, OTHER, dtype=np.uint8), np.ones(0x110000)
+    for place, row in enumerate(counts.orderBy(F.desc("n"), "point").collect()):  # at most all of Unicode
+        seen[row["point"]] += row["n"]
+        if place < SYMBOLS - 2:
+            table[row["point"]] = place + 2
+    others = table == OTHER
+    return table, np.where(others, np.log2(seen[others].sum() / seen), 0).astype(np.float16)
 
 
 def grams(text: str, table: np.ndarray) -> np.ndarray:
@@ -119,77 +147,250 @@ def surprise_table(orders: list[tuple[DataFrame, DataFrame]]) -> np.ndarray:
     return -np.log2(np.maximum(below, 1e-12)).astype(np.float16)
 
 
-def train(trusted: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """The symbol table and the surprise table of a model for the trusted texts."""
+def train(trusted: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The spelling model of the trusted texts: the two symbol tables and the surprise table."""
     checkpoint_root(trusted.sparkSession)
     texts = trusted.select(text).dropna()
-    table = symbol_table(texts)
-    return table, surprise_table(kneser_ney(count_grams(texts, table)))
+    table, rarity = symbol_table(texts)
+    return table, surprise_table(kneser_ney(count_grams(texts, table))), rarity
 
 
-def surprise(text: Column | str, shared) -> Column:
-    """Mean bits of surprise for a character of each text, the logarithm of its perplexity.
+@lru_cache(maxsize=1)
+def _word_characters() -> np.ndarray:
+    """By code point: 1 for letters, marks and digits, 2 for those that are words by themselves, else 0."""
+    kinds = np.array([unicodedata.category(chr(point))[0] in "LMN" for point in range(0x110000)], dtype=np.uint8)
+    for first, last in UNSPACED:
+        kinds[first : last + 1] *= 2
+    return kinds
 
-    ``shared`` is the broadcast model.  Null and empty texts give null.
+
+def spell(text: str, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, float]:
+    """Hash and spelling bits of each word, and the bits of all characters between words.
+
+    A word is spelt as if it stood after a space, so it has the same bits everywhere.
     """
+    table, bits, rarity = model
+    points = _points(text)
+    kinds = _word_characters()[points]
+    begins = (kinds > 0) & ((kinds == 2) | (np.concatenate([[0], kinds[:-1]]) != 1))
+    ends = (kinds > 0) & ((kinds == 2) | (np.concatenate([kinds[1:], [0]]) != 1))
+    start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    at = np.arange(len(points))
+    inside = np.where(kinds > 0, at - np.maximum.accumulate(np.where(begins, at, 0)), ORDER)
+    symbols = np.concatenate([np.full(ORDER - 1, START, dtype=np.int32), table[points].astype(np.int32)])
+    codes = symbols[ORDER - 1 :].copy()
+    for back in range(1, ORDER):
+        before = symbols[ORDER - 1 - back : len(symbols) - back]
+        before = np.where(inside >= back, before, np.where(inside == back - 1, int(table[ord(" ")]), START))
+        codes |= before << (SYMBOL_BITS * back)
+    each = np.concatenate([[0.0], np.cumsum(bits[codes].astype(np.float64) + rarity[points])])
+    own = each[end] - each[start]
+    return Words(points, start, end, np.array([0, len(start)])).hashes(), own, float(each[-1] - own.sum())
+
+
+def _key(*words: np.ndarray) -> np.ndarray:
+    """A hash of the n-gram of these words, for each place of the arrays."""
+    found = np.zeros(len(words[0]), dtype=np.uint64)
+    for word in words:
+        found = mix(found + word + np.uint64(0x9E3779B97F4A7C15))
+    return found
+
+
+def _framed(words: np.ndarray) -> np.ndarray:
+    return np.concatenate([[FIRST_WORD, FIRST_WORD], words, [LAST_WORD]]).astype(np.uint64)
+
+
+def count_words(texts: DataFrame, shared) -> DataFrame:
+    """Rows (u, v, w, bits, n): each run of three words, the spelling bits of the last, and how often it occurs."""
+
+    def count(batches):
+        for batch in batches:
+            read = [spell(text.as_py(), shared.value)[:2] for text in batch.column(0)]
+            runs = [_framed(words) for words, _ in read]
+            u, v, w = (np.concatenate([run[i : len(run) - 2 + i] for run in runs] or [np.zeros(0, np.uint64)]) for i in range(3))
+            bits = np.concatenate([x for _, own in read for x in (own, [END_BITS])] or [np.zeros(0)])
+            _, at, n = np.unique(_key(u, v, w), return_index=True, return_counts=True)
+            columns = {name: x[at].view(np.int64) for name, x in (("u", u), ("v", v), ("w", w))}
+            yield pa.RecordBatch.from_pydict(columns | {"bits": bits[at].astype(np.float32), "n": n})
 
-    def score(texts: pa.Array) -> pa.Array:
-        table, bits = shared.value
-        each = (bits[grams(x.as_py(), table)] if x.is_valid and len(x.as_py()) else None for x in texts)
-        return pa.array([None if x is None else float(x.mean(dtype=np.float64)) for x in each], pa.float64())
+    counted = texts.mapInArrow(count, "u long, v long, w long, bits float, n long")
+    return counted.groupBy("u", "v", "w").agg(F.first("bits").alias("bits"), F.sum("n").alias("n"))
 
-    return F.arrow_udf(score, "double").asNondeterministic()(text)
+
+def word_gains(counts: DataFrame) -> tuple[DataFrame, float]:
+    """Rows (gram, gain), and the gain of any word: what they add to the logarithm of a word's spelling probability.
+
+    An n-gram gains what it is likelier than the order below says, and as a history the
+    weight that it leaves to the order below.
+    """
+    three = counts.checkpoint()
+    two = three.groupBy("v", "w").agg(F.first("bits").alias("bits"), F.count("*").alias("n")).checkpoint()
+    one = two.groupBy("w").agg(F.first("bits").alias("bits"), F.count("*").alias("n")).checkpoint()
+    gains, below, every = [], None, 0.0
+    for table, history, gram in ((one, [], ["w"]), (two, ["v"], ["v", "w"]), (three, ["u", "v"], ["u", "v", "w"])):
+        d1, d2, d3 = discounts(table)
+        off = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
+        left = [F.sum("n").alias("total"), F.greatest(F.sum(off) / F.sum("n"), F.lit(1e-9)).alias("weight")]
+        totals = table.groupBy(*history).agg(*left)
+        own = (F.col("n") - off) / F.col("total")
+        if below is None:
+            row = totals.first()
+            every = math.log2(row["weight"] or 1.0)
+            joined = table.withColumns({"total": F.lit(row["total"]), "weight": F.lit(row["weight"]), "below": F.pow(F.lit(2.0), -F.col("bits"))})
+        else:
+            joined = table.join(totals, history).join(below, gram[1:])
+            gains.append(totals.select(_gram(*history).alias("gram"), F.log2("weight").alias("gain")))
+        rest = F.greatest(F.col("weight") * F.col("below"), F.lit(1e-300))
+        gains.append(joined.select(_gram(*gram).alias("gram"), F.log2((own + rest) / rest).alias("gain")))
+        below = joined.select(*gram, (own + rest).alias("below"))
+    found = gains[0]
+    for more in gains[1:]:
+        found = found.unionAll(more)
+    return found, every
+
+
+def _gram(*names: str) -> Column:
+    key = lambda *words: pa.array(_key(*(x.to_numpy(zero_copy_only=False).view(np.uint64) for x in words)).view(np.int64))
+    if len(names) == 1:
+        return F.arrow_udf(lambda w: key(w), "long")(*names)
+    if len(names) == 2:
+        return F.arrow_udf(lambda v, w: key(v, w), "long")(*names)
+    return F.arrow_udf(lambda u, v, w: key(u, v, w), "long")(*names)
+
+
+def surprise(texts: DataFrame, gains: DataFrame, every: float, shared) -> DataFrame:
+    """Rows (a, b, bits) from rows (a, b, text): mean bits of surprise for a character, the logarithm of its perplexity.
+
+    ``shared`` is the broadcast spelling model.  Texts are not empty.
+    """
+    buckets = 1 << max(8, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length())
+
+    def send(batches):
+        for number, batch in enumerate(batches):
+            name = (TaskContext.get().partitionId() << 32) + number
+            column = batch.column(2).dictionary_encode()  # copies are read once
+            bits, sent = np.zeros(len(column.dictionary)), []
+            for at, text in enumerate(column.dictionary.to_pylist()):
+                words, own, between = spell(text, shared.value)
+                bits[at] = between + own.sum() + END_BITS - every * (len(words) + 1)
+                run = _framed(words)
+                keys = np.concatenate([_key(run[1:]), _key(run[:-1], run[1:]), _key(run[:-2], run[1:-1], run[2:])])
+                keys, n = np.unique(keys, return_counts=True)
+                sent.append((np.full(len(keys), at, dtype=np.int32), keys, n.astype(np.int32)))
+            places = np.empty(len(batch), dtype=_PLACE)
+            places["a"], places["b"] = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            places["text"] = column.indices.to_numpy(zero_copy_only=False)
+            places["bits"] = bits[places["text"]]
+            rows = [(name % buckets, name, places.tobytes(), None, None, None)]
+            if sent:
+                at, keys, n = (np.concatenate(x) for x in zip(*sent, strict=True))
+                for bucket, chosen in by_bucket((keys % np.uint64(buckets)).astype(np.int32), np.arange(len(keys))):
+                    rows.append((bucket, name, None, at[chosen].tobytes(), keys[chosen].tobytes(), n[chosen].tobytes()))
+            types = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.binary())
+            arrays = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), types, strict=True)]
+            yield pa.RecordBatch.from_arrays(arrays, names=["bucket", "batch", "places", "texts", "grams", "n"])
+
+    def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+        keys, gain = known["gram"].to_numpy().view(np.uint64), known["gain"].to_numpy()
+        keys, place = np.unique(keys, return_inverse=True)
+        gain = np.append(np.bincount(place, weights=gain, minlength=len(keys)), 0.0)
+        names, places, sums = [], [], []
+        for row in asked.to_pylist():
+            total = None
+            if row["grams"] is not None:
+                grams = np.frombuffer(row["grams"], dtype=np.uint64)
+                at = np.searchsorted(keys, grams)
+                found = np.zeros(len(grams), dtype=bool)
+                found[at < len(keys)] = keys[at[at < len(keys)]] == grams[at < len(keys)]
+                each = gain[np.where(found, at, len(keys))] * np.frombuffer(row["n"], dtype=np.int32)
+                total = np.bincount(np.frombuffer(row["texts"], dtype=np.int32), weights=each).astype(np.float32).tobytes()
+            names.append(row["batch"]), places.append(row["places"]), sums.append(total)
+        return pa.table({"batch": pa.array(names, pa.int64()), "places": pa.array(places, pa.binary()), "sums": pa.array(sums, pa.binary())})
+
+    def add(table: pa.Table) -> pa.Table:
+        places = np.frombuffer(next(x for x in table["places"].to_pylist() if x is not None), dtype=_PLACE)
+        total = np.zeros(places["text"].max(initial=-1) + 1)
+        for sums in table["sums"].drop_null().to_pylist():
+            some = np.frombuffer(sums, dtype=np.float32)
+            total[: len(some)] += some
+        return pa.table({"a": places["a"], "b": places["b"], "bits": places["bits"] - total[places["text"]]})
+
+    shards = gains.withColumn("bucket", F.col("gram").bitwiseAND(buckets - 1).cast("int")).groupBy("bucket")
+    asked = texts.select("a", "b", "text").mapInArrow(send, _SENT).groupBy("bucket")
+    sums = asked.cogroup(shards).applyInArrow(look_up, "batch long, places binary, sums binary")
+    return sums.groupBy("batch").applyInArrow(add, "a long, b long, bits double")
 
 
 def score_quality(
-    documents: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-    quantile: float = 0.99, tolerance: float = 3.0,
-) -> DataFrame:
+    documents: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", quantile: float = 0.99
+) -> DataFrame:
     """The documents with a struct column ``quality``, in place of a column with that name.
 
     ``trusted`` has the ids of trusted documents in a column named as ``doc_id``.  Fields:
     ``perplexity`` (of a character), ``score`` (its binary logarithm, drawn towards the
     language's median in short texts), ``limit`` and ``kept``.  A document is kept up to its
-    language's limit: the trusted documents' median score plus ``tolerance`` times the distance
-    from there to their ``quantile``.  A language without trusted documents, or none, gets the
-    limit of all together.  Documents are kept if their text is null or empty, or if no
-    trusted document has text.
+    language's limit, three times as far from the median as the ``quantile`` of the scores of
+    trusted documents that the model was not trained on.  A language without such documents, or none, gets the limit of all
+    together.  Documents are kept if their text is null or empty, or if no trusted document
+    has text.
     """
+    spark = documents.sparkSession
+    checkpoint_root(spark)
     ids = trusted.select(F.col(doc_id).alias("trusted_id")).dropna().distinct()
     if ids.count() <= SENT_IDS:
         ids = F.broadcast(ids)
-    reliable = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    reliable = reliable.where(F.length("text") > 0).join(ids, F.col("id") == F.col("trusted_id"), "left_semi")
-    shared = documents.sparkSession.sparkContext.broadcast(train(reliable.select("text")))
-    scored = reliable.select("lang", surprise("text", shared).alias("bits"))
-    spread = F.percentile_approx("bits", F.array(F.lit(0.5), F.lit(quantile)), 10000).alias("at")
-    rows = scored.rollup("lang").agg(F.grouping("lang").alias("all"), spread).collect()  # a row for each language
-    limits = {row["lang"]: row["at"] for row in rows if row["lang"] is not None}
-    every = next((row["at"] for row in rows if row["all"]), None)
-    return _judged(documents, surprise(F.col(text), shared), F.col(lang), F.length(text), limits, every, tolerance)
+    a, b = F.xxhash64(doc_id, text), F.xxhash64(F.lit(1), doc_id, text)
+    texts = documents.select(a.alias("a"), b.alias("b"), F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    texts = texts.where(F.length("text") > 0)
+    reliable = texts.join(ids, F.col("id") == F.col("trusted_id"), "left_semi")
+    left_out = F.pmod(F.xxhash64("id"), F.lit(HELD_OUT)) == 0
+    learnt = reliable.where(~left_out).select("text")
+    shared = spark.sparkContext.broadcast(train(learnt))
+    gains, every = word_gains(count_words(learnt, shared))
+    bits = surprise(texts, gains, every, shared).groupBy("a", "b").agg(F.first("bits").alias("total")).checkpoint()
+    held_out = reliable.where(left_out).select("a", "b", "lang", F.length("text").alias("length")).join(bits, ["a", "b"])
+    return _judged(documents, bits, (a, b), F.col(lang), F.length(text), held_out.checkpoint(), quantile)
+
+
+def _by_language(held_out: DataFrame, value: Column) -> tuple[dict, tuple | None]:
+    """A value and the number of rows for each language, and for all together."""
+    rows = held_out.rollup("lang").agg(F.grouping("lang").alias("all"), value.alias("at"), F.count("*").alias("n")).collect()
+    known = {row["lang"]: (row["at"], row["n"]) for row in rows if row["lang"] is not None}
+    return known, next(((row["at"], row["n"]) for row in rows if row["all"] and row["n"]), None)
+
+
+def _looked_up(known: dict, every: float, lang: Column) -> Column:
+    pairs = [F.lit(x) for key, value in known.items() for x in (key, float(value))]
+    return F.coalesce(F.try_element_at(F.create_map(*pairs), lang) if pairs else F.lit(None), F.lit(float(every)))
+
+
+def _limit(middle: float, at: list[float], n: int, quantile: float) -> float:
+    """Three times as far from the median as the quantile."""
+    return middle + 3 * (at[1] - middle)
 
 
 def _judged(
-    documents: DataFrame, bits: Column, lang: Column, length: Column, limits: dict, every: list[float] | None, tolerance: float
-) -> DataFrame:
-    if every is None:
-        every = [0.0, float("inf")]
-    name = fresh_name("bits", documents.columns)
-
-    def by_language(value) -> Column:
-        pairs = [F.lit(x) for key, at in limits.items() for x in (key, float(value(at)))]
-        known = F.try_element_at(F.create_map(*pairs), lang) if pairs else F.lit(None)
-        return F.coalesce(known, F.lit(float(value(every))))
-
-    middle, limit = by_language(lambda at: at[0]), by_language(lambda at: at[0] + tolerance * (at[1] - at[0]))
-    score = (F.col(name) * length + middle * PRIOR_CHARACTERS) / (length + PRIOR_CHARACTERS)
+    documents: DataFrame, bits: DataFrame, key: tuple[Column, Column], lang: Column, length: Column, held_out: DataFrame, quantile: float
+) -> DataFrame:
+    a, b, total = (fresh_name(name, documents.columns) for name in ("key_a", "key_b", "total_bits"))
+    mean = F.col("total") / F.col("length")
+    middles, every = _by_language(held_out, F.percentile_approx(mean, 0.5, 10000))
+    middle_of = lambda lang: _looked_up({k: at for k, (at, _) in middles.items()}, every[0] if every else 0.0, lang)
+    drawn = lambda total, length, middle: (total + middle * PRIOR_CHARACTERS) / (length + PRIOR_CHARACTERS)
+    score = drawn(F.col("total"), F.col("length"), middle_of(F.col("lang")))
+    tops, top = _by_language(held_out, F.percentile_approx(score, F.array(F.lit(SEEN), F.lit(quantile)), 10000))
+    limits = {k: _limit(middles[k][0], at, n, quantile) for k, (at, n) in tops.items()}
+    limit = _looked_up(limits, _limit(every[0], *top, quantile) if top else math.inf, lang)
+    score = drawn(F.col(total), length, middle_of(lang))
     fields = [
-        F.pow(F.lit(2.0), F.col(name)).alias("perplexity"),
+        F.pow(F.lit(2.0), F.col(total) / length).alias("perplexity"),
         score.alias("score"),
         limit.alias("limit"),
         F.coalesce(score <= limit, F.lit(True)).alias("kept"),
     ]
-    return documents.withColumn(name, bits).withColumn("quality", F.struct(*fields)).drop(name)
+    joined = documents.withColumns({a: key[0], b: key[1]}).join(bits.toDF(a, b, total), [a, b], "left")
+    columns = [c for c in documents.columns if c != "quality"]
+    return joined.withColumn("quality", F.struct(*fields)).select(*columns, "quality")
 
 
 def keep_good(documents: DataFrame, trusted: DataFrame, **options) -> DataFrame:
@@ -198,4 +399,4 @@ def keep_good(documents: DataFrame, trusted: DataFrame, **options) -> DataFrame:
     own = {"quality": name} if "quality" in documents.columns else {}
     scored = score_quality(documents.withColumnsRenamed(own), trusted, **options)
     kept = scored.where(F.col("quality.kept")).drop("quality")
-    return kept.withColumnsRenamed({v: k for k, v in own.items()})
+    return kept.withColumnsRenamed({v: k for k, v in own.items()}).select(documents.columns)

@@ -62,7 +62,7 @@ def plain_probabilities(texts, table):
 def test_probabilities_equal_a_plain_model(spark):
     random.seed(2)
     texts = [sentence("en", 6) for _ in range(30)]
-    table, bits = quality.train(spark.createDataFrame([(x,) for x in texts] + [(None,), ("",)], "text string"))
+    table, bits, _ = quality.train(spark.createDataFrame([(x,) for x in texts] + [(None,), ("",)], "text string"))
     p = plain_probabilities(texts, table)
     for _ in range(300):
         gram = tuple(random.randrange(14) for _ in range(quality.ORDER))
@@ -85,3 +85,16 @@ def test_clean_documents_stay_and_junk_goes(spark):
     assert len(ids) >= 300
     assert quality.keep_good(documents, trusted.limit(0)).count() == len(rows)
     assert quality.keep_good(documents.limit(0), trusted).count() == 0
+
+
+def test_words_tell_what_their_characters_do_not(spark):
+    random.seed(4)
+    # Made-up words; the others have the same letters in another order.
+    known = ["".join(random.choices("abcdefgh", k=7)) for _ in range(40)] + ["".join(chr(random.randrange(0x400, 0x460)) for _ in range(7)) for _ in range(40)]
+    other = [word[3:] + word[:3] for word in known]
+    text = lambda words: " ".join(random.choices(words, k=60))
+    rows = [(i, text(known), "en") for i in range(400)] + [(1000 + i, text(other), "en") for i in range(50)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in quality.keep_good(documents, spark.range(0, 300).toDF("doc_id")).collect()}
+    assert not any(i >= 1000 for i in kept)
+    assert len(kept) >= 390
