@@ -39,7 +39,7 @@ PRIOR_CHARACTERS = 60
 SENT_IDS = 1_000_000
 #: One in so many trusted documents is left out of training and sets the limits.
 HELD_OUT = 4
-#: A second quantile that even a few scores show.
+#: The quantile that even a few scores show.
 SEEN = 0.9
 #: Stand for the start and the end of a text among the hashes of its words.
 FIRST_WORD, LAST_WORD = np.uint64(1), np.uint64(2)
@@ -329,8 +329,8 @@ def score_quality(
     ``trusted`` has the ids of trusted documents in a column named as ``doc_id``.  Fields:
     ``perplexity`` (of a character), ``score`` (its binary logarithm, drawn towards the
     language's median in short texts), ``limit`` and ``kept``.  A document is kept up to its
-    language's limit, three times as far from the median as the ``quantile`` of the scores of
-    trusted documents that the model was not trained on.  A language without such documents, or none, gets the limit of all
+    language's limit: the ``quantile`` of the scores of trusted documents that the model was
+    not trained on.  A language without such documents, or none, gets the limit of all
     together.  Documents are kept if their text is null or empty, or if no trusted document
     has text.
     """
@@ -365,8 +365,13 @@ def _looked_up(known: dict, every: float, lang: Column) -> Column:
 
 
 def _limit(middle: float, at: list[float], n: int, quantile: float) -> float:
-    """Three times as far from the median as the quantile."""
-    return middle + 3 * (at[1] - middle)
+    """The quantile of ``n`` scores, from their median and the values at ``SEEN`` and at the quantile.
+
+    Too few scores to show it are taken to thin out exponentially above ``SEEN``.
+    """
+    if (n + 1) * (1 - quantile) >= 1 or quantile <= SEEN:
+        return at[1]
+    return middle + (at[0] - middle) * math.log(0.5 / (1 - quantile)) / math.log(0.5 / (1 - SEEN))
 
 
 def _judged(

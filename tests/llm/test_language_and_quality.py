@@ -98,3 +98,12 @@ def test_words_tell_what_their_characters_do_not(spark):
     kept = {r.doc_id for r in quality.keep_good(documents, spark.range(0, 300).toDF("doc_id")).collect()}
     assert not any(i >= 1000 for i in kept)
     assert len(kept) >= 390
+
+
+def test_the_limit_is_a_score_of_trusted_documents_left_out_of_training(spark):
+    random.seed(5)
+    rows = [(i, sentence("en", random.randrange(20, 60)), "en") for i in range(800)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = quality.score_quality(documents, documents.select("doc_id")).select("quality.*").collect()
+    assert any(math.isclose(r.score, r.limit, rel_tol=1e-9) for r in found)
+    assert 1 <= sum(not r.kept for r in found) <= 8
