@@ -1,10 +1,12 @@
 """Personal data in texts: patterns first, then words that give away what the patterns found.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.  Each different
-value is a protected entity.  A word that stands in a line with an entity tells about it as much as
-their pointwise mutual information over all lines of the corpus; if that reaches a share of
-the entity's own information content, reading the word is nearly as good as reading the
-value, and the word is found as well.  Only DataFrame operations are used.
+value is a protected entity.  A word that stands near an entity, in its line or the one above or
+below, tells about it as much as their pointwise mutual information over all lines of the
+corpus; if that reaches a share of the entity's own information content, reading the word is
+nearly as good as reading the value, and the word is found as well.  Few observations must
+agree more closely than many, so that chance doesn't pass for disclosure.  Only DataFrame
+operations are used.
 """
 
 from __future__ import annotations
@@ -69,39 +71,46 @@ def _words(line: Column) -> Column:
     return F.array_distinct(F.split(F.lower(line), r"[^\p{L}]+"))
 
 
-def revealing_words(texts: DataFrame, found: DataFrame, disclosure: float, min_lines: int, min_length: int) -> DataFrame:
+def revealing_words(texts: DataFrame, found: DataFrame, disclosure: float, doubt: float, min_length: int) -> DataFrame:
     """Rows (entity, word): words that give an entity away.
 
     ``texts`` has the column ``text``, ``found`` the same with its non-empty ``spans``.
     """
     lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
     entity = F.explode(F.array_distinct(F.transform("spans", lambda span: F.lower(span["value"])))).alias("entity")
-    # A value never crosses lines, and a line is counted once for each time that it occurs.
-    held = found.select("text", entity).select("entity", F.explode(F.split("text", "\n")).alias("line"))
-    held = held.where(F.contains(F.lower("line"), F.col("entity")))
+    # A value never crosses lines.  Each line is taken with its neighbours, and counted each time that it occurs.
+    parts = F.split("text", "\n")
+    around = F.arrays_zip(parts.alias("line"), F.concat(F.array(F.lit("")), parts).alias("above"), F.slice(parts, 2, F.size(parts)).alias("below"))
+    held = found.select(F.xxhash64("text").alias("key"), "text", entity).select("key", "entity", F.posexplode(around).alias("at", "near"))
+    held = held.where(F.col("near.line").isNotNull() & F.contains(F.lower(F.concat_ws("\n", "near.above", "near.line", "near.below")), F.col("entity")))
     entities = held.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    rest = F.replace(F.lower("line"), F.col("entity"), F.lit(" "))
-    both = held.select("entity", F.xxhash64("line").alias("key"), F.explode(_words(rest)).alias("word"))
+    rest = F.replace(F.lower("near.line"), F.col("entity"), F.lit(" "))
+    both = held.select("entity", F.xxhash64("key", "at").alias("key"), F.explode(_words(rest)).alias("word"))
     both = both.where(F.length("word") >= min_length).groupBy("entity", "word", "key").agg(F.count("*").alias("n"))
-    both = both.groupBy("entity", "word").agg(F.sum("n").alias("n_both"), F.count("*").alias("different"))
-    both = both.where(F.col("different") >= min_lines)
+    # Copies of a whole text are no further observations; the same line in another text is one.
+    both = both.groupBy("entity", "word").agg(F.sum("n").alias("n_both"), F.count("*").alias("observed"))
     words = lines.select(F.explode(_words(F.col("line"))).alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
     total = lines.agg(F.count("*")).first()[0]
     joined = both.join(entities, "entity").join(words, "word")
     information = F.log2(F.lit(float(max(total, 1))) / F.col("n_entity"))
-    mutual = F.log2(F.col("n_both") * F.lit(float(max(total, 1))) / F.col("n_entity") / F.col("n_word"))
-    return joined.where((information > 0) & (mutual >= disclosure * information)).select("entity", "word")
+    # The mutual information reaches its share if so many of the word's lines are near the entity.
+    needed = F.pow(F.lit(2.0), information * (disclosure - 1))
+    share = F.least(F.col("n_both") / F.col("n_word"), F.lit(1.0))
+    missed = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - needed))).otherwise(0.0)
+    # Chernoff's bound on the chance of such a share, if the true one were below what is needed.
+    chance = F.exp(-F.col("observed") * (share * F.log(share / needed) + missed))
+    return joined.where((information > 0) & (share >= needed) & (chance <= doubt)).select("entity", "word")
 
 
 def find_personal_data(
-    documents: DataFrame, text: str = "text", disclosure: float = 0.9, min_lines: int = 5, min_length: int = 3
+    documents: DataFrame, text: str = "text", disclosure: float = 0.9, doubt: float = 0.1, min_length: int = 3
 ) -> DataFrame:
     """The documents with ``personal_data`` and ``clean_text``, in place of columns with those names.
 
     ``personal_data`` lists structs of ``kind`` (email, ip, card, phone, then term), ``start``, ``end``
     and ``value``, ordered by kind and start.  Terms are words of at least ``min_length`` letters
-    that stand in ``min_lines`` or more different lines with an entity of the document and disclose
-    at least the share ``disclosure`` of it.  In ``clean_text``, values are generalised to their
+    that stand near an entity of the document and disclose at least the share ``disclosure`` of it,
+    with a chance of at most ``doubt`` that they only seem to.  In ``clean_text``, values are generalised to their
     kind, like ``<email>``, and terms removed; of overlapping spans the first counts.
 
     A null or empty text has no personal data and stays as it is.
@@ -109,7 +118,7 @@ def find_personal_data(
     spans_name, key_name, words_name = (fresh_name(name, documents.columns) for name in ("base_spans", "text_key", "words"))
     texts = documents.select(F.col(text).alias("text")).where(F.length("text") > 0)
     found = texts.withColumn("spans", pattern_spans(F.col("text"))).where(F.size("spans") > 0)
-    revealing = revealing_words(texts, found, disclosure, min_lines, min_length)
+    revealing = revealing_words(texts, found, disclosure, doubt, min_length)
     entity = F.explode(F.array_distinct(F.transform("spans", lambda span: F.lower(span["value"])))).alias("entity")
     key = lambda name: F.struct(F.xxhash64(name).alias("a"), F.xxhash64(F.lit(1), F.col(name)).alias("b"))
     words = found.select(key("text").alias(key_name), entity).join(revealing, "entity")

@@ -61,3 +61,16 @@ def test_words_that_reveal_an_entity(spark):
     assert {s.value for s in found[known[0]].personal_data} == {"bob@example.com", "Zorro", "mail"}
     assert found[known[0]].clean_text == "linea  of  <email> the end"
     assert not any(found[x].personal_data for x in others)
+
+
+def test_a_name_in_few_lines_or_on_the_line_above_is_found(spark):
+    # Names and addresses are made up.
+    beside = [f"{'abcd'[i] * 4} Zorro bob@example.com" for i in range(4)]
+    above = [f"{'abcd'[i] * 5} text\nQuixana\nann@example.org" for i in range(4)]
+    copies = ["Unique joe@example.net"] * 6
+    others = [f"some other text of line {i}" for i in range(6000)]
+    rows = spark.createDataFrame([(x,) for x in beside + above + copies + others], "text string")
+    found = {r.text: {s.value for s in r.personal_data} for r in find_personal_data(rows).where("size(personal_data) > 0").collect()}
+    assert all(found[x] == {"bob@example.com", "Zorro"} for x in beside)
+    assert all(found[x] == {"ann@example.org", "Quixana"} for x in above)
+    assert found[copies[0]] == {"joe@example.net"}
