@@ -262,9 +262,16 @@ def near_duplicates(
 def keep_one_of_each(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The document with the smallest id of each component, with its columns as they were.
 
+    Rows that share an id are told apart by their texts; of rows that share both, one stays.
     Rows with a null id stay.
     """
-    other = fresh_name("copy", documents.columns)
-    found = near_duplicates(documents, doc_id, text, **options)
-    copies = found.where(F.col("component_id") != F.col(doc_id)).select(F.col(doc_id).alias(other)).distinct()
-    return documents.join(copies, F.col(doc_id) == F.col(other), "left_anti")
+    key, other = (fresh_name(name, documents.columns) for name in ("row_key", "copy"))
+    parts = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+    keyed = documents.withColumn(key, F.when(F.col(doc_id).isNotNull(), parts))
+    found = near_duplicates(keyed, key, text, **options).where(F.col(key).isNotNull())
+    copies = found.where(F.col("component_id") != F.col(key)).select(F.col(key).alias(other)).distinct()
+    repeated = found.groupBy(F.col(key).alias(other)).count().where("count > 1").select(other)
+    kept = keyed.join(copies, F.col(key) == F.col(other), "left_anti")
+    single = kept.join(repeated, F.col(key) == F.col(other), "left_anti")
+    several = kept.join(repeated, F.col(key) == F.col(other), "left_semi").dropDuplicates([key])
+    return single.unionAll(several).drop(key)

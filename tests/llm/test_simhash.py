@@ -72,3 +72,11 @@ def test_documents(spark):
     assert kept.columns == rows.columns
     assert {r.doc_id for r in kept.collect()} == {1, 2, 3, 7, None}
     assert near_duplicates(rows.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_keep_one_of_each_text(spark):
+    one, two = "one text with several words in it", "quite different sentence about some other matter entirely"
+    rows = [(1, one), (2, one), (2, two), (3, two), (4, "repeated row"), (4, "repeated row"), (None, one)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = keep_one_of_each(documents, shingle=2, distance=0).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (2, two), (4, "repeated row"), (None, one)], key=str)
