@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -89,9 +90,10 @@ def test_clean_documents_stay_and_junk_goes(spark):
 
 def test_words_tell_what_their_characters_do_not(spark):
     random.seed(4)
-    # Made-up words; the others have the same letters in another order.
-    known = ["".join(random.choices("abcdefgh", k=7)) for _ in range(40)] + ["".join(chr(random.randrange(0x400, 0x460)) for _ in range(7)) for _ in range(40)]
-    other = [word[3:] + word[:3] for word in known]
+    # Made-up words; all have the same letters in much the same order.
+    words = ["".join(x) for x in product("ab", repeat=10)]
+    random.shuffle(words)
+    known, other = words[:40], words[40:80]
     text = lambda words: " ".join(random.choices(words, k=60))
     rows = [(i, text(known), "en") for i in range(400)] + [(1000 + i, text(other), "en") for i in range(50)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
