@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rigwatch.llm import byte_bpe
 from rigwatch.llm.decontamination import benchmark_overlap
+from rigwatch.llm.filter_audit import audit_filters
 from rigwatch.llm.language_id import UNKNOWN, identify_language, language_profiles
 from rigwatch.llm.line_dedup import drop_common_lines
 from rigwatch.llm.nearest import nearest_neighbours
@@ -138,3 +139,22 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty nearest vectors of every twentieth one."""
     vectors = read(spark, folder, "embeddings").select("vec_id", "embedding")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def filter_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """What five common quality filters remove in every order, for each source.
+
+    A: under 50 words; B: under 65 % different words; C: over 5 % capitals; D: symbols of markup or
+    code; E: copies of an earlier document.
+    """
+    text = F.coalesce("text", F.lit(""))
+    documents = read(spark, folder, "documents").select("doc_id", "source", text.alias("text"))
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    documents = documents.withColumns({"words": F.size(words), "different": F.size(F.array_distinct(words))})
+    filters = {
+        "A": F.col("words") < 50,
+        "B": 100 * F.col("different") < 65 * F.col("words"),
+        "C": 100 * F.regexp_count("text", F.lit("[A-Z]")) > 5 * F.length("text"),
+        "D": F.col("text").rlike("[#$%&*|]"),
+    }
+    return audit_filters(documents, read(spark, folder, "labels"), filters, copies="E")
