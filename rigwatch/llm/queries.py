@@ -23,6 +23,7 @@ from rigwatch.llm.quality import score_quality
 from rigwatch.llm.simhash import near_duplicates
 from rigwatch.llm.substring_dedup import remove_repeats
 from rigwatch.llm.url_filter import filter_urls
+from rigwatch.llm.whitening import whiten
 
 #: Long texts make Spark's usual Arrow batches (64 MB) heavy for executors with little memory.
 BATCH_BYTES = 8 << 20
@@ -158,3 +159,21 @@ def filter_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "D": F.col("text").rlike("[#$%&*|]"),
     }
     return audit_filters(documents, read(spark, folder, "labels"), filters, copies="E")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's components along the 32 strongest axes, scaled to variance one, a row for each.
+
+    ``deviation`` is null where it is too large for a long.
+    """
+    white = whiten(read(spark, folder, "embeddings").select("vec_id", "embedding"))
+    rows = white.select("*", F.posexplode(F.arrays_zip(F.col("whitened").alias("w"), F.col("explained").alias("e"))).alias("place", "at"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.col("n").cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("at.w").alias("whitened"),
+        F.col("at.e").alias("explained"),
+        "identity_error",
+    )
