@@ -22,6 +22,7 @@ from rigwatch.llm.personal_data import PATTERNS, find_personal_data
 from rigwatch.llm.quality import score_quality
 from rigwatch.llm.simhash import near_duplicates
 from rigwatch.llm.substring_dedup import remove_repeats
+from rigwatch.llm.toxicity import learn_toxicity, toxicity
 from rigwatch.llm.url_filter import filter_urls
 from rigwatch.llm.whitening import whiten
 
@@ -177,3 +178,12 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
         F.col("at.e").alias("explained"),
         "identity_error",
     )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learnt from the labels of two thirds of the documents; the others are held out."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    learnt = learn_toxicity(documents, read(spark, folder, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity("text", learnt).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
