@@ -43,7 +43,8 @@ def read_work_orders_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Every column is read as text and bound by its header, so an export with reordered
     columns gives the same rows.  Quotes follow RFC 4180 (a doubled quote inside a
-    quoted field), and quoted fields may span lines.
+    quoted field), and quoted fields may span lines.  A row with fewer or more fields than the
+    header makes the read fail, as a file that was cut off would otherwise lose data.
     """
     raw = (
         spark.read.option("header", True)
@@ -52,7 +53,7 @@ def read_work_orders_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST")
         .csv(path)
     )
     missing = [c for c in WORK_ORDER_COLUMNS if c not in raw.columns]
@@ -71,12 +72,13 @@ def read_failures_json(spark: SparkSession, path: str) -> DataFrame:
 
     ``multiLine`` makes the reader parse each file as one JSON document, so an indented
     array yields its elements rather than one row per text line.  Each file is read by
-    one task; a large log should arrive as many files.
+    one task; a large log should arrive as many files.  A file that is no whole JSON
+    document, or holds a value of another type, makes the read fail.
     """
     raw = (
         spark.read.schema(FAILURE_TEXT_SCHEMA)
         .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST")
         .option("recursiveFileLookup", True)
         .json(path)
     )

@@ -74,9 +74,11 @@ def _parsed(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """The kept columns with the payload's members in ``_reading``, null if it isn't one JSON object."""
     text = F.col("value").cast("string")
     # The parser stops after the first value; a member behind the payload shows that it was whole.
-    wrapped = F.from_json(F.concat(F.lit('{"reading":'), text, F.lit(',"end":true}')), _PAYLOAD, {"allowSingleQuotes": "false"})
-    parsed = records.select(*[F.col(c) for c in keep], text.alias("_text"), wrapped.alias("_payload"))
-    return parsed.withColumn("_reading", F.when(F.col("_payload.end"), F.col("_payload.reading")))
+    # Text that adds members of its own is no element of a list, and several values are no member.
+    within = lambda before, after, schema: F.from_json(F.concat(F.lit(before), text, F.lit(after)), schema, {"allowSingleQuotes": "false"})
+    member, element = within('{"reading":', ',"end":true}', _PAYLOAD), within('{"list":[', '],"end":true}', "end boolean")
+    parsed = records.select(*[F.col(c) for c in keep], text.alias("_text"), member.alias("_payload"), element["end"].alias("_whole"))
+    return parsed.withColumn("_reading", F.when(F.col("_payload.end") & F.col("_whole"), F.col("_payload.reading")))
 
 
 def unusable_records(records: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rigwatch.functions import exact_mean_double, exact_sum_double, rounded_mean_double, rounded_sum_double
 from rigwatch.plans import batch
+from rigwatch.sources.maintenance import read_failures_json, read_work_orders_csv
 from rigwatch.sources.serving import InvalidTableName, ServingTarget, read_serving_table
 from rigwatch.sources.telemetry import decode_telemetry, read_telemetry_jsonl
 
@@ -33,16 +34,17 @@ def test_sums_and_means_count_every_value(spark):
 def test_payloads_that_are_not_one_object_decode_to_nulls(spark):
     # Payloads made up for this test.
     whole = '{"asset_id":"A","temperature_c":1.5,"status":"UP","vibration_mm_s":NaN,"other":{"x":[1]}}'
-    broken = [whole + " x", whole + whole, f"{whole},{whole}", whole.replace('"', "'"), "17", "[1]", "", "null", whole[:-1], f"[{whole}]"]
+    more = [whole + ',"x":1', f'{whole},"reading":{whole}', f'{whole}],"list":[{whole}']
+    broken = [*more, whole + " x", whole + whole, f"{whole},{whole}", whole.replace('"', "'"), "17", "[1]", "", "null", whole[:-1], f"[{whole}]"]
     mistyped = ['{"asset_id":%s,"status":"UP","temperature_c":2}' % value for value in ("17", "true", "{}", "[]", "null")]
     numbers = ['{"status":"UP","temperature_c":%s}' % value for value in ('"NaN"', '"1"', "Infinity", "-Infinity", "1e999", '"Infinity"')]
     payloads = [whole, f" {whole}\n", *broken, None, *mistyped, *numbers]
     records = spark.createDataFrame([(i, None if p is None else p.encode()) for i, p in enumerate(payloads)], "n int, value binary")
     found = [tuple(r) for r in decode_telemetry(records, keep=("n",)).select("asset_id", "status", "temperature_c").collect()]
     assert found[:2] == [("A", "UP", 1.5)] * 2
-    assert found[2:13] == [(None, None, None)] * 11
-    assert found[13:18] == [(None, "UP", 2.0)] * 5
-    assert found[18:] == [(None, "UP", None)] * 6
+    assert found[2:16] == [(None, None, None)] * 14
+    assert found[16:21] == [(None, "UP", 2.0)] * 5
+    assert found[21:] == [(None, "UP", None)] * 6
 
 
 @pytest.mark.parametrize("line", ['{"line_no":2,"asset_id":"B"', '{"line_no":2,"asset_id":"B","temperature_c":"hot"}'])
@@ -57,6 +59,20 @@ def test_a_damaged_line_fails_the_read(spark, scratch, line):
         read_telemetry_jsonl(spark, path).collect()
 
 
+FAILURES = '[\n  {"asset_id": "A", "failure_ts": "2026-01-01T00:00:00Z", "failure_type": "MECH"},\n  {"asset_id": "B"}\n]'
+ORDERS = "asset_id,work_order_id,start_ts,end_ts,issue_code,downtime_minutes\nA,1,2026-01-01T00:00:00Z,,VALVE,5\nB,2,,,VALVE,5"
+
+
+@pytest.mark.parametrize("read, text, cut", [(read_failures_json, FAILURES, -4), (read_work_orders_csv, ORDERS, -9)])
+def test_a_maintenance_file_that_was_cut_off_fails_the_read(spark, scratch, read, text, cut):
+    for name, content in (("whole", text), ("cut", text[:cut])):
+        with open(os.path.join(scratch, name), "w") as file:
+            file.write(content)
+    assert read(spark, os.path.join(scratch, "whole")).count() == 2
+    with pytest.raises(Exception, match="MALFORMED"):
+        read(spark, os.path.join(scratch, "cut")).collect()
+
+
 LOAD = """
 import sys
 from rigwatch.__main__ import main
