@@ -35,7 +35,7 @@ def round2(col: Column | str) -> Column:
     return F.rint(as_column(col) * F.lit(100.0)) / F.lit(100.0)
 
 
-def _sums(col: Column | str, kind: str) -> tuple[Column, Column]:
+def sum_parts(col: Column | str, kind: str) -> tuple[Column, Column]:
     """The exact sum of the values that fit a decimal type, and the plain sum of all others.
 
     Infinite and huge values don't fit.  Each sum is null if it has no values; NaN is missing.
@@ -45,7 +45,7 @@ def _sums(col: Column | str, kind: str) -> tuple[Column, Column]:
     return F.sum(fitting), F.sum(F.when(fitting.isNull(), value))
 
 
-def _total(exact: Column, rest: Column) -> Column:
+def joined_sum(exact: Column, rest: Column) -> Column:
     """Both sums as one double; null if neither has values."""
     exact = exact.cast("double")
     return F.coalesce(exact + rest, exact, rest)
@@ -56,18 +56,18 @@ def exact_sum_double(col: Column | str) -> Column:
 
     Values beyond the exact range, infinite ones among them, are added as doubles.
     """
-    return F.coalesce(_total(*_sums(col, EXACT)), F.lit(0.0))
+    return F.coalesce(joined_sum(*sum_parts(col, EXACT)), F.lit(0.0))
 
 
 def rounded_sum_double(col: Column | str) -> Column:
     """:func:`exact_sum_double` rounded to two decimals with halves to even."""
-    exact, rest = _sums(col, EXACT)
-    return F.coalesce(_total(F.bround(exact, 2), rest), F.lit(0.0))
+    exact, rest = sum_parts(col, EXACT)
+    return F.coalesce(joined_sum(F.bround(exact, 2), rest), F.lit(0.0))
 
 
 def exact_mean_double(col: Column | str) -> Column:
     """Unrounded mean: the exact sum divided by the count of non-null values; null over none."""
-    return _total(*_sums(col, EXACT)) / F.nullif(F.count(nan_to_null(col)), F.lit(0)).cast("double")
+    return joined_sum(*sum_parts(col, EXACT)) / F.nullif(F.count(nan_to_null(col)), F.lit(0)).cast("double")
 
 
 def _half_even_ratio(numerator: Column, denominator: Column) -> Column:
@@ -84,11 +84,11 @@ def rounded_mean_double(col: Column | str) -> Column:
     The sum is kept in whole cents and the rounding is done on integers, so a mean that
     lies exactly on a half-cent is recognised as a tie.  0.0 over no rows.
     """
-    exact, rest = _sums(col, CENTS)
+    exact, rest = sum_parts(col, CENTS)
     count = F.count(nan_to_null(col))
     n = F.nullif(count, F.lit(0)).cast("decimal(38,0)")
     tied = (_half_even_ratio((exact * 100).cast("decimal(38,0)"), n) / F.lit(100)).cast("double")
-    return F.coalesce(F.when(rest.isNull(), tied).otherwise(round2(_total(exact, rest) / n.cast("double"))), F.lit(0.0))
+    return F.coalesce(F.when(rest.isNull(), tied).otherwise(round2(joined_sum(exact, rest) / n.cast("double"))), F.lit(0.0))
 
 
 def lenient_double(col: Column | str) -> Column:

@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigwatch.functions import exact_mean_double, exact_sum_double, nan_to_null, utc_date
+from rigwatch.functions.numbers import EXACT, joined_sum, sum_parts
 from rigwatch.schemas import DAY_KEY
 
+SUM_COLUMNS = ["total_events", "down_events", "rates", "rate_sum", "rate_rest"]
+
 
 def _dated(df: DataFrame, ts_column: str) -> DataFrame:
     return df.where(F.col("asset_id").isNotNull() & F.col(ts_column).isNotNull()).withColumn(
@@ -42,6 +45,39 @@ def telemetry_daily(silver: DataFrame) -> DataFrame:
     )
 
 
+def telemetry_sums(silver: DataFrame) -> DataFrame:
+    """What :func:`telemetry_daily` is made of, as exact sums and counts per asset-day.
+
+    The sums of several parts of silver add up to those of all (:func:`add_sums`), so new
+    readings can be added without reading the old ones again.
+    """
+    rate = nan_to_null("production_rate_bbl_hr")
+    exact, rest = sum_parts(rate, EXACT)
+    return (
+        _dated(silver, "event_ts")
+        .groupBy(*DAY_KEY)
+        .agg(
+            F.count(F.lit(1)).alias("total_events"),
+            F.count_if(F.col("status") == "DOWN").alias("down_events"),
+            F.count(rate).alias("rates"),
+            exact.alias("rate_sum"),
+            rest.alias("rate_rest"),
+        )
+    )
+
+
+def add_sums(sums: DataFrame) -> DataFrame:
+    """One row per asset-day from any number of rows of :func:`telemetry_sums`."""
+    added = [F.sum(c).cast(sums.schema[c].dataType).alias(c) for c in SUM_COLUMNS]
+    return sums.groupBy(*DAY_KEY).agg(*added)
+
+
+def daily_from_sums(sums: DataFrame) -> DataFrame:
+    """The rows of :func:`telemetry_daily` from one row of sums for each asset-day."""
+    mean = joined_sum(F.col("rate_sum"), F.col("rate_rest")) / F.nullif("rates", F.lit(0)).cast("double")
+    return sums.select(*DAY_KEY, "total_events", "down_events", mean.alias("avg_prod_rate"))
+
+
 def work_orders_daily(work_orders: DataFrame) -> DataFrame:
     """Stated downtime and repairs per asset and start day.
 

@@ -16,14 +16,12 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rigwatch.functions import utc_date
 from rigwatch.operators.cleaning import build_batch_silver
 from rigwatch.operators.kpis import compute_gold
 from rigwatch.operators.quality import GateResult, QualityGateFailed, Rule, quality_gate, validate_gold
 from rigwatch.operators.serving_types import normalize_serving_types
-from rigwatch.schemas import DAY_KEY, GOLD_COLUMNS, GOLD_SCHEMA
+from rigwatch.schemas import GOLD_SCHEMA
 from rigwatch.sources.layers import read_gold, read_silver, write_gold_sample_csv, write_parquet
 from rigwatch.sources.maintenance import read_failures_json, read_work_orders_csv
 from rigwatch.sources.serving import ServingTarget, read_serving_table, write_serving_table
@@ -65,6 +63,14 @@ class Layers:
     def gold_sample(self) -> str:
         return self._at("gold", "kpis_by_asset_day_sample")
 
+    @property
+    def daily_sums(self) -> str:
+        return self._at("state", "daily_sums")
+
+    @property
+    def gold_changes(self) -> str:
+        return self._at("state", "gold_changes")
+
     @property
     def checkpoints(self) -> str:
         return self._at("checkpoints")
@@ -113,39 +119,6 @@ def write_gold_from_all_silver(
     return write_gold(spark, silver, work_orders, failures, layers, partition_by_date)
 
 
-def newest_file_time(spark: SparkSession, path: str) -> dt.datetime | None:
-    """When the newest committed file of a layer was written."""
-    return spark.read.parquet(path).agg(F.max("_metadata.file_modification_time")).first()[0]
-
-
-def refresh_gold(
-    spark: SparkSession, work_orders: DataFrame, failures: DataFrame, layers: Layers, silver_seen: dt.datetime | None
-) -> DataFrame:
-    """Recompute the asset-days of stored gold that gained stream silver, and store them.
-
-    ``silver_seen`` is :func:`newest_file_time` of the stream silver that stored gold covers.
-    Gold must be partitioned by date; only the partitions with changed days are written again.
-    Returns the new rows; ``is_new`` tells which days gold did not have.
-    """
-    added = spark.read.parquet(layers.stream_silver)
-    if silver_seen is not None:
-        added = added.where(F.col("_metadata.file_modification_time") > F.lit(silver_seen))
-    day = utc_date("event_ts").alias("event_date")
-    touched = added.where("asset_id IS NOT NULL AND event_ts IS NOT NULL").select("asset_id", day).distinct().checkpoint()
-    silver = read_silver(spark, layers.batch_silver, layers.stream_silver).withColumn("event_date", utc_date("event_ts"))
-    silver = silver.join(touched, DAY_KEY, "left_semi").drop("event_date")
-    stored = read_gold(spark, layers.gold)
-    known = stored.select(*DAY_KEY, F.lit(False).alias("is_new"))
-    fresh = compute_gold(silver, work_orders, failures).join(known, DAY_KEY, "left")
-    fresh = fresh.withColumn("is_new", F.coalesce("is_new", F.lit(True))).checkpoint()
-    unchanged = stored.join(touched.select("event_date").distinct(), "event_date", "left_semi").join(touched, DAY_KEY, "left_anti")
-    # Kept before writing, as the same partitions are read and replaced.
-    merged = unchanged.select(*GOLD_COLUMNS).unionByName(fresh.drop("is_new")).checkpoint()
-    writer = merged.repartition("event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("event_date").parquet(layers.gold)
-    return fresh.select(*GOLD_COLUMNS, "is_new")
-
-
 def run_quality_gate(
     spark: SparkSession,
     layers: Layers,
@@ -267,12 +240,10 @@ __all__ = [
     "check_serving_upload",
     "load_serving_table",
     "load_serving_table_checked",
-    "newest_file_time",
     "publish_checked_kpis",
     "publish_from_files",
     "read_kpis_with_fallback",
     "read_silver",
-    "refresh_gold",
     "run_quality_gate",
     "write_batch_silver",
     "write_gold",

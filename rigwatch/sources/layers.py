@@ -25,7 +25,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def _read_if_present(spark: SparkSession, path: str | None) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str | None) -> DataFrame | None:
     if path is None:
         return None
     try:
@@ -49,7 +49,7 @@ def union_silver(batch: DataFrame | None, stream: DataFrame | None) -> DataFrame
 
 def read_silver(spark: SparkSession, batch_path: str | None, stream_path: str | None) -> DataFrame:
     """All committed silver from both writers; an error when neither has any."""
-    return union_silver(_read_if_present(spark, batch_path), _read_if_present(spark, stream_path))
+    return union_silver(read_if_present(spark, batch_path), read_if_present(spark, stream_path))
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
