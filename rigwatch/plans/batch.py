@@ -22,7 +22,7 @@ from rigwatch.operators.kpis import compute_gold
 from rigwatch.operators.quality import GateResult, QualityGateFailed, Rule, quality_gate, validate_gold
 from rigwatch.operators.serving_types import normalize_serving_types
 from rigwatch.schemas import GOLD_SCHEMA
-from rigwatch.sources.layers import read_gold, read_silver, write_gold_sample_csv, write_parquet
+from rigwatch.sources.layers import by_date, read_gold, read_silver, write_gold_sample_csv, write_parquet
 from rigwatch.sources.maintenance import read_failures_json, read_work_orders_csv
 from rigwatch.sources.serving import ServingTarget, read_serving_table, write_serving_table
 from rigwatch.sources.telemetry import read_telemetry_jsonl
@@ -76,9 +76,17 @@ class Layers:
         return self._at("checkpoints")
 
 
-def write_batch_silver(spark: SparkSession, lines: DataFrame, layers: Layers) -> DataFrame:
-    """Clean and dedup telemetry lines, replace batch silver in full, return it as written."""
-    write_parquet(build_batch_silver(lines), layers.batch_silver)
+def write_batch_silver(spark: SparkSession, lines: DataFrame, layers: Layers, partition_by_date: bool = False) -> DataFrame:
+    """Clean and dedup telemetry lines, replace batch silver in full, return it as written.
+
+    With ``partition_by_date`` each UTC day has files of its own.  Spark sizes them: small days
+    take one task each, and a large one is split.
+    """
+    silver = build_batch_silver(lines)
+    if partition_by_date:
+        write_parquet(by_date(silver).hint("rebalance", "event_date"), layers.batch_silver, ["event_date"])
+    else:
+        write_parquet(silver, layers.batch_silver)
     return spark.read.parquet(layers.batch_silver)
 
 

@@ -77,6 +77,21 @@ def write_gold_from_sums(spark: SparkSession, work_orders: DataFrame, failures:
     return written
 
 
+def rebuild_gold_days(spark: SparkSession, work_orders: DataFrame, failures: DataFrame, layers: Layers, days: list[dt.date]) -> DataFrame:
+    """Replace the gold of some days, for work orders or failures that came late or were corrected; return it.
+
+    Only those days' sums are read.  Days without readings have no gold.
+    """
+    gold = _gold(read_sums(spark, layers, days=days), work_orders, failures, days)
+    _replace_days(gold, layers)
+    return read_gold(spark, layers.gold).where(F.col("event_date").isin(days))
+
+
+def _replace_days(gold: DataFrame, layers: Layers) -> None:
+    writer = gold.repartition("event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("event_date").parquet(layers.gold)
+
+
 def _refresh_days(spark: SparkSession, work_orders: DataFrame, failures: DataFrame, layers: Layers, part: int) -> None:
     """Store the gold rows of the asset-days that one micro-batch touched, and list them as its changes."""
     added = read_if_present(spark, f"{layers.daily_sums}/stream/part={part}/kind=sums")
@@ -91,9 +106,7 @@ def _refresh_days(spark: SparkSession, work_orders: DataFrame, failures: DataFra
     fresh = spark.read.parquet(f"{layers.gold_changes}/part={part}")
     unchanged = read_gold(spark, layers.gold).where(F.col("event_date").isin(days)).join(own, DAY_KEY, "left_anti")
     # Kept before writing, as the same partitions are read and replaced.
-    merged = unchanged.unionByName(fresh.select(*GOLD_COLUMNS)).checkpoint()
-    writer = merged.repartition("event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("event_date").parquet(layers.gold)
+    _replace_days(unchanged.unionByName(fresh.select(*GOLD_COLUMNS)).checkpoint(), layers)
 
 
 def add_stream_silver(

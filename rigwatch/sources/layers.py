@@ -9,9 +9,13 @@ the bag union of the two, aligned by column name.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from rigwatch.functions import utc_date, within_dates
 from rigwatch.schemas import DAY_KEY, GOLD_COLUMNS, GOLD_SCHEMA, SILVER_COLUMNS
 
 GOLD_SAMPLE_ROWS = 20
@@ -47,9 +51,32 @@ def union_silver(batch: DataFrame | None, stream: DataFrame | None) -> DataFrame
     return out
 
 
-def read_silver(spark: SparkSession, batch_path: str | None, stream_path: str | None) -> DataFrame:
-    """All committed silver from both writers; an error when neither has any."""
-    return union_silver(read_if_present(spark, batch_path), read_if_present(spark, stream_path))
+def by_date(silver: DataFrame) -> DataFrame:
+    """Silver with its UTC day as ``event_date``, the column that silver can be partitioned by."""
+    return silver.withColumn("event_date", utc_date("event_ts"))
+
+
+def _of_days(silver: DataFrame | None, first: dt.date | str | None, last: dt.date | str | None) -> DataFrame | None:
+    if silver is None or first is last is None:
+        return silver
+    day = F.col("event_date") if "event_date" in silver.columns else utc_date("event_ts")
+    return within_dates(silver, day, first, last)
+
+
+def read_silver(
+    spark: SparkSession,
+    batch_path: str | None,
+    stream_path: str | None,
+    first: dt.date | str | None = None,
+    last: dt.date | str | None = None,
+) -> DataFrame:
+    """All committed silver from both writers; an error when neither has any.
+
+    Inclusive bounds on the UTC day select readings; of silver that is partitioned by date, only
+    those days' files are read.
+    """
+    parts = (read_if_present(spark, path) for path in (batch_path, stream_path))
+    return union_silver(*(_of_days(part, first, last) for part in parts))
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:

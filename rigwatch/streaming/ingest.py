@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rigwatch.operators.cleaning import clean_readings
 from rigwatch.schemas import READING_COLUMNS, READING_KEY, SILVER_COLUMNS, TOPIC_RECORD_SCHEMA
+from rigwatch.sources.layers import by_date
 from rigwatch.sources.telemetry import decode_telemetry
 
 
@@ -119,9 +120,12 @@ def start_ingest(
     watermark: str | None = None,
     state_partitions: int | None = None,
     rocksdb_state: bool = True,
+    partition_by_date: bool = False,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the bronze and silver queries on one streaming source of topic records.
 
+    ``partition_by_date`` gives each UTC day of silver files of its own.
+
     ``rocksdb_state`` keeps silver's dedup state in RocksDB (off the JVM heap), the
     choice for large key sets; like the partition count it is fixed per checkpoint.
     """
@@ -147,10 +151,11 @@ def start_ingest(
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         if rocksdb_state:
             settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+        rows = stream_silver_rows(records, watermark)
+        writer = by_date(rows).writeStream.partitionBy("event_date") if partition_by_date else rows.writeStream
         with _session_settings(spark, settings):
             silver = trigger(
-                stream_silver_rows(records, watermark)
-                .writeStream.format("parquet")
+                writer.format("parquet")
                 .outputMode("append")
                 .option("path", paths.silver)
                 .option("checkpointLocation", paths.silver_checkpoint)
@@ -193,6 +198,7 @@ def run_ingest(
     watermark: str | None = None,
     state_partitions: int | None = None,
     rocksdb_state: bool = True,
+    partition_by_date: bool = False,
 ) -> None:
     """Run both queries; with ``available_now`` process what the source holds, then stop."""
     queries = start_ingest(
@@ -202,6 +208,7 @@ def run_ingest(
         watermark=watermark,
         state_partitions=state_partitions,
         rocksdb_state=rocksdb_state,
+        partition_by_date=partition_by_date,
     )
     await_ingest(queries, until_all_done=available_now)
 

@@ -1,12 +1,14 @@
 import datetime as dt
+import json
 import random
 
 import pytest
 
 from rigwatch.operators.daily import telemetry_sums
 from rigwatch.plans import batch, incremental
-from rigwatch.schemas import GOLD_COLUMNS, SILVER_SCHEMA
+from rigwatch.schemas import GOLD_COLUMNS, SILVER_SCHEMA, TELEMETRY_LINE_SCHEMA, TOPIC_RECORD_SCHEMA
 from rigwatch.sources.maintenance import parse_failures, parse_work_orders
+from rigwatch.streaming.ingest import IngestPaths, record_file_stream, run_ingest
 
 START = dt.datetime(2026, 1, 1)
 
@@ -81,3 +83,35 @@ def test_a_repeated_micro_batch_replaces_its_own_output(spark, scratch, maintena
     assert {row.event_date.day for row in changed.where("is_new").collect()} == {6}
     again = batch.Layers(f"{scratch}/full")
     assert rows(spark.read.parquet(layers.gold).select(*GOLD_COLUMNS)) == rows(batch.write_gold(spark, spark.read.parquet(layers.stream_silver), *maintenance, again))
+
+
+def test_a_day_of_gold_reads_one_day_of_sums(spark, scratch, maintenance):
+    layers, (orders, failures), day = batch.Layers(scratch), maintenance, dt.date(2026, 1, 2)
+    silver(spark, 1, 80).write.parquet(layers.batch_silver)
+    incremental.store_batch_sums(spark, layers)
+    before = rows(incremental.write_gold_from_sums(spark, orders.limit(0), failures, layers))
+    changed = rows(incremental.rebuild_gold_days(spark, orders, failures, layers, [day]))
+    full = rows(batch.write_gold(spark, spark.read.parquet(layers.batch_silver), orders, failures, batch.Layers(f"{scratch}/full")))
+    assert changed == [row for row in full if row[1] == day] != [row for row in before if row[1] == day]
+    assert [row for row in rows(spark.read.parquet(layers.gold).select(*GOLD_COLUMNS)) if row[1] != day] == [row for row in before if row[1] != day]
+    assert "PartitionFilters: [isnotnull(event_date" in plan(incremental.read_sums(spark, layers, days=[day]))
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_day_of_silver_reads_its_own_partition(spark, scratch):
+    layers, day = batch.Layers(scratch), "2026-01-02"
+    times = ["2026-01-01T23:59:59Z", "2026-01-02T00:00:00Z", "2026-01-03T01:00:00+02:00", "2026-01-03T00:00:00Z", "later"]
+    readings = [("A", time, 1.0, 1.0, 1.0, 1.0, "DOWN", "C", "kPa") for time in times]
+    lines = spark.createDataFrame([(i, *reading) for i, reading in enumerate(readings)], TELEMETRY_LINE_SCHEMA)
+    assert batch.write_batch_silver(spark, lines, layers, partition_by_date=True).count() == len(times)
+    messages = [(0, i, START, "telemetry", json.dumps({"asset_id": "B", "event_ts": time}).encode()) for i, time in enumerate(times)]
+    spark.createDataFrame(messages, TOPIC_RECORD_SCHEMA).write.parquet(f"{scratch}/topic")
+    paths = IngestPaths(layers.bronze, layers.stream_silver, f"{scratch}/1", f"{scratch}/2")
+    run_ingest(record_file_stream(spark, f"{scratch}/topic"), paths, partition_by_date=True)
+    silver = batch.read_silver(spark, layers.batch_silver, layers.stream_silver, day, day)
+    assert sorted((row.asset_id, row.event_ts.hour) for row in silver.collect()) == [("A", 0), ("A", 23), ("B", 0), ("B", 23)]
+    assert plan(silver).count("PartitionFilters: [isnotnull(event_date") == 2
+    assert batch.read_silver(spark, layers.batch_silver, layers.stream_silver).count() == 2 * len(times)
