@@ -1,14 +1,20 @@
 """Command line for schedulers: run a batch job, print its report, exit 1 when a gate fails.
 
     python -m rigwatch silver   --landing L --lake D
-    python -m rigwatch gold     --landing L --lake D
+    python -m rigwatch gold     --landing L --lake D [--all-silver]
+    python -m rigwatch refresh  --landing L --lake D
     python -m rigwatch gate     --landing L --lake D [--as-of T]
     python -m rigwatch publish  --landing L --lake D --table NAME [--jdbc-url U] [--as-of T]
+    python -m rigwatch publish-files --telemetry F --work-orders F --failures F --landing L --lake D --table NAME
     python -m rigwatch load     --landing L --table NAME [--jdbc-url U] [--checked]
-    python -m rigwatch ingest   --topic-files F --lake D [--watermark "2 days"] [--rocksdb]
+    python -m rigwatch ingest   --brokers HOST:PORT [--topic NAME] --lake D [--watermark "2 days"]
+    python -m rigwatch ingest   --topic-files F --lake D
 
 ``--landing`` is a folder of landing tables (Parquet), ``--lake`` the root of the
-bronze, silver and gold layers and of the streaming checkpoints.  JDBC credentials
+bronze, silver and gold layers and of the streaming checkpoints.  ``gold`` reads batch silver,
+or that of both writers; after that, ``refresh`` adds new stream silver to gold.  ``publish-files`` runs the whole chain from raw export files, with only the rules from
+``--landing``.  ``ingest`` follows a Kafka topic until it is stopped, or takes the records landed in a
+folder and ends.  JDBC credentials
 come from the ``--jdbc-user`` and ``--jdbc-password-env`` options.  Spark's web UI is
 off unless ``--ui`` is given.
 """
@@ -22,9 +28,10 @@ import sys
 from pyspark.sql import SparkSession
 
 from rigwatch.operators.quality import GateResult, load_rules
-from rigwatch.plans import batch
+from rigwatch.plans import batch, incremental
 from rigwatch.plans.landing import Landing
 from rigwatch.sources.serving import ServingTarget
+from rigwatch.streaming.ingest import IngestPaths, kafka_topic_stream, record_file_stream, run_ingest
 
 
 def _target(args: argparse.Namespace) -> ServingTarget:
@@ -45,9 +52,13 @@ def _report(result: GateResult) -> int:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="rigwatch")
-    parser.add_argument("job", choices=["silver", "gold", "gate", "publish", "load", "ingest"])
+    parser.add_argument("job", choices=["silver", "gold", "refresh", "gate", "publish", "publish-files", "load", "ingest"])
     parser.add_argument("--landing")
     parser.add_argument("--lake")
+    parser.add_argument("--all-silver", action="store_true", help="gold from the silver of both writers")
+    parser.add_argument("--telemetry")
+    parser.add_argument("--work-orders")
+    parser.add_argument("--failures")
     parser.add_argument("--as-of")
     parser.add_argument("--table")
     parser.add_argument("--table-location")
@@ -57,8 +68,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--jdbc-driver")
     parser.add_argument("--checked", action="store_true")
     parser.add_argument("--topic-files")
+    parser.add_argument("--brokers")
+    parser.add_argument("--topic", default="telemetry")
+    parser.add_argument("--max-offsets", type=int, help="records of a micro-batch from Kafka")
     parser.add_argument("--watermark")
-    parser.add_argument("--rocksdb", action="store_true", help="keep stream dedup state in RocksDB")
+    parser.add_argument("--heap-state", action="store_true", help="keep stream dedup state on the JVM heap, not in RocksDB")
     parser.add_argument("--ui", action="store_true", help="start Spark's web UI for this job")
     args = parser.parse_args(argv)
 
@@ -71,6 +85,13 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "silver":
         batch.write_batch_silver(spark, landing.telemetry_lines(), layers)
         return 0
+    if args.job == "gold" and args.all_silver:
+        incremental.build_gold(spark, landing.work_orders(), landing.failures(), layers)
+        return 0
+    if args.job == "refresh":
+        changed = incremental.refresh_gold(spark, landing.work_orders(), landing.failures(), layers)
+        print(f"asset-days written: {changed.count()}")
+        return 0
     if args.job == "gold":
         silver = spark.read.parquet(layers.batch_silver)
         batch.write_gold(spark, silver, landing.work_orders(), landing.failures(), layers)
@@ -89,18 +110,21 @@ def main(argv: list[str] | None = None) -> int:
             args.as_of,
         )
         return _report(result)
+    if args.job == "publish-files":
+        exports = (args.telemetry, args.work_orders, args.failures)
+        rules = load_rules(landing.expectations())
+        return _report(batch.publish_from_files(spark, *exports, rules, layers, _target(args), args.as_of))
     if args.job == "load":
         if args.checked:
             return _report(batch.load_serving_table_checked(landing.kpi_upload(), _target(args)))
         print(f"rows loaded: {batch.load_serving_table(landing.kpi_upload(), _target(args))}")
         return 0
-    from rigwatch.streaming.ingest import IngestPaths, record_file_stream, run_ingest
-
-    paths = IngestPaths(
-        layers.bronze, layers.stream_silver, f"{layers.checkpoints}/bronze", f"{layers.checkpoints}/silver"
-    )
-    records = record_file_stream(spark, args.topic_files)
-    run_ingest(records, paths, available_now=True, watermark=args.watermark, rocksdb_state=args.rocksdb)
+    paths = IngestPaths(layers.bronze, layers.stream_silver, f"{layers.checkpoints}/bronze", f"{layers.checkpoints}/silver")
+    if args.brokers:
+        records = kafka_topic_stream(spark, args.brokers, args.topic, max_offsets_per_trigger=args.max_offsets)
+    else:
+        records = record_file_stream(spark, args.topic_files)
+    run_ingest(records, paths, available_now=not args.brokers, watermark=args.watermark, rocksdb_state=not args.heap_state)
     return 0
 
 

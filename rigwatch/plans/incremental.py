@@ -146,3 +146,15 @@ def refresh_gold(spark: SparkSession, work_orders: DataFrame, failures: DataFram
     rows = changes.where(F.col("part") >= parts[0]).groupBy(*DAY_KEY)
     newest = rows.agg(F.max_by(F.struct(*GOLD_COLUMNS), "part").alias("gold"), F.bool_or("is_new").alias("is_new"))
     return newest.select("gold.*", "is_new")
+
+
+def build_gold(spark: SparkSession, work_orders: DataFrame, failures: DataFrame, layers: Layers) -> DataFrame:
+    """Gold from the silver of both writers, after either was replaced or before the first refresh.
+
+    Batch silver is read in full, stream silver as far as it has not been added yet.
+    """
+    if read_if_present(spark, layers.batch_silver) is not None:
+        store_batch_sums(spark, layers)
+    if read_if_present(spark, layers.stream_silver) is not None:
+        add_stream_silver(spark, layers)
+    return write_gold_from_sums(spark, work_orders, failures, layers)

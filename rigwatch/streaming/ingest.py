@@ -21,6 +21,7 @@ with the source's ``maxOffsetsPerTrigger`` (Kafka) or ``maxFilesPerTrigger`` (fi
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,30 +34,38 @@ from rigwatch.sources.layers import by_date
 from rigwatch.sources.telemetry import decode_telemetry
 
 
-def kafka_topic_stream(
-    spark: SparkSession,
+def kafka_options(
     bootstrap_servers: str,
     topic: str = "telemetry",
-    starting_offsets: str = "latest",
+    starting_at: dt.datetime | None = None,
     max_offsets_per_trigger: int | None = None,
     options: dict[str, str] | None = None,
-) -> DataFrame:
-    """Subscribe to a Kafka topic, from its latest offsets by default, as an unbounded stream.
+) -> dict[str, str]:
+    """The Kafka source's options for one subscription.
+
+    It starts with the records appended from ``starting_at`` on, now by default.  The ``latest``
+    offsets would be looked up by each query for itself, so that bronze and silver could start at
+    different records; one instant means the same to both.  A checkpoint takes precedence.
+    """
+    start = starting_at or dt.datetime.now(dt.timezone.utc)
+    found = {
+        "kafka.bootstrap.servers": bootstrap_servers,
+        "subscribe": topic,
+        "startingTimestamp": str(int(start.timestamp() * 1000)),
+        "startingOffsetsByTimestampStrategy": "latest",
+    }
+    if max_offsets_per_trigger:
+        found["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return found | (options or {})
+
+
+def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str = "telemetry", **settings) -> DataFrame:
+    """Subscribe to a Kafka topic as an unbounded stream, with the settings of :func:`kafka_options`.
 
     ``max_offsets_per_trigger`` bounds each micro-batch, and with it the records that
     meet in one dedup task.  Needs the Spark Kafka connector on the classpath.
     """
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
-    )
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    return reader.load()
+    return spark.readStream.format("kafka").options(**kafka_options(bootstrap_servers, topic, **settings)).load()
 
 
 def record_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -1,8 +1,14 @@
+import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from rigwatch.__main__ import main
 from rigwatch.plans import batch
+from rigwatch.plans.landing import Landing
+from rigwatch.sources.layers import read_gold
 from rigwatch.sources.serving import ServingTarget, read_serving_table
+from rigwatch.streaming.ingest import kafka_options
 
 
 def test_jobs_run_from_the_command_line_and_a_failed_gate_exits_1(spark, data_dir, scratch):
@@ -20,3 +26,45 @@ def test_jobs_run_from_the_command_line_and_a_failed_gate_exits_1(spark, data_di
     upload = spark.read.parquet(os.path.join(landing, "kpi_upload.parquet"))
     expected = 0 if batch.check_serving_upload(upload).passed else 1
     assert main(["load", "--checked", "--landing", landing, *table]) == expected
+
+
+def test_ingest_and_refresh(spark, data_dir, scratch):
+    landing, lake = os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "lake")
+    places = ["--landing", landing, "--lake", lake]
+    records = Landing(spark, landing).topic_records().withColumn("late", F.col("kafka_ts") >= "2026-02-20")
+    assert main(["silver", *places]) == 0
+    for late in (False, True):
+        records.where(F.col("late") == late).drop("late").write.mode("append").parquet(f"{scratch}/topic")
+        assert main(["ingest", "--topic-files", f"{scratch}/topic", "--lake", lake]) == 0
+        assert main(["refresh" if late else "gold", *([] if late else ["--all-silver"]), *places]) == 0
+    layers, tables = batch.Layers(lake), Landing(spark, landing)
+    refreshed = read_gold(spark, layers.gold).collect()
+    rebuilt = batch.write_gold_from_all_silver(spark, tables.work_orders(), tables.failures(), layers).collect()
+    assert sorted(map(tuple, refreshed), key=str) == sorted(map(tuple, rebuilt), key=str)
+
+
+def test_publish_from_export_files(spark, scratch):
+    # Exports made up for the test.
+    files = {
+        "readings.jsonl": '{"asset_id": "A", "event_ts": "2026-01-01T00:00:00Z", "production_rate_bbl_hr": 6.0}\n',
+        "orders.csv": "work_order_id,asset_id,start_ts,end_ts,issue_code,downtime_minutes\n1,A,2026-01-01T01:00:00Z,,VALVE,90\n",
+        "failures.json": '[{"asset_id": "A", "failure_ts": "2026-01-01T01:00:00Z", "failure_type": "MECH"}]',
+    }
+    for name, text in files.items():
+        with open(os.path.join(scratch, name), "w") as file:
+            file.write(text)
+    rules = "expectation_id long, suite string, expectation_type string, column_list array<string>, min_value double, max_value double, nulls_fail boolean"
+    spark.createDataFrame([(1, "gold", "not_null", ["asset_id"], None, None, True)], rules).write.parquet(f"{scratch}/dq_expectations.parquet")
+    exports = [x for option, name in zip(("--telemetry", "--work-orders", "--failures"), files, strict=True) for x in (option, f"{scratch}/{name}")]
+    table = ["--table", "kpis", "--table-location", f"{scratch}/serving", "--as-of", "2026-01-02T00:00:00Z"]
+    assert main(["publish-files", *exports, "--landing", scratch, "--lake", f"{scratch}/lake", *table]) == 0
+    (row,) = read_serving_table(spark, ServingTarget("kpis", location=f"{scratch}/serving")).collect()
+    assert (row.asset_id, row.downtime_minutes, row.failure_count, row.production_loss_bbl) == ("A", 90.0, 1, 9.0)
+
+
+def test_both_sinks_start_at_the_same_instant():
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    options = kafka_options("broker:9092", starting_at=start, max_offsets_per_trigger=5, options={"failOnDataLoss": "false"})
+    assert options["startingTimestamp"] == "1767225600000" and "startingOffsets" not in options
+    assert (options["maxOffsetsPerTrigger"], options["failOnDataLoss"]) == ("5", "false")
+    assert kafka_options("broker:9092")["startingTimestamp"] > options["startingTimestamp"]
