@@ -9,12 +9,13 @@
     python -m rigwatch load     --landing L --table NAME [--jdbc-url U] [--checked]
     python -m rigwatch ingest   --brokers HOST:PORT [--topic NAME] --lake D [--watermark "2 days"]
     python -m rigwatch ingest   --topic-files F --lake D
+    python -m rigwatch compact  --lake D
 
 ``--landing`` is a folder of landing tables (Parquet), ``--lake`` the root of the
 bronze, silver and gold layers and of the streaming checkpoints.  ``gold`` reads batch silver,
 or that of both writers; after that, ``refresh`` adds new stream silver to gold.  ``publish-files`` runs the whole chain from raw export files, with only the rules from
 ``--landing``.  ``ingest`` follows a Kafka topic until it is stopped, or takes the records landed in a
-folder and ends.  JDBC credentials
+folder and ends.  ``compact`` merges the small files of bronze and stream silver.  JDBC credentials
 come from the ``--jdbc-user`` and ``--jdbc-password-env`` options.  Spark's web UI is
 off unless ``--ui`` is given.
 """
@@ -31,6 +32,7 @@ from rigwatch.operators.quality import GateResult, load_rules
 from rigwatch.plans import batch, incremental
 from rigwatch.plans.landing import Landing
 from rigwatch.sources.serving import ServingTarget
+from rigwatch.streaming.compaction import CompactedLayer
 from rigwatch.streaming.ingest import IngestPaths, kafka_topic_stream, record_file_stream, run_ingest
 
 
@@ -52,7 +54,7 @@ def _report(result: GateResult) -> int:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="rigwatch")
-    parser.add_argument("job", choices=["silver", "gold", "refresh", "gate", "publish", "publish-files", "load", "ingest"])
+    parser.add_argument("job", choices=["silver", "gold", "refresh", "gate", "publish", "publish-files", "load", "ingest", "compact"])
     parser.add_argument("--landing")
     parser.add_argument("--lake")
     parser.add_argument("--all-silver", action="store_true", help="gold from the silver of both writers")
@@ -119,6 +121,10 @@ def main(argv: list[str] | None = None) -> int:
             return _report(batch.load_serving_table_checked(landing.kpi_upload(), _target(args)))
         print(f"rows loaded: {batch.load_serving_table(landing.kpi_upload(), _target(args))}")
         return 0
+    if args.job == "compact":
+        for name, layer in (("bronze", layers.bronze), ("silver", layers.stream_silver)):
+            print(f"{name}: {CompactedLayer(layer, f'{layers.merged}/{name}').compact(spark)} files merged")
+        return 0
     paths = IngestPaths(layers.bronze, layers.stream_silver, f"{layers.checkpoints}/bronze", f"{layers.checkpoints}/silver")
     if args.brokers:
         records = kafka_topic_stream(spark, args.brokers, args.topic, max_offsets_per_trigger=args.max_offsets)

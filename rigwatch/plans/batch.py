@@ -63,6 +63,10 @@ class Layers:
     def gold_sample(self) -> str:
         return self._at("gold", "kpis_by_asset_day_sample")
 
+    @property
+    def merged(self) -> str:
+        return self._at("merged")
+
     @property
     def daily_sums(self) -> str:
         return self._at("state", "daily_sums")
