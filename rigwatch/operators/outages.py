@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigwatch.functions.time import SECONDS_PER_DAY
+from rigwatch.schemas import DAY_KEY
 
 MAX_GAP = dt.timedelta(hours=24)
 MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
@@ -64,6 +65,34 @@ def observed_outages(silver: DataFrame, max_gap: dt.timedelta = MAX_GAP) -> Data
     )
 
 
+def _outage_parts(outages: DataFrame) -> DataFrame:
+    """Each outage cut at midnight UTC: asset_id, day, first and end in microseconds."""
+    first, end = F.unix_micros("started_at"), F.unix_micros("ended_at")
+    days = outages.select("asset_id", first.alias("first"), end.alias("end"), F.explode(F.sequence(_day(first), _day(end))).alias("day"))
+    begins, ends = F.greatest("first", F.col("day") * MICROS_PER_DAY), F.least("end", (F.col("day") + 1) * MICROS_PER_DAY)
+    return days.select("asset_id", "day", begins.alias("first"), ends.alias("end"))
+
+
+def observed_daily_kpis(telemetry_days: DataFrame, work_days: DataFrame, outages: DataFrame) -> DataFrame:
+    """Each asset-day with readings: downtime, availability and loss by its outages, and the downtime that orders state.
+
+    The first two arguments are the daily aggregates of readings and work orders.  An outage counts on
+    each day as far as it lies within it.  Nothing is rounded or corrected.
+    """
+    minutes = (F.sum(F.col("end") - F.col("first")) / MICROS_PER_MINUTE).alias("observed")
+    observed = _outage_parts(outages).groupBy("asset_id", F.date_from_unix_date(F.col("day").cast("int")).alias("event_date")).agg(minutes)
+    stated = work_days.select(*DAY_KEY, F.col("downtime_minutes").alias("stated"))
+    rows = telemetry_days.join(observed, DAY_KEY, "left").join(stated, DAY_KEY, "left")
+    down = F.coalesce("observed", F.lit(0.0))
+    return rows.select(
+        *DAY_KEY,
+        down.alias("observed_downtime_minutes"),
+        F.coalesce("stated", F.lit(0.0)).alias("stated_downtime_minutes"),
+        ((1 - down / 1440.0) * 100.0).alias("observed_availability_pct"),
+        (down / 60.0 * F.coalesce("avg_prod_rate", F.lit(0.0))).alias("observed_loss_bbl"),
+    )
+
+
 def work_order_outage_minutes(work_orders: DataFrame, outages: DataFrame) -> DataFrame:
     """Each work order with ``observed_minutes``: how long its asset was out while the order ran.
 
@@ -80,11 +109,8 @@ def work_order_outage_minutes(work_orders: DataFrame, outages: DataFrame) -> Dat
     asked, invalid = points.where("edge.at IS NOT NULL"), points.where("edge.at IS NULL")
     asked = asked.select("asset_id", _day(F.col("edge.at")).alias("day"), F.col("edge.at").alias("at"), F.col("edge.sign").alias("sign"), order)
 
-    first, end = F.unix_micros("started_at"), F.unix_micros("ended_at")
-    days = outages.select("asset_id", first.alias("first"), end.alias("end"), F.explode(F.sequence(_day(first), _day(end))).alias("day"))
-    begins, ends = F.greatest("first", F.col("day") * MICROS_PER_DAY), F.least("end", (F.col("day") + 1) * MICROS_PER_DAY)
-    parts = days.select("asset_id", "day", begins.alias("at"), ends.alias("until"), (ends - begins).alias("length"))
-
+    length = (F.col("end") - F.col("first")).alias("length")
+    parts = _outage_parts(outages).select("asset_id", "day", F.col("first").alias("at"), F.col("end").alias("until"), length)
     rows = parts.unionByName(asked, allowMissingColumns=True)
     so_far = Window.partitionBy("asset_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     running = F.greatest(F.max("until").over(so_far) - F.col("at"), F.lit(0))  # what the latest part has still to go

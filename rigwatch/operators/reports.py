@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigwatch.functions import exact_mean_double, exact_sum_double, json_record, rounded_mean_double, rounded_sum_double, within_dates
-from rigwatch.schemas import GOLD_COLUMNS
+from rigwatch.functions import exact_mean_double, exact_sum_double, json_record, round2, rounded_mean_double, rounded_sum_double, within_dates
+from rigwatch.schemas import DAY_KEY, GOLD_COLUMNS
 
 VIEW_COLUMNS = [
     "asset_id",
@@ -133,6 +133,42 @@ def kpi_summary_filtered(
     return _summary(filter_kpis(gold, asset_id, start_date, end_date))
 
 
+def served_summary(served: DataFrame) -> DataFrame:
+    """:func:`kpi_summary` of KPI rows from elsewhere, which may have any number of decimals."""
+    return served.agg(
+        rounded_sum_double("production_loss_bbl").alias("total_production_loss_bbl"),
+        F.coalesce(round2(exact_mean_double("availability_pct")), F.lit(0.0)).alias("avg_availability_pct"),
+        rounded_sum_double("downtime_minutes").alias("total_downtime_minutes"),
+    )
+
+
+def audit_served(served: DataFrame, gold: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """Asset-days whose served KPI rows disagree with gold, with the first finding that applies.
+
+    ``missing``: only gold has the day; ``unknown``: only the serving table; ``repeated``: the serving table
+    has it more than once; ``stale``: the columns in ``differing`` differ by more than ``tolerance``.  Null
+    assets and dates equal each other, null figures differ from all numbers.
+    """
+    figures = [c for c in GOLD_COLUMNS if c not in DAY_KEY]
+    row = lambda is_served: (F.struct(*figures).alias("row"), F.lit(is_served).alias("is_served"))
+    both = served.select(*DAY_KEY, *row(True)).unionByName(gold.select(*DAY_KEY, *row(False)))
+    is_served = F.col("is_served")
+    pairs = both.groupBy(*DAY_KEY).agg(
+        F.count_if(is_served).alias("served_rows"), F.max(F.when(is_served, F.col("row"))).alias("own"), F.max(F.when(~is_served, F.col("row"))).alias("now")
+    )
+    own, now = (lambda c: F.col(f"own.{c}").cast("double")), (lambda c: F.col(f"now.{c}").cast("double"))
+    near = lambda c: own(c).eqNullSafe(now(c)) | F.coalesce(F.abs(own(c) - now(c)) <= tolerance, F.lit(False))
+    differing = F.array_compact(F.array(*(F.when(~near(c), c) for c in figures)))
+    finding = (
+        F.when(F.col("served_rows") == 0, "missing")
+        .when(F.col("now").isNull(), "unknown")
+        .when(F.col("served_rows") > 1, "repeated")
+        .when(F.size(differing) > 0, "stale")
+    )
+    listed = F.when(F.col("finding") == "stale", differing).otherwise(F.array().cast("array<string>"))
+    return pairs.withColumn("finding", finding).where("finding IS NOT NULL").select(*DAY_KEY, "finding", "served_rows", listed.alias("differing"))
+
+
 def asset_totals(gold: DataFrame) -> DataFrame:
     """Per asset: exact total loss and unweighted mean availability, not rounded again."""
     return gold.groupBy("asset_id").agg(

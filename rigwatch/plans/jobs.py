@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.functions import epoch_seconds, parse_event_time as parse_instant
-from rigwatch.operators import arrival, daily, outages, reports
+from rigwatch.operators import arrival, condition, daily, outages, reports, response
 from rigwatch.operators.cleaning import build_batch_silver, clean_readings as clean
 from rigwatch.operators.kpis import compute_gold
 from rigwatch.operators.quality import (
@@ -155,6 +155,24 @@ def verify_work_order_downtime(spark: SparkSession, root: str) -> DataFrame:
     return outages.work_order_outage_minutes(orders, observed_outages(spark, root))
 
 
+def observed_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Each asset-day's downtime, availability and loss as its readings show them, beside what orders state."""
+    silver, orders = _silver(spark, root), Landing(spark, root).work_orders()
+    return outages.observed_daily_kpis(daily.telemetry_daily(silver), daily.work_orders_daily(orders), outages.observed_outages(silver))
+
+
+def failure_response(spark: SparkSession, root: str) -> DataFrame:
+    """Each failure with the repair that followed it, and how long the asset waited."""
+    landing = Landing(spark, root)
+    return response.failure_response(landing.failures(), landing.work_orders())
+
+
+def condition_drift(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Each sensor's mean of a day beside the asset's days before it, from batch silver with missing temperatures as such."""
+    lines = Landing(spark, root).telemetry_lines().withColumn("measured", F.col("temperature_c"))
+    return condition.condition_drift(build_batch_silver(lines).withColumn("temperature_c", F.col("measured")), days)
+
+
 def failure_precursors(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
     """Each failure with a summary of its asset's readings in the hours before."""
     return outages.failure_precursors(Landing(spark, root).failures(), _silver(spark, root), hours)
@@ -354,6 +372,12 @@ def scan_serving_table(spark: SparkSession, root: str) -> DataFrame:
     return read_serving_table(spark, target)
 
 
+def _served(spark: SparkSession, root: str) -> DataFrame:
+    target = _serving_target(spark, "serving")
+    batch.load_serving_table(Landing(spark, root).kpi_upload(), target)
+    return read_serving_table(spark, target)
+
+
 def served_kpi_page(
     spark: SparkSession,
     root: str,
@@ -364,9 +388,7 @@ def served_kpi_page(
 ) -> DataFrame:
     """Load the upload into the serving table and answer a page request from the stored table."""
     reports.check_page_limit(limit)
-    target = _serving_target(spark, "serving")
-    batch.load_serving_table(Landing(spark, root).kpi_upload(), target)
-    return reports.kpi_page(read_serving_table(spark, target), limit, asset_id, start_date, end_date)
+    return reports.kpi_page(_served(spark, root), limit, asset_id, start_date, end_date)
 
 
 def scan_kpis_fallback(spark: SparkSession, root: str) -> DataFrame:
@@ -379,3 +401,13 @@ def scan_kpis_fallback(spark: SparkSession, root: str) -> DataFrame:
     batch.write_gold(spark, silver, landing.work_orders(), landing.failures(), layers)
     source, rows = batch.read_kpis_with_fallback(spark, target, layers.gold)
     return rows.withColumn("source", F.lit(source))
+
+
+def served_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Load the upload into the serving table and summarise the stored table."""
+    return reports.served_summary(_served(spark, root))
+
+
+def audit_served_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Load the upload into the serving table and list where it disagrees with the KPIs that the tables give now."""
+    return reports.audit_served(_served(spark, root), _gold(spark, root))
