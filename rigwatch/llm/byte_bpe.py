@@ -91,7 +91,7 @@ class Encoder:
         """The ids of all texts, and where those of each text begin, ending with their total."""
         data, offsets = text_bytes(texts)
         parts = _cut(data, offsets)
-        _, which, part = np.unique(parts.hashes(), return_index=True, return_inverse=True)
+        which, part = _different(parts)
         whole = data.tobytes()
         each = self._look_up([whole[a:b] for a, b in zip(parts.start[which].tolist(), parts.end[which].tolist(), strict=True)])
         size = np.fromiter(map(len, each), dtype=np.int32, count=len(each)) >> 2
@@ -117,6 +117,21 @@ def _cut(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(data, start, np.append(start[1:], len(data))[: len(start)], np.searchsorted(start, offsets))
 
 
+def _different(parts: Words) -> tuple[np.ndarray, np.ndarray]:
+    """An example of each different part, and for each part the place of its example.
+
+    ``parts`` follow each other without gaps.  Parts with equal hashes are compared byte by byte.
+    """
+    _, which, part = np.unique(parts.hashes(), return_index=True, return_inverse=True)
+    sizes, example = parts.end - parts.start, which[part]
+    at = np.arange(len(parts.data)) + np.repeat(parts.start[example] - parts.start, sizes)
+    if (sizes == sizes[example]).all() and (parts.data[at] == parts.data).all():
+        return which, part
+    whole = parts.data.tobytes()
+    texts = np.array([whole[a:b] for a, b in zip(parts.start, parts.end, strict=True)] + [None], dtype=object)[:-1]
+    return np.unique(texts, return_index=True, return_inverse=True)[1:]
+
+
 @lru_cache(maxsize=1)
 def _tokens(name: str) -> list[bytes]:
     return read_ranks(SparkFiles.get(name))

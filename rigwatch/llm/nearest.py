@@ -66,13 +66,13 @@ def search_block(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Ids and inner products of each query's k best rows, -1 where there are fewer."""
     order = np.argsort(row_ids, kind="stable")
-    row_ids, rows = row_ids[order], rows[order]
+    row_ids, exact_rows, exact_queries = row_ids[order], rows[order], queries
+    # Lengths don't change the order of a query's neighbours, so all are compared at one scale.
+    rows, queries = exact_rows / longest, queries / np.sqrt((queries**2).sum(axis=1, keepdims=True))
     directions = np.random.default_rng(7).standard_normal((rows.shape[1] + 1, PROJECTIONS))
-    rest = np.sqrt(np.maximum(longest**2 - (rows**2).sum(axis=1), 0))
+    rest = np.sqrt(np.maximum(1 - (rows**2).sum(axis=1), 0))
     points = np.column_stack([rows, rest]) @ directions
-    # A query's length doesn't change the order of its neighbours, so it is set to that of the rows.
-    norms = np.sqrt((queries**2).sum(axis=1))
-    seen_from = (queries * (longest / norms)[:, None]) @ directions[:-1]
+    seen_from = queries @ directions[:-1]
     leaves = kd_leaves(points, LEAF_ROWS)
     low, high = (np.array([f(points[leaf], axis=0) for leaf in leaves]) for f in (np.min, np.max))
     away = np.stack([(np.maximum(np.maximum(a - seen_from, seen_from - b), 0) ** 2).sum(axis=1) for a, b in zip(low, high, strict=True)], 1)
@@ -85,7 +85,7 @@ def search_block(
     while first < len(leaves) and len(active):
         # Each active query takes its next leaves; those with a leaf in common are computed together.
         visits = turn[active, first : first + step]
-        kth = 2 * longest**2 - 2 * longest * scores[active, -1] / norms[active]
+        kth = 2 - 2 * scores[active, -1]
         wanted = np.take_along_axis(away[active], visits, 1) <= stop * kth[:, None]
         for leaf in np.unique(visits[wanted]).tolist():
             who = active[((visits == leaf) & wanted).any(axis=1)]
@@ -105,7 +105,7 @@ def search_block(
     ids[np.isinf(scores)] = -1
     # Once more, in one order of additions, so that equal vectors have equal scores.
     at = np.searchsorted(row_ids, np.maximum(ids, row_ids[0]))
-    exact = np.einsum("qkd,qd->qk", rows[at], queries)
+    exact = np.einsum("qkd,qd->qk", exact_rows[at], exact_queries)
     return ids, exact
 
 

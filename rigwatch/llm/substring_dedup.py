@@ -166,7 +166,8 @@ def _without(texts: pa.Array, removals: pa.Array, window: int) -> pa.Array:
         words = (text.as_py() or "").encode().split()
         kept = words
         if starts.is_valid:
-            gone = merge_spans(np.frombuffer(b"".join(starts.as_py()), dtype=np.int32), window, len(words))
+            places = np.frombuffer(b"".join(starts.as_py()), dtype=np.int32)
+            gone = merge_spans(places[places + window <= len(words)], window, len(words))
             kept = [word for word, out in zip(words, gone.tolist(), strict=True) if not out]
         found.append({"text": b" ".join(kept).decode(), "n_words": len(words), "n_removed": len(words) - len(kept)})
     return pa.array(found, pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()}))
@@ -181,7 +182,8 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     A null or empty text has no words and gives an empty text.  Documents with a null id keep
     all words and are compared with none.  Rows that share an id count as one document: they
-    do not repeat each other at the same place, and all lose the words found in any of them.
+    do not repeat each other at the same place, and all lose the places at which any of them
+    repeats earlier words.
     """
     if window < PERIOD:
         raise ValueError(f"a window has at least {PERIOD} words")

@@ -15,7 +15,9 @@ def texts():
     random.seed(2)
     parts = ["a", "é", "日本", " ", "  ", "\n", "　", "\xa0", "\x1c", "'s", "_", "--", "12", "🙂", "Und", "the", ".", "\x00"]
     made = ["".join(random.choices(parts, k=random.randrange(30))) for _ in range(3000)]
-    return [*made, None, "", " ", "x" * 3000, "word " * 50000]
+    # Two different words with equal hashes: the Thue-Morse sequence and its inverse.
+    odd = ["".join("ab"[(i.bit_count() + one) % 2] for i in range(1024)) for one in (0, 1)]
+    return [*made, " ".join(odd), None, "", " ", "x" * 3000, "word " * 50000]
 
 
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, texts):

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from rigwatch.llm import nearest
@@ -16,12 +17,13 @@ def brute_force(vectors, queries, k):
     return best
 
 
-def test_recall_against_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("scale", [1.0, 1e-9, 1e9])
+def test_recall_against_brute_force(spark, monkeypatch, scale):
     monkeypatch.setattr(nearest, "INDEX_ROWS", 1500)
     random = np.random.default_rng(1)
     centres = random.standard_normal((30, 16))
     vectors = {i: (centres[i % 30] * (i % 3) + random.standard_normal(16)).astype(np.float32).astype(float) for i in range(4000)}
-    table = rows_of(spark, vectors.items())
+    table = rows_of(spark, ((i, vector * scale) for i, vector in vectors.items()))
     found = {(r.query_id, r["rank"], r.vec_id) for r in nearest.nearest_neighbours(table, table.where("vec_id % 20 = 0")).collect()}
     true = {(q, i) for q, _, i in brute_force(vectors, range(0, 4000, 20), 20)}
     assert len(found) == 200 * 20

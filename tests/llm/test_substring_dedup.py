@@ -41,3 +41,10 @@ def test_null_and_repeated_ids_and_an_empty_table(spark):
     rows = spark.createDataFrame([(1, text, 0), (1, text, 1), (None, text, 2)], "doc_id long, text string, doc int")
     assert [(r.n_words, r.n_removed) for r in remove_repeats(rows).collect()] == [(30, 0)] * 3
     assert remove_repeats(rows.limit(0)).collect() == []
+
+
+def test_rows_that_share_an_id_but_not_a_length(spark):
+    text = " ".join(map(str, range(30)))
+    rows = [(1, text), (2, "x y"), (2, f"z {text}"), (2, None)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in found) == [(1, 30, 0), (2, 0, 0), (2, 2, 0), (2, 31, 30)]
