@@ -23,6 +23,7 @@ off unless ``--ui`` is given.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import os
 import sys
 
@@ -74,6 +75,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--topic", default="telemetry")
     parser.add_argument("--max-offsets", type=int, help="records of a micro-batch from Kafka")
     parser.add_argument("--watermark")
+    parser.add_argument("--key-lifetime", type=float, metavar="DAYS", help="forget readings after so long, instead of a watermark")
     parser.add_argument("--heap-state", action="store_true", help="keep stream dedup state on the JVM heap, not in RocksDB")
     parser.add_argument("--ui", action="store_true", help="start Spark's web UI for this job")
     args = parser.parse_args(argv)
@@ -130,7 +132,9 @@ def main(argv: list[str] | None = None) -> int:
         records = kafka_topic_stream(spark, args.brokers, args.topic, max_offsets_per_trigger=args.max_offsets)
     else:
         records = record_file_stream(spark, args.topic_files)
-    run_ingest(records, paths, available_now=not args.brokers, watermark=args.watermark, rocksdb_state=not args.heap_state)
+    lifetime = dt.timedelta(days=args.key_lifetime) if args.key_lifetime else None
+    bounded = not args.brokers
+    run_ingest(records, paths, bounded, args.watermark, rocksdb_state=not args.heap_state, key_lifetime=lifetime)
     return 0
 
 

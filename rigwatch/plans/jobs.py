@@ -311,7 +311,8 @@ def dq_validate_gold(spark: SparkSession, root: str) -> DataFrame:
 def dq_expectation_suite(spark: SparkSession, root: str) -> DataFrame:
     """The declared rules evaluated against batch silver and gold, one report row per rule."""
     landing = Landing(spark, root)
-    silver = _silver(spark, root)
+    # Written first, so that telemetry is read and deduplicated once for both layers.
+    silver = silver_batch(spark, root)
     gold = compute_gold(silver, landing.work_orders(), landing.failures())
     rules = load_rules(landing.expectations())
     return expectation_suite(rules, {"silver": with_epoch_seconds(silver), "gold": gold})

@@ -9,7 +9,8 @@ so a key first seen before a stop is still suppressed after it.
 By default silver's dedup state is unbounded and a record is kept however late it
 arrives, unless its key was already seen.  For a long-running job pass ``watermark``
 (for example ``"2 days"``): state older than the watermark is dropped, which bounds it,
-at the price of discarding records that arrive later than that.
+at the price of discarding records that arrive later than that.  Or pass ``key_lifetime``: no late
+record is lost, but a copy that arrives after that time is kept again.
 
 The number of state partitions is fixed by the first run of a checkpoint; pass
 ``state_partitions`` to choose it when the checkpoint is created.  Streaming dedup
@@ -32,6 +33,7 @@ from rigwatch.operators.cleaning import clean_readings
 from rigwatch.schemas import READING_COLUMNS, READING_KEY, SILVER_COLUMNS, TOPIC_RECORD_SCHEMA
 from rigwatch.sources.layers import by_date
 from rigwatch.sources.telemetry import decode_telemetry
+from rigwatch.streaming.seen import drop_seen
 
 
 def kafka_options(
@@ -85,9 +87,15 @@ def bronze_rows(records: DataFrame) -> DataFrame:
     return decode_telemetry(records, keep=()).select(*READING_COLUMNS)
 
 
-def stream_silver_rows(records: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Cleaned readings, one per (asset_id, event_ts); optionally bounded by an event-time watermark."""
+def stream_silver_rows(records: DataFrame, watermark: str | None = None, key_lifetime: dt.timedelta | None = None) -> DataFrame:
+    """Cleaned readings, one per (asset_id, event_ts).
+
+    The state is unbounded, or bounded by an event-time watermark or by a lifetime for each key
+    (see :mod:`rigwatch.streaming.seen`).
+    """
     cleaned = clean_readings(bronze_rows(records))
+    if key_lifetime:
+        return drop_seen(cleaned, key_lifetime).select(*SILVER_COLUMNS)
     if watermark:
         cleaned = cleaned.withWatermark("event_ts", watermark)
     return cleaned.dropDuplicates(READING_KEY).select(*SILVER_COLUMNS)
@@ -130,6 +138,7 @@ def start_ingest(
     state_partitions: int | None = None,
     rocksdb_state: bool = True,
     partition_by_date: bool = False,
+    key_lifetime: dt.timedelta | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the bronze and silver queries on one streaming source of topic records.
 
@@ -160,7 +169,10 @@ def start_ingest(
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         if rocksdb_state:
             settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
-        rows = stream_silver_rows(records, watermark)
+        if key_lifetime:
+            # With lifetimes, Spark would add empty micro-batches for ever, and a bounded run wouldn't end.
+            settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+        rows = stream_silver_rows(records, watermark, key_lifetime)
         writer = by_date(rows).writeStream.partitionBy("event_date") if partition_by_date else rows.writeStream
         with _session_settings(spark, settings):
             silver = trigger(
@@ -208,6 +220,7 @@ def run_ingest(
     state_partitions: int | None = None,
     rocksdb_state: bool = True,
     partition_by_date: bool = False,
+    key_lifetime: dt.timedelta | None = None,
 ) -> None:
     """Run both queries; with ``available_now`` process what the source holds, then stop."""
     queries = start_ingest(
@@ -218,6 +231,7 @@ def run_ingest(
         state_partitions=state_partitions,
         rocksdb_state=rocksdb_state,
         partition_by_date=partition_by_date,
+        key_lifetime=key_lifetime,
     )
     await_ingest(queries, until_all_done=available_now)
 
