@@ -56,7 +56,8 @@ def language_profiles(rows: DataFrame, text: str = "text", lang: str = "lang") -
     labelled = rows.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
     counts = labelled.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    return counts.select("lang", "gram", (rank - 1).alias("rank")).where(F.col("rank") < RANKS)
+    # Compared as it is, the row number lets Spark cut each task's n-grams before they meet.
+    return counts.withColumn("place", rank).where(F.col("place") <= RANKS).select("lang", "gram", (F.col("place") - 1).alias("rank"))
 
 
 class Profiles:

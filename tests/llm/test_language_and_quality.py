@@ -29,6 +29,34 @@ def test_held_out_texts_get_their_language(spark):
     assert {r.found.lang for r in nothing} == {"und"}
 
 
+def plain_ranks(texts):
+    """The n-grams of some texts by falling frequency, then by their characters, single ones first."""
+    counts = Counter()
+    for text in texts:
+        words = "".join(c if c.isalpha() else " " for c in text.lower()).split()
+        line = f" {' '.join(words)} " if words else " "
+        counts.update(line[i : i + n] for n in (1, 2, 3) for i in range(len(line) - n + 1) if n > 1 or line[i] != " ")
+    code = lambda gram: sum(ord(c) << 21 * i for i, c in enumerate(reversed(gram)))
+    return sorted(counts, key=lambda gram: (-counts[gram], code(gram)))[:300]
+
+
+def test_languages_equal_a_plain_comparison(spark):
+    random.seed(7)
+    letters = {"a": "abcdeé", "b": "cdefgß", "c": "efgхцч"}
+    text = lambda lang, n: "".join(random.choice(letters[lang] + " -1") for _ in range(n))
+    learnt = {lang: [text(lang, 400) for _ in range(5)] for lang in letters}
+    rows = spark.createDataFrame([(t, lang) for lang, texts in learnt.items() for t in texts], "text string, lang string").repartition(4)
+    profiles = {lang: plain_ranks(texts) for lang, texts in learnt.items()}
+    asked = [text(random.choice("abc"), random.randrange(3, 60)) for _ in range(60)]
+    found = spark.createDataFrame([(t,) for t in asked], "text string").select("text", identify_language("text", language_profiles(rows)).alias("found"))
+    for row in found.collect():
+        own = plain_ranks([row.text])
+        away = {lang: sum(abs(ranks.index(g) - i) if g in ranks else 300 for i, g in enumerate(own)) for lang, ranks in profiles.items()}
+        best = min(away, key=lambda lang: (away[lang], lang))
+        if any(c.isalpha() for c in row.text):
+            assert row.found.lang == best and math.isclose(row.found.score, 1 - away[best] / (300 * len(own)), abs_tol=1e-9)
+
+
 def plain_probabilities(texts, table):
     """Interpolated modified Kneser-Ney, stated with dictionaries."""
     size = quality.ORDER
