@@ -75,7 +75,7 @@ def build_index(items: list[tuple[str, str]], window: int) -> BenchmarkIndex | N
     return BenchmarkIndex(
         vocabulary, sequence, stem, np.unique(runs[at[inside]]),
         at[begins], length[begins], owner[begins], names, int(words.counts.max()),
-    )
+    )
 
 
 def suffix_array(sequence: np.ndarray, depth: int) -> np.ndarray:
@@ -198,7 +198,7 @@ def _blocks(benchmark: DataFrame, item_id: str, text: str, most: int) -> Iterato
 def benchmark_overlap(
     benchmark: DataFrame, text: Column | str = "text", item_id: str = "item_id", item_text: str = "text",
     window: int = 10, block_bytes: int = BLOCK_BYTES,
-) -> Column:
+) -> Column:
     """A column with each text's verbatim overlap with the benchmark.
 
     Words are runs of letters, digits and characters beyond ASCII, with A-Z lower-cased.  A

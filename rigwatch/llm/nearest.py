@@ -63,7 +63,7 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
 
 def search_block(
     row_ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, longest: float, share: float
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray]:
     """Ids and inner products of each query's k best rows, -1 where there are fewer."""
     order = np.argsort(row_ids, kind="stable")
     row_ids, exact_rows, exact_queries = row_ids[order], rows[order], queries
@@ -118,7 +118,7 @@ def _usable(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", k: int = 20, share: float = 0.97
-) -> DataFrame:
+) -> DataFrame:
     """The k rows of ``vectors`` with the largest inner product for each query, as ``query_id, rank, vec_id, score``.
 
     Both tables have the same two columns; a query is not its own neighbour.  ``share`` is the

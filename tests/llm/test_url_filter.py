@@ -6,7 +6,7 @@ RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "exa
 URLS = [
     "https://a.example.net/en/1", "https://A.Example.NET/fr/1?x=/en/", "http://net/en/", "http://net", "https://example.com/de/?q",
     "http://notexample.com/de/", "x://www.example.com/DE/", "ftp://a.org/fr/xy", "http://a.org/fr/y#z", "a.org/fr/", "", None, "://", "http://.net/",
-]
+]
 
 
 def plain(url):
