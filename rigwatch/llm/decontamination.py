@@ -40,17 +40,26 @@ OVERLAP_DDL = "n_words long, n_hit long, items array<string>, longest_words int,
 
 @dataclass
 class BenchmarkIndex:
-    """Words of a block of benchmark items as numbers (0 stands between items), with their windows."""
+    """Words of a block of benchmark items as numbers (0 stands between items), with their windows.
+
+    Equal windows are one: ``window_of`` has the number of the window that begins at a place, or -1.
+    Windows of the same items share a group; ``owners`` has the items of each group.
+    """
 
     vocabulary: np.ndarray
     sequence: np.ndarray
     stem: int
     stems: np.ndarray
-    window_at: np.ndarray
+    stem_at: np.ndarray
+    window_of: np.ndarray
     window_length: np.ndarray
-    window_item: np.ndarray
+    group_of: np.ndarray
+    owners: list[np.ndarray]
     items: list[str]
-    depth: int
+
+    def items_of(self, groups: np.ndarray) -> set[str]:
+        every = [self.owners[group] for group in groups.tolist()]
+        return {self.items[i] for i in np.unique(np.concatenate(every)).tolist()} if every else set()
 
 
 def build_index(items: list[tuple[str, str]], window: int) -> BenchmarkIndex | None:
@@ -67,73 +76,112 @@ def build_index(items: list[tuple[str, str]], window: int) -> BenchmarkIndex | N
     length = np.minimum(words.counts, window)[item]
     begins = np.arange(len(hashes)) + length <= words.first[item + 1]
     stem = int(min(3, length.min()))
-    runs = run_hashes(sequence.astype(np.uint64), stem)
     inside = np.arange(len(hashes)) + stem <= words.first[item + 1]
+    stem_at = at[inside]
+    stems = run_hashes(sequence.astype(np.uint64), stem)[stem_at]
+    order = np.argsort(stems, kind="stable")
     names = sorted({name for name, _ in items})
     place = {name: i for i, name in enumerate(names)}
     owner = np.array([place[name] for name, _ in items])[item]
+    ranks, window_of, lengths = block_ranks(sequence, window), np.full(len(sequence), -1), []
+    for size in np.unique(length[begins]).tolist():
+        some = at[begins & (length == size)]
+        distinct, number = np.unique(_blocks_at(ranks, some, size), return_inverse=True)
+        window_of[some] = number + len(lengths)
+        lengths += [size] * len(distinct)
+    pairs = np.unique(window_of[at[begins]] * len(names) + owner[begins])
+    cuts = np.searchsorted(pairs, np.arange(1, len(lengths)) * len(names))
+    groups: dict[bytes, int] = {}
+    group_of = [groups.setdefault(owners.tobytes(), len(groups)) for owners in np.split(pairs % len(names), cuts)]
+    owners = [np.frombuffer(group, dtype=np.int64) for group in groups]
     return BenchmarkIndex(
-        vocabulary, sequence, stem, np.unique(runs[at[inside]]),
-        at[begins], length[begins], owner[begins], names, int(words.counts.max()),
+        vocabulary, sequence, stem, stems[order], stem_at[order], window_of, np.array(lengths),
+        np.array(group_of), owners, names,
     )
 
 
-def suffix_array(sequence: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of the non-zero numbers, ordered by the next ``depth`` numbers (prefix doubling)."""
+def block_ranks(sequence: np.ndarray, depth: int) -> list[np.ndarray]:
+    """By place, the rank of the next 1, 2, 4 and so on numbers, until ``depth`` is reached or all differ.
+
+    Blocks are compared up to their first 0; what begins with 0 has rank 0.
+    """
     at = np.flatnonzero(sequence)
-    rank = np.zeros(len(sequence) + 1, dtype=np.int64)
-    rank[at] = sequence[at]
-    known = 1
-    while len(at):
-        after = rank[np.minimum(at + known, len(sequence))]
-        distinct, order = np.unique(rank[at] * (rank.max() + 1) + after, return_inverse=True)
+    ranks, values = [], sequence[at]
+    while True:
+        distinct, order = np.unique(values, return_inverse=True)
+        rank = np.zeros(len(sequence) + 1, dtype=np.int32)
         rank[at] = order + 1
-        known *= 2
+        ranks.append(rank)
+        known = 1 << (len(ranks) - 1)
         if known >= depth or len(distinct) == len(at):
-            break
-    return at[np.argsort(rank[at], kind="stable")]
+            return ranks
+        values = (rank[at].astype(np.int64) << 32) + rank[np.minimum(at + known, len(sequence))]
+
+
+def _blocks_at(ranks: list[np.ndarray], at: np.ndarray, size: int) -> np.ndarray:
+    """Numbers that are equal where the next ``size`` numbers are; none of these may be 0."""
+    level = min(size.bit_length(), len(ranks)) - 1
+    return (ranks[level][at].astype(np.int64) << 32) + ranks[level][at + size - (1 << level)]
+
+
+def _common(ranks: list[np.ndarray], left: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many numbers are the same from places ``a`` and ``b`` on, up to the next 0."""
+    same, end = np.zeros(len(a), dtype=np.int64), len(ranks[0]) - 1
+    for level in reversed(range(len(ranks))):
+        rank = ranks[level]
+        same += (rank[np.minimum(a + same, end)] == rank[np.minimum(b + same, end)]).astype(np.int64) << level
+    return np.minimum(same, np.minimum(left[a], left[b]))
 
 
-def _bound(column: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray, after: bool) -> np.ndarray:
-    """For each range of the column (sorted within it), where ``wanted`` begins, or where it ends."""
-    low, high = low.copy(), high.copy()
-    while (open_ := low < high).any():
-        middle = np.minimum((low + high) // 2, len(column) - 1)
-        right = column[middle] <= wanted if after else column[middle] < wanted
-        low = np.where(open_ & right, middle + 1, low)
-        high = np.where(open_ & ~right, middle, high)
-    return low
+def _runs(sequence: np.ndarray) -> np.ndarray:
+    """Places of the numbers other than 0, and of the 0 after each run of them."""
+    filled = np.append(sequence != 0, False)
+    filled[1:] |= filled[:-1].copy()
+    return np.flatnonzero(filled[:-1])
 
 
-def search(index: BenchmarkIndex, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Look every benchmark suffix up in the training sequence.
+def search(index: BenchmarkIndex, sequence: np.ndarray, stems: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Look the benchmark's suffixes up in the suffix array of the training sequence.
 
-    Returns the longest match at each training position, and the position and number of
-    each benchmark window found there.
+    ``stems`` are the hashes of the benchmark's stems in the sequence; suffixes without one match
+    nothing.  Returns the longest match at each training position, and the position and number of
+    each benchmark window found there.  Time grows with the words that match, not with their square.
     """
     longest = np.zeros(len(sequence), dtype=np.int32)
-    suffixes = suffix_array(sequence, index.depth)
-    padded = np.concatenate([sequence, np.zeros(index.depth + 1, dtype=np.int64)])
-    query = np.flatnonzero(index.sequence)
-    low, high = np.zeros(len(query), dtype=np.int64), np.full(len(query), len(suffixes))
-    window_of = np.full(len(index.sequence), -1)
-    window_of[index.window_at] = np.arange(len(index.window_at))
     found_at, found = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
-    for depth in range(index.depth):
-        wanted = index.sequence[query + depth]
-        column = padded[suffixes + depth]
-        first, last = _bound(column, low, high, wanted, False), _bound(column, low, high, wanted, True)
-        on = (first < last) & (wanted > 0)
-        query, low, high = query[on], first[on], last[on]
-        if not len(query):
-            break
-        longest[suffixes[merge_spans(low, high - low, len(suffixes))]] = depth + 1
-        window = window_of[query]
-        whole = (window >= 0) & (index.window_length[window] == depth + 1)
-        sizes = (high - low)[whole]
-        inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        found_at.append(suffixes[np.repeat(low[whole], sizes) + inside])
-        found.append(np.repeat(window[whole], sizes))
+    if not len(stems):
+        return longest, found_at[0], found[0]
+    low, high = np.searchsorted(index.stems, stems), np.searchsorted(index.stems, stems, side="right")
+    sizes = high - low
+    shared = index.stem_at[np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)]
+    tested = np.where(merge_spans(shared, index.stem, len(index.sequence)), index.sequence, 0)
+    own, theirs = _runs(sequence), _runs(tested)
+    both = np.concatenate([sequence[own], [0], tested[theirs], [0]])
+    ends = np.flatnonzero(both == 0)
+    left = ends[np.searchsorted(ends, np.arange(len(both)))] - np.arange(len(both))
+    ranks = block_ranks(both, int(left.max()))
+    at = np.flatnonzero(both)
+    at = at[np.argsort(ranks[-1][at], kind="stable")]
+    suffixes, queries = at[at < len(own)], at[at > len(own)]
+    place = np.searchsorted(ranks[-1][suffixes], ranks[-1][queries])
+    # The longest match of a suffix is with the benchmark's suffix just before or just after it.
+    after = np.searchsorted(place, np.arange(len(suffixes)), side="right")
+    for near in (after - 1, after):
+        on = (near >= 0) & (near < len(queries))
+        into = own[suffixes[on]]
+        longest[into] = np.maximum(longest[into], _common(ranks, left, suffixes[on], queries[near[on]]))
+    window = index.window_of[theirs[queries - len(own) - 1]]
+    whole = (window >= 0) & (left[queries] >= index.window_length[window])
+    window, first = np.unique(window[whole], return_index=True)
+    begins = queries[whole][first]
+    for size in np.unique(index.window_length[window]).tolist():
+        chosen, fits = index.window_length[window] == size, suffixes[left[suffixes] >= size]
+        known, order = np.unique(_blocks_at(ranks, begins[chosen], size), return_index=True)
+        blocks = _blocks_at(ranks, fits, size)
+        to = np.minimum(np.searchsorted(known, blocks), len(known) - 1)
+        equal = known[to] == blocks
+        found_at.append(own[fits[equal]])
+        found.append(window[chosen][order[to[equal]]])
     return longest, np.concatenate(found_at), np.concatenate(found)
 
 
@@ -149,12 +197,12 @@ def _overlaps(index: BenchmarkIndex, texts: pa.Array, before: list[dict] | None)
     runs = run_hashes(sequence.astype(np.uint64), index.stem)
     stems = np.flatnonzero(index.stems[np.minimum(np.searchsorted(index.stems, runs), len(index.stems) - 1)] == runs)
     sequence[~merge_spans(stems, index.stem, len(sequence))] = 0
-    longest, found_at, found = search(index, sequence)
+    longest, found_at, found = search(index, sequence, np.unique(runs[stems]))
     first = words.first + np.arange(len(texts) + 1)
     hit = merge_spans(found_at, index.window_length[found], len(sequence))
     owner = np.searchsorted(first, found_at, side="right") - 1
-    pairs = np.unique(owner * len(index.items) + index.window_item[found])
-    items_from = np.searchsorted(pairs, np.arange(len(texts) + 1) * len(index.items))
+    pairs = np.unique(owner * len(index.owners) + index.group_of[found])
+    groups_from = np.searchsorted(pairs, np.arange(len(texts) + 1) * len(index.owners))
     touched = np.zeros(len(texts), dtype=bool)
     touched[owner] = True
     touched[np.searchsorted(first, np.flatnonzero(longest), side="right") - 1] = True
@@ -165,7 +213,7 @@ def _overlaps(index: BenchmarkIndex, texts: pa.Array, before: list[dict] | None)
             yield old
             continue
         mask, matches = hit[first[i] : first[i] + n], longest[first[i] : first[i] + n]
-        names = {index.items[k % len(index.items)] for k in pairs[items_from[i] : items_from[i + 1]].tolist()}
+        names = index.items_of(pairs[groups_from[i] : groups_from[i + 1]] % len(index.owners))
         if old["spans"]:
             spans = np.array(old["spans"]).reshape(-1, 2)
             mask = mask | merge_spans(spans[:, 0], spans[:, 1] - spans[:, 0], n)
@@ -205,8 +253,9 @@ def benchmark_overlap(
     benchmark window is ``window`` consecutive words of an item, or the whole of a shorter
     item.  The struct has ``n_words``; ``n_hit``, the words inside any occurrence of a
     window; ``items``, the sorted ids (as text) of the items whose windows occur;
-    ``longest_words`` and ``longest_at``, length and first word of the longest match of any
-    length; ``spans``, the hit words as start, end, start, end and so on.
+    ``longest_words`` and ``longest_at``, length and first word of the longest match of at least
+    three words (fewer if an item is shorter); ``spans``, the hit words as start, end, start, end
+    and so on.
 
     A null or empty text has no words and no overlap.  Items without words are skipped; a
     null item id counts as the empty string, and items with the same id as one.
