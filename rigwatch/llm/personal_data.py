@@ -77,14 +77,16 @@ def revealing_words(texts: DataFrame, found: DataFrame, disclosure: float, doubt
     ``texts`` has the column ``text``, ``found`` the same with its non-empty ``spans``.
     """
     lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
-    entity = F.explode(F.array_distinct(F.transform("spans", lambda span: F.lower(span["value"])))).alias("entity")
-    # A value never crosses lines.  Each line is taken with its neighbours, and counted each time that it occurs.
-    parts = F.split("text", "\n")
-    around = F.arrays_zip(parts.alias("line"), F.concat(F.array(F.lit("")), parts).alias("above"), F.slice(parts, 2, F.size(parts)).alias("below"))
-    held = found.select(F.xxhash64("text").alias("key"), "text", entity).select("key", "entity", F.posexplode(around).alias("at", "near"))
-    held = held.where(F.col("near.line").isNotNull() & F.contains(F.lower(F.concat_ws("\n", "near.above", "near.line", "near.below")), F.col("entity")))
+    # A value never crosses lines, so each line has its own.  It is taken with those of its neighbours, and counted each time that it occurs.
+    parts, none = F.split("text", "\n"), F.array().cast("array<string>")
+    values = F.transform(parts, lambda line: F.transform(pattern_spans(line), lambda span: F.lower(span["value"])))
+    held = found.select(F.xxhash64("text").alias("key"), parts.alias("parts"), values.alias("own"))
+    around = F.arrays_zip("parts", "own", F.concat(F.array(none), "own").alias("above"), F.slice("own", 2, F.size("own")).alias("below"))
+    held = held.select("key", F.posexplode(around).alias("at", "near")).where(F.col("near.parts").isNotNull())
+    near = F.array_distinct(F.concat("near.own", "near.above", F.coalesce("near.below", none)))
+    held = held.select("key", "at", F.col("near.parts").alias("line"), F.explode(near).alias("entity"))
     entities = held.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    rest = F.replace(F.lower("near.line"), F.col("entity"), F.lit(" "))
+    rest = F.replace(F.lower("line"), F.col("entity"), F.lit(" "))
     both = held.select("entity", F.xxhash64("key", "at").alias("key"), F.explode(_words(rest)).alias("word"))
     both = both.where(F.length("word") >= min_length).groupBy("entity", "word", "key").agg(F.count("*").alias("n"))
     # Copies of a whole text are no further observations; the same line in another text is one.
