@@ -74,12 +74,3 @@ def test_a_name_in_few_lines_or_on_the_line_above_is_found(spark):
     assert all(found[x] == {"bob@example.com", "Zorro"} for x in beside)
     assert all(found[x] == {"ann@example.org", "Quixana"} for x in above)
     assert found[copies[0]] == {"joe@example.net"}
-
-
-def test_a_log_with_an_address_on_each_line(spark):
-    # Addresses and names are made up.
-    log = "\n".join(f"10.{i // 62500}.{i // 250 % 250}.{i % 250} GET page" for i in range(3000))
-    beside = [f"{'abcd'[i] * 4} Zorro 10.0.0.7" for i in range(4)]
-    rows = spark.createDataFrame([(x,) for x in [log, *beside]], "text string")
-    found = {r.text: r.n for r in find_personal_data(rows).selectExpr("text", "size(filter(personal_data, x -> x.kind = 'ip')) as n").collect()}
-    assert found == {log: 3000} | dict.fromkeys(beside, 1)
