@@ -6,9 +6,9 @@ tables in Spark that grow with those texts.  Below single words stands a spellin
 predicts each character from the three before it, so that new words and what stands between
 words have a probability as well.
 
-The logarithm of a word's probability is the sum of its spelling's and of one gain for each
-n-gram that the model knows.  So a text needs one lookup for each of its different n-grams.  They
-are sent to shards of the gains by hash, and only sums come back.
+Each run of three words is sent once, to the shard of its middle word.  So a shard has all n-grams
+that start or end with its words, and counts them itself; it asks other shards only for the
+probabilities of single words.  Only the sum for each text comes back.
 
 The spelling model has symbols for the 62 most frequent characters, one for the others, which
 are told apart by their own frequency, and one for the start.  It is sent to the tasks that read texts.
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigwatch.llm.names import fresh_name
-from rigwatch.llm.words import Words, by_bucket, count_values, mix
+from rigwatch.llm.words import Words, by_bucket, count_values
 from rigwatch.session import checkpoint_root
 
 ORDER, SYMBOL_BITS = 4, 6
@@ -43,13 +44,20 @@ HELD_OUT = 4
 SEEN = 0.9
 #: Stand for the start and the end of a text among the hashes of its words.
 FIRST_WORD, LAST_WORD = np.uint64(1), np.uint64(2)
+#: The bits of a word's hash that are sent; among 20 million different words, less than one pair is expected to share them.
+WORD_HASH = np.uint64((1 << 48) - 1)
 #: Bits of the end of a text, which has no spelling.
 END_BITS = 10.0
+#: The least weight that a history leaves to the order below, and the least probability.
+LEAST_WEIGHT, LEAST = 1e-9, 1e-300
+#: A task sends its texts' words in pieces of about so many, as larger pieces pack better.
+SENT_WORDS = 3 << 20
+#: Characters of all texts for each shard, and the least number of shards.
+SHARD_CHARACTERS, LEAST_SHARDS = 1 << 25, 32
 #: Scripts written without spaces, by first and last character: each character counts as a word.
 UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0xABFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
 
 _PLACE = np.dtype([("a", "i8"), ("b", "i8"), ("text", "i4"), ("bits", "f8")])
-_SENT = "bucket int, batch long, places binary, texts binary, grams binary, n binary"
 
 
 def _points(text: str) -> np.ndarray:
@@ -97,7 +105,11 @@ def count_grams(texts: DataFrame, table: np.ndarray) -> DataFrame:
 
 def discounts(counts: DataFrame) -> list[float]:
     """What is taken off counts of one, two, and three or more."""
-    seen = counts.select(*(F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5))).first()
+    return estimate_discounts(counts.select(*(F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5))).first())
+
+
+def estimate_discounts(seen: Sequence[int]) -> list[float]:
+    """The discounts, from how many n-grams occur once, twice, three and four times."""
     if not all(seen):
         return [0.5, 0.75, 0.9]  # too few rare n-grams to estimate from
     share = seen[0] / (seen[0] + 2 * seen[1])
@@ -188,136 +200,234 @@ def spell(text: str, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[
     return Words(points, start, end, np.array([0, len(start)])).hashes(), own, float(each[-1] - own.sum())
 
 
-def _key(*words: np.ndarray) -> np.ndarray:
-    """A hash of the n-gram of these words, for each place of the arrays."""
-    found = np.zeros(len(words[0]), dtype=np.uint64)
-    for word in words:
-        found = mix(found + word + np.uint64(0x9E3779B97F4A7C15))
-    return found
-
-
 def _framed(words: np.ndarray) -> np.ndarray:
     return np.concatenate([[FIRST_WORD, FIRST_WORD], words, [LAST_WORD]]).astype(np.uint64)
 
 
-def count_words(texts: DataFrame, shared) -> DataFrame:
-    """Rows (u, v, w, bits, n): each run of three words, the spelling bits of the last, and how often it occurs."""
+def _pack(values: np.ndarray) -> bytes:
+    """The values, compressed: first the lowest byte of each, then the next, as high bytes are much alike."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(planes, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _shard(words: np.ndarray, shards: int) -> np.ndarray:
+    return (words % np.uint64(shards)).astype(np.int32)
+
+
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.table([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), schema.types, strict=True)] if rows else [[]] * len(schema), schema=schema)
+
+
+_SENT = pa.schema({"shard": pa.int32(), "batch": pa.int64()} | dict.fromkeys(("places", "learnt", "runs", "words", "bits", "codes"), pa.binary()))
+_ASKED = pa.schema({"shard": pa.int32(), "asker": pa.int32()} | dict.fromkeys(("counts", "words", "n", "bits"), pa.binary()))
+_TOLD = pa.schema({"shard": pa.int32(), "teller": pa.int32(), "counts": pa.binary(), "below": pa.binary()})
+_SUMS = pa.schema({"batch": pa.int64()} | dict.fromkeys(("places", "texts", "sums"), pa.binary()))
+
+
+def _spark_schema(schema: pa.Schema) -> str:
+    names = {pa.int32(): "int", pa.int64(): "long", pa.binary(): "binary"}
+    return ", ".join(f"{field.name} {names[field.type]}" for field in schema)
+
+
+def _sent_rows(name: int, places: np.ndarray, read: list[tuple], learnt: np.ndarray, shards: int) -> list[tuple]:
+    """The runs of three words of some texts, packed for the shard of each run's middle word."""
+    runs = [_framed(words) for words, _ in read]
+    bits = np.concatenate([x for _, own in read for x in ([0.0, 0.0], own, [END_BITS])]).astype(np.float32)
+    words, first, codes, n = np.unique(np.concatenate(runs) & WORD_HASH, return_index=True, return_inverse=True, return_counts=True)
+    order = np.argsort(-n, kind="stable")  # frequent words get low codes, which pack better
+    codes = np.argsort(order)[codes].astype(np.int32)
+    words, bits = words[order], bits[first[order]]
+    shard = _shard(words, shards)
+    lengths = np.array([len(run) - 2 for run in runs])
+    text = np.repeat(np.arange(len(runs)), lengths)
+    start = np.arange(len(text)) + 2 * text
+    rows = [(name % shards, name, places.tobytes(), None, None, None, None, None)]
+    for to, chosen in by_bucket(shard[codes[start + 1]], np.arange(len(start))):
+        at = start[chosen]
+        code = np.concatenate([codes[at], codes[at + 1], codes[at + 2]])
+        used = np.zeros(len(words), dtype=bool)
+        used[code] = True
+        own, code = np.flatnonzero(used), (np.cumsum(used) - 1)[code]
+        counts = np.bincount(text[chosen], minlength=len(runs)).astype(np.int32)
+        own_bits = np.where(shard[own] == to, bits[own], np.float32(0))  # other words' are known to their own shards
+        packed = (learnt.astype(np.int32), counts, words[own], own_bits, code.astype(np.int32))
+        rows.append((to, name, None, *map(_pack, packed)))
+    return rows
+
+
+class _Runs:
+    """All runs (u, v, w) of a shard, which has every run with the same middle word, and their counts in the texts learnt from."""
+
+    def __init__(self, table: pa.Table):
+        rows = [row for row in table.to_pylist() if row["codes"] is not None]
+        unpack = lambda name, kind: [_unpack(row[name], kind) for row in rows]
+        join = lambda arrays, kind: np.concatenate([np.zeros(0, dtype=kind), *arrays])
+        words, codes, counts = unpack("words", np.uint64), unpack("codes", np.int32), unpack("runs", np.int32)
+        self.words, ids = np.unique(join(words, np.uint64), return_inverse=True)
+        self.bits = np.zeros(len(self.words))
+        np.maximum.at(self.bits, ids, join(unpack("bits", np.float32), np.float32))
+        offsets = np.cumsum([0, *map(len, words)])
+        u, v, w = (join(x, np.int64) for x in zip(*(np.split(ids[code + at], 3) for code, at in zip(codes, offsets)), strict=True)) if rows else [np.zeros(0, np.int64)] * 3
+        learnt = join([np.repeat(x, n) for x, n in zip(unpack("learnt", np.int32), counts, strict=True)], np.int32)
+        self.texts = [(row["batch"], n) for row, n in zip(rows, counts, strict=True)]
+        pairs, pair = np.unique(v << 32 | w, return_inverse=True)
+        runs, self.run = np.unique(pair << 32 | u, return_inverse=True)
+        self.pair, self.v, self.w = runs >> 32, pairs >> 32, pairs & 0xFFFFFFFF
+        histories, self.history = np.unique((runs & 0xFFFFFFFF) << 32 | self.v[self.pair], return_inverse=True)
+        # As in any Kneser-Ney model, lower orders count the different words that stand before.
+        self.n3 = np.bincount(self.run, weights=learnt, minlength=len(runs)).astype(np.int64)
+        self.n2 = np.bincount(self.pair[self.n3 > 0], minlength=len(pairs))
+        known = np.bincount(self.history[self.n3 > 0], minlength=len(histories)) > 0
+        self.n1 = np.bincount((histories & 0xFFFFFFFF)[known], minlength=len(self.words))
+        self.n1[self.words == FIRST_WORD] = 0
+        self.ends = self.words[self.w] == LAST_WORD
+
+    def counts(self) -> np.ndarray:
+        """How many n-grams of each order occur once to four times and in all, the sum of ``n1``, and the words seen last in a text."""
+        seen = [x for n in (self.n1, self.n2, self.n3) for x in (*np.bincount(n[n < 5], minlength=5)[1:], np.count_nonzero(n))]
+        return np.array([*seen, self.n1.sum(), np.count_nonzero(self.n2[self.ends])], dtype=np.int64)
+
+    def asked(self, shards: int) -> list[np.ndarray]:
+        """For each shard, the places of its words that are known to follow one of this shard's."""
+        follow = np.unique(self.w[(self.n2 > 0) & ~self.ends])
+        shard = _shard(self.words[follow], shards)
+        return [follow[shard == i] for i in range(shards)]
+
+
+class _Discounts:
+    """What holds for the whole model, from the summed ``counts`` of all shards."""
+
+    def __init__(self, counts: np.ndarray):
+        *seen, total, self.last = (int(x) for x in counts)
+        if self.last:  # the end of a text is a word too, with runs in every shard
+            seen[4] += 1
+            if self.last < 5:
+                seen[self.last - 1] += 1
+        self.steps = [np.array([0.0, *estimate_discounts(seen[i : i + 4])]) for i in (0, 5, 10)]
+        self.total = total + self.last
+        once, twice, kinds = seen[0], seen[1], seen[4]
+        off = self.steps[0] @ [0, once, twice, kinds - once - twice]
+        self.weight = max(off / self.total, LEAST_WEIGHT) if self.total else 1.0
+
+    def off(self, n: np.ndarray, order: int) -> np.ndarray:
+        return self.steps[order - 1][np.minimum(n, 3)]
+
+    def single(self, n: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of single words, and what it is by their spelling alone."""
+        rest = np.maximum(self.weight * 2.0**-bits, LEAST)
+        return (n - self.off(n, 1)) / max(self.total, 1) + rest, rest
+
+
+def _gains(runs: _Runs, whole: _Discounts, below: np.ndarray) -> np.ndarray:
+    """What the model adds to the logarithm of the spelling probability, for each different run.
+
+    ``below`` has the probabilities of the single words that follow.
+    """
 
-    def count(batches):
-        for batch in batches:
-            read = [spell(text.as_py(), shared.value)[:2] for text in batch.column(0)]
-            runs = [_framed(words) for words, _ in read]
-            u, v, w = (np.concatenate([run[i : len(run) - 2 + i] for run in runs] or [np.zeros(0, np.uint64)]) for i in range(3))
-            bits = np.concatenate([x for _, own in read for x in (own, [END_BITS])] or [np.zeros(0)])
-            _, at, n = np.unique(_key(u, v, w), return_index=True, return_counts=True)
-            columns = {name: x[at].view(np.int64) for name, x in (("u", u), ("v", v), ("w", w))}
-            yield pa.RecordBatch.from_pydict(columns | {"bits": bits[at].astype(np.float32), "n": n})
+    def order(n, number, history, below):
+        off, total = whole.off(n, number), np.bincount(history, weights=n)
+        weight = np.maximum(np.bincount(history, weights=off) / np.maximum(total, 1), LEAST_WEIGHT)
+        weight[total == 0] = 1.0
+        rest = np.maximum(weight[history] * below, LEAST)
+        found = (n - off) / np.maximum(total, 1)[history] + rest
+        return found, np.log2(found / rest) + np.log2(weight)[history]
 
-    counted = texts.mapInArrow(count, "u long, v long, w long, bits float, n long")
-    return counted.groupBy("u", "v", "w").agg(F.first("bits").alias("bits"), F.sum("n").alias("n"))
+    single, spelt = whole.single(runs.n1, runs.bits)
+    last, last_spelt = whole.single(np.array([whole.last]), np.array([END_BITS]))
+    own = np.log2(single / spelt)[runs.v] + np.where(runs.ends, np.log2(last / last_spelt), 0.0) + math.log2(whole.weight)
+    two, gain = order(runs.n2, 2, runs.v, np.where(runs.ends, last, below[runs.w]))
+    return order(runs.n3, 3, runs.history, two[runs.pair])[1] + (gain + own)[runs.pair]
 
 
-def word_gains(counts: DataFrame) -> tuple[DataFrame, float]:
-    """Rows (gram, gain), and the gain of any word: what they add to the logarithm of a word's spelling probability.
+def surprise(texts: DataFrame, shared) -> DataFrame:
+    """Rows (a, b, bits) from rows (a, b, text, learnt): mean bits of surprise for a character, the logarithm of its perplexity.
 
-    An n-gram gains what it is likelier than the order below says, and as a history the
-    weight that it leaves to the order below.
+    The model learns from the texts marked ``learnt``.  ``shared`` is the broadcast spelling
+    model.  Texts are not empty.
     """
-    three = counts.checkpoint()
-    two = three.groupBy("v", "w").agg(F.first("bits").alias("bits"), F.count("*").alias("n")).checkpoint()
-    one = two.groupBy("w").agg(F.first("bits").alias("bits"), F.count("*").alias("n")).checkpoint()
-    gains, below, every = [], None, 0.0
-    for table, history, gram in ((one, [], ["w"]), (two, ["v"], ["v", "w"]), (three, ["u", "v"], ["u", "v", "w"])):
-        d1, d2, d3 = discounts(table)
-        off = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
-        left = [F.sum("n").alias("total"), F.greatest(F.sum(off) / F.sum("n"), F.lit(1e-9)).alias("weight")]
-        totals = table.groupBy(*history).agg(*left)
-        own = (F.col("n") - off) / F.col("total")
-        if below is None:
-            row = totals.first()
-            every = math.log2(row["weight"] or 1.0)
-            joined = table.withColumns({"total": F.lit(row["total"]), "weight": F.lit(row["weight"]), "below": F.pow(F.lit(2.0), -F.col("bits"))})
-        else:
-            joined = table.join(totals, history).join(below, gram[1:])
-            gains.append(totals.select(_gram(*history).alias("gram"), F.log2("weight").alias("gain")))
-        rest = F.greatest(F.col("weight") * F.col("below"), F.lit(1e-300))
-        gains.append(joined.select(_gram(*gram).alias("gram"), F.log2((own + rest) / rest).alias("gain")))
-        below = joined.select(*gram, (own + rest).alias("below"))
-    found = gains[0]
-    for more in gains[1:]:
-        found = found.unionAll(more)
-    return found, every
-
-
-def _gram(*names: str) -> Column:
-    key = lambda *words: pa.array(_key(*(x.to_numpy(zero_copy_only=False).view(np.uint64) for x in words)).view(np.int64))
-    if len(names) == 1:
-        return F.arrow_udf(lambda w: key(w), "long")(*names)
-    if len(names) == 2:
-        return F.arrow_udf(lambda v, w: key(v, w), "long")(*names)
-    return F.arrow_udf(lambda u, v, w: key(u, v, w), "long")(*names)
-
-
-def surprise(texts: DataFrame, gains: DataFrame, every: float, shared) -> DataFrame:
-    """Rows (a, b, bits) from rows (a, b, text): mean bits of surprise for a character, the logarithm of its perplexity.
-
-    ``shared`` is the broadcast spelling model.  Texts are not empty.
-    """
-    buckets = 1 << max(8, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length())
+    characters = texts.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
+    shards = max(LEAST_SHARDS, characters // SHARD_CHARACTERS)
 
     def send(batches):
-        for number, batch in enumerate(batches):
-            name = (TaskContext.get().partitionId() << 32) + number
+        number, places, read, learnt, words = TaskContext.get().partitionId() << 32, [], [], [], 0
+
+        def rows():
+            return _table(_sent_rows(number, np.concatenate(places), read, np.concatenate(learnt), shards), _SENT).to_batches()
+
+        for batch in batches:
             column = batch.column(2).dictionary_encode()  # copies are read once
-            bits, sent = np.zeros(len(column.dictionary)), []
-            for at, text in enumerate(column.dictionary.to_pylist()):
-                words, own, between = spell(text, shared.value)
-                bits[at] = between + own.sum() + END_BITS - every * (len(words) + 1)
-                run = _framed(words)
-                keys = np.concatenate([_key(run[1:]), _key(run[:-1], run[1:]), _key(run[:-2], run[1:-1], run[2:])])
-                keys, n = np.unique(keys, return_counts=True)
-                sent.append((np.full(len(keys), at, dtype=np.int32), keys, n.astype(np.int32)))
-            places = np.empty(len(batch), dtype=_PLACE)
-            places["a"], places["b"] = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            places["text"] = column.indices.to_numpy(zero_copy_only=False)
-            places["bits"] = bits[places["text"]]
-            rows = [(name % buckets, name, places.tobytes(), None, None, None)]
-            if sent:
-                at, keys, n = (np.concatenate(x) for x in zip(*sent, strict=True))
-                for bucket, chosen in by_bucket((keys % np.uint64(buckets)).astype(np.int32), np.arange(len(keys))):
-                    rows.append((bucket, name, None, at[chosen].tobytes(), keys[chosen].tobytes(), n[chosen].tobytes()))
-            types = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.binary())
-            arrays = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), types, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, names=["bucket", "batch", "places", "texts", "grams", "n"])
-
-    def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys, gain = known["gram"].to_numpy().view(np.uint64), known["gain"].to_numpy()
-        keys, place = np.unique(keys, return_inverse=True)
-        gain = np.append(np.bincount(place, weights=gain, minlength=len(keys)), 0.0)
-        names, places, sums = [], [], []
-        for row in asked.to_pylist():
-            total = None
-            if row["grams"] is not None:
-                grams = np.frombuffer(row["grams"], dtype=np.uint64)
-                at = np.searchsorted(keys, grams)
-                found = np.zeros(len(grams), dtype=bool)
-                found[at < len(keys)] = keys[at[at < len(keys)]] == grams[at < len(keys)]
-                each = gain[np.where(found, at, len(keys))] * np.frombuffer(row["n"], dtype=np.int32)
-                total = np.bincount(np.frombuffer(row["texts"], dtype=np.int32), weights=each).astype(np.float32).tobytes()
-            names.append(row["batch"]), places.append(row["places"]), sums.append(total)
-        return pa.table({"batch": pa.array(names, pa.int64()), "places": pa.array(places, pa.binary()), "sums": pa.array(sums, pa.binary())})
+            spelt = [spell(text, shared.value) for text in column.dictionary.to_pylist()]
+            place = np.empty(len(batch), dtype=_PLACE)
+            place["a"], place["b"] = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            at = column.indices.to_numpy(zero_copy_only=False)
+            place["text"] = at + len(read)
+            place["bits"] = np.array([between + own.sum() + END_BITS for _, own, between in spelt])[at]
+            places.append(place)
+            learnt.append(np.bincount(at, weights=batch.column(3).to_numpy(zero_copy_only=False), minlength=len(spelt)))
+            read += [(found, own) for found, own, _ in spelt]
+            words += sum(len(found) for found, _, _ in spelt)
+            if words >= SENT_WORDS:
+                yield from rows()
+                number, places, read, learnt, words = number + 1, [], [], [], 0
+        if read:
+            yield from rows()
+
+    def ask(table: pa.Table) -> pa.Table:
+        shard, runs = table["shard"][0].as_py(), _Runs(table)
+        counts, own = runs.counts().tobytes(), np.flatnonzero(runs.n1)
+        rows = [(shard, None, None, _pack(runs.words[own]), _pack(runs.n1[own]), _pack(runs.bits[own]))]
+        rows += [(to, shard, counts, _pack(runs.words[words]), None, None) for to, words in enumerate(runs.asked(shards))]
+        return _table(rows, _ASKED)
+
+    def tell(table: pa.Table) -> pa.Table:
+        rows, shard = table.to_pylist(), table["shard"][0].as_py()
+        asked = [row for row in rows if row["asker"] is not None]
+        counts = sum(np.frombuffer(row["counts"], dtype=np.int64) for row in asked)
+        own = next((row for row in rows if row["asker"] is None), None)
+        if own:
+            words = _unpack(own["words"], np.uint64)
+            found = np.log2(_Discounts(counts).single(_unpack(own["n"], np.int64), _unpack(own["bits"], np.float64))[0]).astype(np.float32)
+        place = lambda row: np.searchsorted(words, _unpack(row["words"], np.uint64))
+        return _table([(row["asker"], shard, counts.tobytes(), _pack(found[place(row)]) if own else None) for row in asked], _TOLD)
+
+    def add_up(table: pa.Table, told: pa.Table) -> pa.Table:
+        runs, below = _Runs(table), None
+        rows = [(row["batch"], row["places"], None, None) for row in table.to_pylist() if row["places"] is not None]
+        if runs.texts:
+            below = np.ones(len(runs.words))
+            asked = runs.asked(shards)
+            for row in told.to_pylist():
+                if row["below"] is not None:
+                    below[asked[row["teller"]]] = 2.0 ** _unpack(row["below"], np.float32).astype(np.float64)
+            gain = _gains(runs, _Discounts(np.frombuffer(told["counts"][0].as_py(), dtype=np.int64)), below)[runs.run]
+            at = 0
+            for batch, counts in runs.texts:
+                here = counts > 0
+                starts = at + np.cumsum(counts[here]) - counts[here]
+                at += int(counts.sum())
+                sums = np.add.reduceat(gain[:at], starts).astype(np.float32)
+                rows.append((batch, None, _pack(np.packbits(here)), sums.tobytes()))
+        return _table(rows, _SUMS)
 
     def add(table: pa.Table) -> pa.Table:
         places = np.frombuffer(next(x for x in table["places"].to_pylist() if x is not None), dtype=_PLACE)
         total = np.zeros(places["text"].max(initial=-1) + 1)
-        for sums in table["sums"].drop_null().to_pylist():
-            some = np.frombuffer(sums, dtype=np.float32)
-            total[: len(some)] += some
+        for row in table.drop(["places"]).to_pylist():
+            if row["sums"] is not None:
+                here = np.unpackbits(_unpack(row["texts"], np.uint8), count=len(total)) > 0
+                total[here] += np.frombuffer(row["sums"], dtype=np.float32)
         return pa.table({"a": places["a"], "b": places["b"], "bits": places["bits"] - total[places["text"]]})
 
-    shards = gains.withColumn("bucket", F.col("gram").bitwiseAND(buckets - 1).cast("int")).groupBy("bucket")
-    asked = texts.select("a", "b", "text").mapInArrow(send, _SENT).groupBy("bucket")
-    sums = asked.cogroup(shards).applyInArrow(look_up, "batch long, places binary, sums binary")
+    # Both uses of ``sent`` read the same shuffled data.
+    sent = texts.select("a", "b", "text", F.col("learnt").cast("int")).mapInArrow(send, _spark_schema(_SENT)).repartition("shard")
+    asked = sent.groupBy("shard").applyInArrow(ask, _spark_schema(_ASKED))
+    told = asked.groupBy("shard").applyInArrow(tell, _spark_schema(_TOLD))
+    sums = sent.groupBy("shard").cogroup(told.groupBy("shard")).applyInArrow(add_up, _spark_schema(_SUMS))
     return sums.groupBy("batch").applyInArrow(add, "a long, b long, bits double")
 
 
@@ -342,12 +452,12 @@ def score_quality(
     a, b = F.xxhash64(doc_id, text), F.xxhash64(F.lit(1), doc_id, text)
     texts = documents.select(a.alias("a"), b.alias("b"), F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     texts = texts.where(F.length("text") > 0)
-    reliable = texts.join(ids, F.col("id") == F.col("trusted_id"), "left_semi")
+    texts = texts.join(ids, F.col("id") == F.col("trusted_id"), "left")
     left_out = F.pmod(F.xxhash64("id"), F.lit(HELD_OUT)) == 0
-    learnt = reliable.where(~left_out).select("text")
-    shared = spark.sparkContext.broadcast(train(learnt))
-    gains, every = word_gains(count_words(learnt, shared))
-    bits = surprise(texts, gains, every, shared).groupBy("a", "b").agg(F.first("bits").alias("total")).checkpoint()
+    reliable = texts.where(F.col("trusted_id").isNotNull())
+    shared = spark.sparkContext.broadcast(train(reliable.where(~left_out).select("text")))
+    marked = texts.withColumn("learnt", F.col("trusted_id").isNotNull() & ~left_out)
+    bits = surprise(marked, shared).groupBy("a", "b").agg(F.first("bits").alias("total")).checkpoint()
     held_out = reliable.where(left_out).select("a", "b", "lang", F.length("text").alias("length")).join(bits, ["a", "b"])
     return _judged(documents, bits, (a, b), F.col(lang), F.length(text), held_out.checkpoint(), quantile)
 
@@ -377,7 +487,7 @@ def _limit(middle: float, at: list[float], n: int, quantile: float) -> float:
 def _judged(
     documents: DataFrame, bits: DataFrame, key: tuple[Column, Column], lang: Column, length: Column, held_out: DataFrame, quantile: float
 ) -> DataFrame:
-    a, b, total = (fresh_name(name, documents.columns) for name in ("key_a", "key_b", "total_bits"))
+    a, b, total, size = (fresh_name(name, documents.columns) for name in ("key_a", "key_b", "total_bits", "size"))
     mean = F.col("total") / F.col("length")
     middles, every = _by_language(held_out, F.percentile_approx(mean, 0.5, 10000))
     middle_of = lambda lang: _looked_up({k: at for k, (at, _) in middles.items()}, every[0] if every else 0.0, lang)
@@ -386,14 +496,14 @@ def _judged(
     tops, top = _by_language(held_out, F.percentile_approx(score, F.array(F.lit(SEEN), F.lit(quantile)), 10000))
     limits = {k: _limit(middles[k][0], at, n, quantile) for k, (at, n) in tops.items()}
     limit = _looked_up(limits, _limit(every[0], *top, quantile) if top else math.inf, lang)
-    score = drawn(F.col(total), length, middle_of(lang))
+    score = drawn(F.col(total), F.col(size), middle_of(lang))
     fields = [
-        F.pow(F.lit(2.0), F.col(total) / length).alias("perplexity"),
+        F.pow(F.lit(2.0), F.col(total) / F.col(size)).alias("perplexity"),
         score.alias("score"),
         limit.alias("limit"),
         F.coalesce(score <= limit, F.lit(True)).alias("kept"),
     ]
-    joined = documents.withColumns({a: key[0], b: key[1]}).join(bits.toDF(a, b, total), [a, b], "left")
+    joined = documents.withColumns({a: key[0], b: key[1], size: length}).join(bits.toDF(a, b, total), [a, b], "left")
     columns = [c for c in documents.columns if c != "quality"]
     return joined.withColumn("quality", F.struct(*fields)).select(*columns, "quality")
 

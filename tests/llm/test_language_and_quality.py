@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rigwatch.llm import quality
 from rigwatch.llm.language_id import identify_language, language_profiles
+from rigwatch.llm.words import mix
 
 WORDS = {"en": "the of and with that from this there", "de": "der die und nicht mit eine für über", "fr": "les des une été pour avec être où"}
 
@@ -101,6 +102,53 @@ def test_probabilities_equal_a_plain_model(spark):
     assert np.allclose(after, 1, atol=5e-3)
 
 
+def plain_word_bits(learnt, asked, model):
+    """Bits of each text under the word model, stated with dictionaries."""
+    first, last, spelt = int(quality.FIRST_WORD), int(quality.LAST_WORD), {int(quality.LAST_WORD): quality.END_BITS}
+
+    def read(text):
+        words, bits, between = quality.spell(text, model)
+        words = [int(x & quality.WORD_HASH) for x in words]
+        spelt.update(zip(words, bits, strict=True))
+        run = (first, first, *words, last)
+        return [run[i : i + 3] for i in range(len(run) - 2)], between
+
+    counts = {3: Counter(gram for text in learnt for gram in read(text)[0])}
+    for n in (2, 1):
+        counts[n] = Counter(gram[1:] for gram in counts[n + 1])
+    steps = {n: quality.estimate_discounts([sum(c == i for c in found.values()) for i in range(1, 5)]) for n, found in counts.items()}
+
+    def p(gram):
+        after = {g: c for g, c in counts[len(gram)].items() if g[:-1] == gram[:-1]}
+        below = p(gram[1:]) if len(gram) > 1 else 2.0 ** -spelt[gram[0]]
+        if not after:
+            return below
+        off = {g: steps[len(gram)][min(c, 3) - 1] for g, c in after.items()}
+        return (after.get(gram, 0) - off.get(gram, 0) + sum(off.values()) * below) / sum(after.values())
+
+    return {text: between - sum(math.log2(p(gram)) for gram in grams) for text in asked for grams, between in [read(text)]}
+
+
+def test_word_model_equals_a_plain_one(spark):
+    random.seed(6)
+    learnt = [sentence("en", random.randrange(1, 12)) for _ in range(60)] * 2 + ["the new one"]
+    asked = [sentence("en", random.randrange(1, 12)) + random.choice(["", " fox", " the fox."]) for _ in range(40)] + ["?!"]
+    rows = [(i, 0, text, i < len(learnt)) for i, text in enumerate(learnt + asked)]
+    model = quality.train(spark.createDataFrame([(x,) for x in learnt], "text string"))
+    texts = spark.createDataFrame(rows, "a long, b long, text string, learnt boolean").repartition(5)
+    found = {r.a: r.bits for r in quality.surprise(texts, spark.sparkContext.broadcast(model)).collect()}
+    expected = plain_word_bits(learnt, set(learnt + asked), model)
+    assert len(found) == len(rows)
+    assert all(math.isclose(found[i], expected[text], rel_tol=1e-5, abs_tol=1e-4) for i, _, text, _ in rows)
+
+
+def test_a_word_takes_few_bytes_on_its_way_to_the_shards():
+    made_up = np.random.default_rng(8)
+    read = [(mix(made_up.zipf(1.3, 500).astype(np.uint64)), np.ones(500)) for _ in range(1000)]
+    rows = quality._sent_rows(0, np.zeros(1000, quality._PLACE), read, np.ones(1000), 32)
+    assert sum(len(x) for row in rows for x in row[3:] if x) < 10 * 500 * 1000
+
+
 def test_clean_documents_stay_and_junk_goes(spark):
     random.seed(3)
     rows = [(i, sentence("en" if i % 2 else "de", random.randrange(3, 60)), "en" if i % 2 else "de") for i in range(300)]
