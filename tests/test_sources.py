@@ -171,3 +171,17 @@ def test_lines_without_positions_are_numbered_in_file_order(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert sorted((r["line_no"], r["asset_id"]) for r in rows) == [(i + 1, f"A{i}") for i in range(10000)]
+
+
+def test_numbered_lines_stay_where_they_are_read(spark, scratch):
+    folder = f"{scratch}/lines"
+    spark.createDataFrame([("a-1", "2024-01-01T00:00:00Z")], "asset_id string, event_ts string").write.json(folder)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for files that are too large to send
+    try:
+        numbered = read_telemetry_jsonl(spark, folder, number_lines=True)
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert [r.line_no for r in numbered.collect()] == [1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
