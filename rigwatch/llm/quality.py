@@ -8,7 +8,8 @@ words have a probability as well.
 
 Each run of three words is sent once, to the shard of its middle word.  So a shard has all n-grams
 that start or end with its words, and counts them itself; it asks other shards only for the
-probabilities of single words.  Only the sum for each text comes back.
+probabilities of single words.  Only the sum for each text comes back.  Frequent words are sent
+as short numbers from a code book, the others by their hashes.
 
 The spelling model has symbols for the 62 most frequent characters, one for the others, which
 are told apart by their own frequency, and one for the start.  It is sent to the tasks that read texts.
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from rigwatch.llm.names import fresh_name
 from rigwatch.llm.words import Words, by_bucket, count_values
-from rigwatch.session import checkpoint_root
+from rigwatch.session import checkpoint_root, work_folder
 
 ORDER, SYMBOL_BITS = 4, 6
 START, OTHER = 0, 1
@@ -46,12 +47,22 @@ SEEN = 0.9
 FIRST_WORD, LAST_WORD = np.uint64(1), np.uint64(2)
 #: The bits of a word's hash that are sent; among 20 million different words, less than one pair is expected to share them.
 WORD_HASH = np.uint64((1 << 48) - 1)
+#: The bits kept of a word that stands first of three, as it only has to differ from others before the same word.
+BEFORE_HASH = (1 << 36) - 1
 #: Bits of the end of a text, which has no spelling.
 END_BITS = 10.0
 #: The least weight that a history leaves to the order below, and the least probability.
 LEAST_WEIGHT, LEAST = 1e-9, 1e-300
 #: A task sends its texts' words in pieces of about so many, as larger pieces pack better.
-SENT_WORDS = 3 << 20
+SENT_WORDS = 3 << 19
+#: So many packed numbers share one table of how frequent each size is.
+PACKED = 1 << 13
+#: Bits of spelling are sent as whole numbers of this fraction of a bit.
+FRACTION = 1 << 14
+#: The most words that have short numbers, and about how many characters of text they are taken from.
+BOOK_WORDS, BOOK_CHARACTERS = 1 << 20, 1 << 26
+#: Numbers of FIRST_WORD and LAST_WORD in every code book.
+FIRST, LAST = 0, 1
 #: Characters of all texts for each shard, and the least number of shards.
 SHARD_CHARACTERS, LEAST_SHARDS = 1 << 25, 32
 #: Scripts written without spaces, by first and last character: each character counts as a word.
@@ -116,16 +127,23 @@ def estimate_discounts(seen: Sequence[int]) -> list[float]:
     return [min(max(i - (i + 1) * share * seen[i] / seen[i - 1], 0.0), float(i)) for i in (1, 2, 3)]
 
 
+def _stored(table: DataFrame) -> DataFrame:
+    """The table, written to the shared work folder, where it takes a fraction of a checkpoint's space."""
+    folder = work_folder(table.sparkSession, "quality")
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
 def kneser_ney(counts: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
     """For each order from 1: the probabilities (gram, p) of its n-grams, and (history, weight), what it leaves to the order below.
 
     ``counts`` are those of the highest order.  Lower orders count the different symbols that
     an n-gram follows.
     """
-    tables = [counts.checkpoint()]
+    tables = [_stored(counts)]
     for order in range(ORDER - 1, 0, -1):
         ending = F.col("gram").bitwiseAND((1 << SYMBOL_BITS * order) - 1)
-        tables.insert(0, tables[0].groupBy(ending.alias("gram")).agg(F.count("*").alias("n")).checkpoint())
+        tables.insert(0, _stored(tables[0].groupBy(ending.alias("gram")).agg(F.count("*").alias("n"))))
     found = []
     for order, table in enumerate(tables, start=1):
         d1, d2, d3 = discounts(table)
@@ -141,7 +159,8 @@ def kneser_ney(counts: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
             ending = F.col("gram").bitwiseAND((1 << SYMBOL_BITS * (order - 1)) - 1)
             joined = joined.withColumn("ending", ending).join(below, "ending")
         probability = (own + F.col("weight") * F.col("below")).alias("p")
-        found.append((joined.select("gram", probability).checkpoint(), totals.select("history", "weight")))
+        probabilities = joined.select("gram", probability)
+        found.append((_stored(probabilities) if order < ORDER else probabilities, totals.select("history", "weight")))
     return found
 
 
@@ -200,32 +219,115 @@ def spell(text: str, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[
     return Words(points, start, end, np.array([0, len(start)])).hashes(), own, float(each[-1] - own.sum())
 
 
-def _framed(words: np.ndarray) -> np.ndarray:
-    return np.concatenate([[FIRST_WORD, FIRST_WORD], words, [LAST_WORD]]).astype(np.uint64)
-
-
 def _pack(values: np.ndarray) -> bytes:
-    """The values, compressed: first the lowest byte of each, then the next, as high bytes are much alike."""
-    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
-
+    """Whole numbers from 0 to 2**50.  How many bits each has is compressed; the bits after its first are packed as they are."""
+    size = np.frexp(values.astype(np.float64))[1].astype(np.uint8)
+    bits = [np.zeros(0, dtype=np.uint8)]
+    for n in range(2, int(size.max(initial=0)) + 1):
+        chosen = np.ascontiguousarray(values[size == n], dtype=">i8")
+        bits.append(np.unpackbits(chosen.view(np.uint8).reshape(-1, 8), axis=1)[:, 65 - n :].ravel())
+    sizes = b"".join(len(x).to_bytes(4, "little") + x for at in range(0, len(size), PACKED) for x in [pa.compress(size[at : at + PACKED].tobytes(), "zstd", asbytes=True)])
+    return len(size).to_bytes(8, "little") + sizes + np.packbits(np.concatenate(bits)).tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    total, at, sizes = int.from_bytes(data[:8], "little"), 8, []
+    for first in range(0, total, PACKED):
+        end = at + 4 + int.from_bytes(data[at : at + 4], "little")
+        sizes.append(pa.decompress(data[at + 4 : end], min(PACKED, total - first), "zstd", asbytes=True))
+        at = end
+    size, packed = np.frombuffer(b"".join(sizes), dtype=np.uint8), np.frombuffer(data, dtype=np.uint8, offset=at)
+    values, at = (size > 0).astype(np.int64), 0
+    for n in range(2, int(size.max(initial=0)) + 1):
+        chosen = np.flatnonzero(size == n)
+        end = at + len(chosen) * (n - 1)
+        bits = np.ones((len(chosen), n), dtype=np.uint8)
+        bits[:, 1:] = np.unpackbits(packed[at // 8 : -(-end // 8)])[at % 8 : at % 8 + end - at].reshape(-1, n - 1)
+        whole = np.zeros((len(chosen), 8), dtype=np.uint8)
+        whole[:, 8 - -(-n // 8) :] = np.packbits(np.pad(bits, ((0, 0), (-n % 8, 0))), axis=1)
+        values[chosen], at = whole.view(">i8").ravel(), end
+    return values
+
+
+def _pack_rising(values: np.ndarray) -> bytes:
+    return _pack(np.diff(values, prepend=0))
+
+
+def _unpack_rising(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data))
+
+
+def _fixed(values: np.ndarray) -> np.ndarray:
+    """Bits as whole numbers."""
+    return np.rint(values * FRACTION).astype(np.int64)
+
+
+class CodeBook:
+    """Short numbers for frequent words; any other word has its hash, moved up beyond them."""
+
+    def __init__(self, words: np.ndarray, bits: np.ndarray):
+        """``words`` are hashes by falling frequency, ``bits`` those of their spelling."""
+        words = np.concatenate([[FIRST_WORD, LAST_WORD], words]).astype(np.uint64)
+        self.bits = np.concatenate([[0.0, END_BITS], bits])
+        self.code = np.argsort(words)
+        self.words = words[self.code]
+
+    def numbers(self, words: np.ndarray) -> np.ndarray:
+        place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[place] == words, self.code[place], words.astype(np.int64) + len(self.words))
+
+    def spelling(self, numbers: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Bits of each word; ``others`` has those of the words beyond the book, in their order."""
+        known = numbers < len(self.words)
+        bits = self.bits[np.where(known, numbers, 0)]
+        bits[~known] = others / FRACTION
+        return bits
+
+
+def code_book(texts: DataFrame, shared, characters: int) -> CodeBook:
+    """The words of about BOOK_CHARACTERS of the ``characters`` of all texts.
+
+    It only shortens what is sent: words that are not in it are sent as well, and counted alike.
+    """
 
-def _unpack(data: bytes, kind: type) -> np.ndarray:
-    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
-    return np.frombuffer(planes, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+    def count(batches):
+        words, bits = np.zeros(0, dtype=np.uint64), np.zeros(0)
+        n = np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            spelt = [spell(text, shared.value) for text in batch.column(0).to_pylist()]
+            found = np.concatenate([words, *(x & WORD_HASH for x, _, _ in spelt)])
+            bits = np.concatenate([bits, *(own for _, own, _ in spelt)])
+            times = np.concatenate([n, np.ones(len(found) - len(n), dtype=np.int64)])
+            words, first, place = np.unique(found, return_index=True, return_inverse=True)
+            bits, n = bits[first], np.bincount(place, weights=times).astype(np.int64)
+        for part, at in by_bucket((words % np.uint64(LEAST_SHARDS)).astype(np.int32), np.arange(len(words))):
+            yield from _table([(part, _pack_rising(words[at].astype(np.int64)), _pack(n[at]), _pack(_fixed(bits[at])))], _COUNTED).to_batches()
+
+    def merge(table: pa.Table) -> pa.Table:
+        columns = [np.concatenate([read(x) for x in table[name].to_pylist()]) for name, read in (("words", _unpack_rising), ("n", _unpack), ("bits", _unpack))]
+        words, first, place = np.unique(columns[0], return_index=True, return_inverse=True)
+        n = np.bincount(place, weights=columns[1]).astype(np.int64)
+        return _table([(table["part"][0].as_py(), _pack_rising(words), _pack(n), _pack(columns[2][first]))], _COUNTED)
+
+    some = texts.where(F.pmod(F.xxhash64("a"), F.lit(1 + characters // BOOK_CHARACTERS)) == 0).select("text")
+    rows = some.mapInArrow(count, _spark_schema(_COUNTED)).groupBy("part").applyInArrow(merge, _spark_schema(_COUNTED)).collect()
+    words, n, bits = (np.concatenate([np.zeros(0, dtype=np.int64), *(read(row[name]) for row in rows)]) for name, read in (("words", _unpack_rising), ("n", _unpack), ("bits", _unpack)))
+    frequent = np.lexsort((words, -n))[:BOOK_WORDS]
+    return CodeBook(words[frequent], bits[frequent] / FRACTION)
 
 
-def _shard(words: np.ndarray, shards: int) -> np.ndarray:
-    return (words % np.uint64(shards)).astype(np.int32)
+def _framed(words: np.ndarray) -> np.ndarray:
+    return np.concatenate([[FIRST_WORD, FIRST_WORD], words, [LAST_WORD]]).astype(np.uint64)
 
 
 def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     return pa.table([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), schema.types, strict=True)] if rows else [[]] * len(schema), schema=schema)
 
 
-_SENT = pa.schema({"shard": pa.int32(), "batch": pa.int64()} | dict.fromkeys(("places", "learnt", "runs", "words", "bits", "codes"), pa.binary()))
+_COUNTED = pa.schema({"part": pa.int32()} | dict.fromkeys(("words", "n", "bits"), pa.binary()))
+_SENT = pa.schema({"shard": pa.int32(), "batch": pa.int64()} | dict.fromkeys(("places", "learnt", "middle", "bits", "at", "before", "after"), pa.binary()))
 _ASKED = pa.schema({"shard": pa.int32(), "asker": pa.int32()} | dict.fromkeys(("counts", "words", "n", "bits"), pa.binary()))
-_TOLD = pa.schema({"shard": pa.int32(), "teller": pa.int32(), "counts": pa.binary(), "below": pa.binary()})
+_TOLD = pa.schema({"shard": pa.int32(), "teller": pa.int32(), "counts": pa.binary(), "n": pa.binary(), "bits": pa.binary()})
 _SUMS = pa.schema({"batch": pa.int64()} | dict.fromkeys(("places", "texts", "sums"), pa.binary()))
 
 
@@ -234,58 +336,101 @@ def _spark_schema(schema: pa.Schema) -> str:
     return ", ".join(f"{field.name} {names[field.type]}" for field in schema)
 
 
-def _sent_rows(name: int, places: np.ndarray, read: list[tuple], learnt: np.ndarray, shards: int) -> list[tuple]:
-    """The runs of three words of some texts, packed for the shard of each run's middle word."""
-    runs = [_framed(words) for words, _ in read]
-    bits = np.concatenate([x for _, own in read for x in ([0.0, 0.0], own, [END_BITS])]).astype(np.float32)
-    words, first, codes, n = np.unique(np.concatenate(runs) & WORD_HASH, return_index=True, return_inverse=True, return_counts=True)
-    order = np.argsort(-n, kind="stable")  # frequent words get low codes, which pack better
-    codes = np.argsort(order)[codes].astype(np.int32)
-    words, bits = words[order], bits[first[order]]
-    shard = _shard(words, shards)
+def _sent_rows(name: int, places: np.ndarray, read: list[tuple], learnt: np.ndarray, shards: int, book: CodeBook) -> list[tuple]:
+    """The runs of three words of some texts, packed for the shard of each run's middle word.
+
+    They are in the order of their middle words, then of their texts, so that these two take little space.
+    """
+    runs = [book.numbers(_framed(words) & WORD_HASH) for words, _ in read]
     lengths = np.array([len(run) - 2 for run in runs])
-    text = np.repeat(np.arange(len(runs)), lengths)
-    start = np.arange(len(text)) + 2 * text
-    rows = [(name % shards, name, places.tobytes(), None, None, None, None, None)]
-    for to, chosen in by_bucket(shard[codes[start + 1]], np.arange(len(start))):
+    words = np.concatenate(runs)
+    del runs
+    bits = np.concatenate([np.array(x, dtype=np.float32) for _, own in read for x in ([0.0, 0.0], own, [END_BITS])])
+    text = np.repeat(np.arange(len(read), dtype=np.int32), lengths)
+    start = np.arange(len(text), dtype=np.int32) + 2 * text
+    rows = [(name % shards, name, places.tobytes(), *[None] * 6)]
+    learnt = _pack(learnt.astype(np.int64))
+    for to, chosen in by_bucket((words[start + 1] % shards).astype(np.int32), np.arange(len(start), dtype=np.int32)):
         at = start[chosen]
-        code = np.concatenate([codes[at], codes[at + 1], codes[at + 2]])
-        used = np.zeros(len(words), dtype=bool)
-        used[code] = True
-        own, code = np.flatnonzero(used), (np.cumsum(used) - 1)[code]
-        counts = np.bincount(text[chosen], minlength=len(runs)).astype(np.int32)
-        own_bits = np.where(shard[own] == to, bits[own], np.float32(0))  # other words' are known to their own shards
-        packed = (learnt.astype(np.int32), counts, words[own], own_bits, code.astype(np.int32))
-        rows.append((to, name, None, *map(_pack, packed)))
+        middle, first, place = np.unique(words[at + 1], return_index=True, return_inverse=True)
+        place = place * len(read) + text[chosen]
+        order = np.argsort(place, kind="stable")
+        others = _fixed(bits[at[first[middle >= len(book.words)]] + 1])
+        before, after = words[at[order]], words[at[order] + 2]
+        before = np.where(before < len(book.words), before, len(book.words) + (before & BEFORE_HASH))
+        packed = (_pack_rising(middle // shards), _pack(others), _pack_rising(place[order]), _pack(before), _pack(after))
+        rows.append((to, name, None, learnt, *packed))
     return rows
 
 
+def _joined(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    joined = high.astype(np.int64)
+    joined <<= 32
+    joined |= low
+    return joined
+
+
+def _parted(joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (joined >> 32).astype(np.int32), joined.astype(np.int32)
+
+
+def _distinct(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different values, rising, and each value's place among them.  The only array in ``held`` is taken out, to free it early."""
+    values = held.pop()
+    order = np.argsort(values)
+    values = values[order]
+    new = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    values = values[new]
+    place = np.empty(len(order), dtype=np.int32)
+    place[order] = np.cumsum(new, dtype=np.int32) - 1
+    return values, place
+
+
 class _Runs:
     """All runs (u, v, w) of a shard, which has every run with the same middle word, and their counts in the texts learnt from."""
 
-    def __init__(self, table: pa.Table):
-        rows = [row for row in table.to_pylist() if row["codes"] is not None]
-        unpack = lambda name, kind: [_unpack(row[name], kind) for row in rows]
+    def __init__(self, table: pa.Table, shards: int, book: CodeBook):
+        found, self.texts = [], []
+        for row in table.to_pylist():
+            if row["at"] is not None:
+                found.append(self._read(row, shards, book))
+                self.texts.append((row["batch"], found[-1][-1]))
         join = lambda arrays, kind: np.concatenate([np.zeros(0, dtype=kind), *arrays])
-        words, codes, counts = unpack("words", np.uint64), unpack("codes", np.int32), unpack("runs", np.int32)
-        self.words, ids = np.unique(join(words, np.uint64), return_inverse=True)
+        self.words, ids = _distinct([join([x[0] for x in found], np.int64)])
         self.bits = np.zeros(len(self.words))
-        np.maximum.at(self.bits, ids, join(unpack("bits", np.float32), np.float32))
-        offsets = np.cumsum([0, *map(len, words)])
-        u, v, w = (join(x, np.int64) for x in zip(*(np.split(ids[code + at], 3) for code, at in zip(codes, offsets)), strict=True)) if rows else [np.zeros(0, np.int64)] * 3
-        learnt = join([np.repeat(x, n) for x, n in zip(unpack("learnt", np.int32), counts, strict=True)], np.int32)
-        self.texts = [(row["batch"], n) for row, n in zip(rows, counts, strict=True)]
-        pairs, pair = np.unique(v << 32 | w, return_inverse=True)
-        runs, self.run = np.unique(pair << 32 | u, return_inverse=True)
-        self.pair, self.v, self.w = runs >> 32, pairs >> 32, pairs & 0xFFFFFFFF
-        histories, self.history = np.unique((runs & 0xFFFFFFFF) << 32 | self.v[self.pair], return_inverse=True)
+        np.maximum.at(self.bits, ids, join([x[1] for x in found], np.float64))
+        learnt = join([x[3] for x in found], np.int32)
+        offsets = np.cumsum([0, *(len(x[0]) for x in found)])
+        u, v, w = (join([ids[x[2][i] + at] for x, at in zip(found, offsets)], np.int32) for i in range(3))
+        del found
+        pairs, pair = _distinct([_joined(v, w)])
+        del v, w
+        runs, self.run = _distinct([_joined(pair, u)])
+        del u, pair
+        (self.v, self.w), (self.pair, before) = _parted(pairs), _parted(runs)
+        del pairs, runs
+        histories, self.history = _distinct([_joined(before, self.v[self.pair])])
+        del before
         # As in any Kneser-Ney model, lower orders count the different words that stand before.
-        self.n3 = np.bincount(self.run, weights=learnt, minlength=len(runs)).astype(np.int64)
-        self.n2 = np.bincount(self.pair[self.n3 > 0], minlength=len(pairs))
+        self.n3 = np.bincount(self.run, weights=learnt, minlength=len(self.pair)).astype(np.int32)
+        self.n2 = np.bincount(self.pair[self.n3 > 0], minlength=len(self.v))
         known = np.bincount(self.history[self.n3 > 0], minlength=len(histories)) > 0
-        self.n1 = np.bincount((histories & 0xFFFFFFFF)[known], minlength=len(self.words))
-        self.n1[self.words == FIRST_WORD] = 0
-        self.ends = self.words[self.w] == LAST_WORD
+        self.n1 = np.bincount(_parted(histories)[1][known], minlength=len(self.words))
+        self.n1[self.words == FIRST] = 0
+        self.ends = self.words[self.w] == LAST
+
+    @staticmethod
+    def _read(row: dict, shards: int, book: CodeBook) -> tuple:
+        """Different words and their bits, the places of u, v and w among them, and for each run how often its text is learnt, and its text."""
+        learnt, middle = _unpack(row["learnt"]), _unpack_rising(row["middle"]) * shards + row["shard"]
+        place, text = np.divmod(_unpack_rising(row["at"]), len(learnt))
+        words, ids = np.unique(np.concatenate([middle, _unpack(row["before"]), _unpack(row["after"])]), return_inverse=True)
+        bits = np.zeros(len(words))
+        bits[words < len(book.words)] = book.bits[words[words < len(book.words)]]
+        own, ids = ids[: len(middle)], ids[len(middle) :].astype(np.int32)
+        bits[own] = book.spelling(middle, _unpack(row["bits"]))
+        return words, bits, (ids[: len(place)], own[place].astype(np.int32), ids[len(place) :]), learnt[text].astype(np.int32), text.astype(np.int32)
 
     def counts(self) -> np.ndarray:
         """How many n-grams of each order occur once to four times and in all, the sum of ``n1``, and the words seen last in a text."""
@@ -295,7 +440,7 @@ class _Runs:
     def asked(self, shards: int) -> list[np.ndarray]:
         """For each shard, the places of its words that are known to follow one of this shard's."""
         follow = np.unique(self.w[(self.n2 > 0) & ~self.ends])
-        shard = _shard(self.words[follow], shards)
+        shard = self.words[follow] % shards
         return [follow[shard == i] for i in range(shards)]
 
 
@@ -329,19 +474,29 @@ def _gains(runs: _Runs, whole: _Discounts, below: np.ndarray) -> np.ndarray:
     ``below`` has the probabilities of the single words that follow.
     """
 
-    def order(n, number, history, below):
-        off, total = whole.off(n, number), np.bincount(history, weights=n)
-        weight = np.maximum(np.bincount(history, weights=off) / np.maximum(total, 1), LEAST_WEIGHT)
+    def order(n, number, history, below, ending):
+        total = np.bincount(history, weights=n)
+        weight = np.maximum(np.bincount(history, weights=whole.off(n, number)) / np.maximum(total, 1), LEAST_WEIGHT)
         weight[total == 0] = 1.0
-        rest = np.maximum(weight[history] * below, LEAST)
-        found = (n - off) / np.maximum(total, 1)[history] + rest
-        return found, np.log2(found / rest) + np.log2(weight)[history]
+        total = np.maximum(total, 1)
+        found, gain = np.empty(len(n)), np.empty(len(n))
+        for at in range(0, len(n), 1 << 18):  # in pieces, as there are several arrays of each
+            part = slice(at, at + (1 << 18))
+            left = weight[history[part]]
+            rest = np.maximum(left * below[ending[part]], LEAST)
+            found[part] = (n[part] - whole.off(n[part], number)) / total[history[part]] + rest
+            gain[part] = np.log2(found[part] / rest) + np.log2(left)
+        return found, gain
 
     single, spelt = whole.single(runs.n1, runs.bits)
     last, last_spelt = whole.single(np.array([whole.last]), np.array([END_BITS]))
     own = np.log2(single / spelt)[runs.v] + np.where(runs.ends, np.log2(last / last_spelt), 0.0) + math.log2(whole.weight)
-    two, gain = order(runs.n2, 2, runs.v, np.where(runs.ends, last, below[runs.w]))
-    return order(runs.n3, 3, runs.history, two[runs.pair])[1] + (gain + own)[runs.pair]
+    below = np.where(runs.words == LAST, last, below)
+    two, gain = order(runs.n2, 2, runs.v, below, runs.w)
+    gain += own
+    added = order(runs.n3, 3, runs.history, two, runs.pair)[1]
+    added += gain[runs.pair]
+    return added
 
 
 def surprise(texts: DataFrame, shared) -> DataFrame:
@@ -352,12 +507,13 @@ def surprise(texts: DataFrame, shared) -> DataFrame:
     """
     characters = texts.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
     shards = max(LEAST_SHARDS, characters // SHARD_CHARACTERS)
+    book = texts.sparkSession.sparkContext.broadcast(code_book(texts, shared, characters))
 
     def send(batches):
         number, places, read, learnt, words = TaskContext.get().partitionId() << 32, [], [], [], 0
 
         def rows():
-            return _table(_sent_rows(number, np.concatenate(places), read, np.concatenate(learnt), shards), _SENT).to_batches()
+            return _table(_sent_rows(number, np.concatenate(places), read, np.concatenate(learnt), shards, book.value), _SENT).to_batches()
 
         for batch in batches:
             column = batch.column(2).dictionary_encode()  # copies are read once
@@ -378,40 +534,46 @@ def surprise(texts: DataFrame, shared) -> DataFrame:
             yield from rows()
 
     def ask(table: pa.Table) -> pa.Table:
-        shard, runs = table["shard"][0].as_py(), _Runs(table)
+        shard, runs = table["shard"][0].as_py(), _Runs(table, shards, book.value)
         counts, own = runs.counts().tobytes(), np.flatnonzero(runs.n1)
-        rows = [(shard, None, None, _pack(runs.words[own]), _pack(runs.n1[own]), _pack(runs.bits[own]))]
-        rows += [(to, shard, counts, _pack(runs.words[words]), None, None) for to, words in enumerate(runs.asked(shards))]
+        others = own[runs.words[own] >= len(book.value.words)]
+        rows = [(shard, None, None, _pack_rising(runs.words[own]), _pack(runs.n1[own]), _pack(_fixed(runs.bits[others])))]
+        rows += [(to, shard, counts, _pack_rising(runs.words[words]), None, None) for to, words in enumerate(runs.asked(shards))]
         return _table(rows, _ASKED)
 
     def tell(table: pa.Table) -> pa.Table:
         rows, shard = table.to_pylist(), table["shard"][0].as_py()
         asked = [row for row in rows if row["asker"] is not None]
-        counts = sum(np.frombuffer(row["counts"], dtype=np.int64) for row in asked)
+        counts = sum(np.frombuffer(row["counts"], dtype=np.int64) for row in asked).tobytes()
         own = next((row for row in rows if row["asker"] is None), None)
-        if own:
-            words = _unpack(own["words"], np.uint64)
-            found = np.log2(_Discounts(counts).single(_unpack(own["n"], np.int64), _unpack(own["bits"], np.float64))[0]).astype(np.float32)
-        place = lambda row: np.searchsorted(words, _unpack(row["words"], np.uint64))
-        return _table([(row["asker"], shard, counts.tobytes(), _pack(found[place(row)]) if own else None) for row in asked], _TOLD)
+        if not own:
+            return _table([(row["asker"], shard, counts, None, None) for row in asked], _TOLD)
+        words, n, bits = _unpack_rising(own["words"]), _unpack(own["n"]), _unpack(own["bits"])
+        others = np.searchsorted(words, len(book.value.words))
+
+        def answer(row):
+            place = np.searchsorted(words, _unpack_rising(row["words"]))
+            return row["asker"], shard, counts, _pack(n[place]), _pack(bits[place[place >= others] - others])
+
+        return _table([answer(row) for row in asked], _TOLD)
 
     def add_up(table: pa.Table, told: pa.Table) -> pa.Table:
-        runs, below = _Runs(table), None
-        rows = [(row["batch"], row["places"], None, None) for row in table.to_pylist() if row["places"] is not None]
+        runs = _Runs(table, shards, book.value)
+        rows = [(row["batch"], row["places"], None, None) for row in table.select(["batch", "places"]).to_pylist() if row["places"] is not None]
         if runs.texts:
-            below = np.ones(len(runs.words))
+            whole, below = _Discounts(np.frombuffer(told["counts"][0].as_py(), dtype=np.int64)), np.ones(len(runs.words))
             asked = runs.asked(shards)
             for row in told.to_pylist():
-                if row["below"] is not None:
-                    below[asked[row["teller"]]] = 2.0 ** _unpack(row["below"], np.float32).astype(np.float64)
-            gain = _gains(runs, _Discounts(np.frombuffer(told["counts"][0].as_py(), dtype=np.int64)), below)[runs.run]
-            at = 0
-            for batch, counts in runs.texts:
-                here = counts > 0
-                starts = at + np.cumsum(counts[here]) - counts[here]
-                at += int(counts.sum())
-                sums = np.add.reduceat(gain[:at], starts).astype(np.float32)
-                rows.append((batch, None, _pack(np.packbits(here)), sums.tobytes()))
+                if row["n"] is not None:
+                    words = asked[row["teller"]]
+                    below[words] = whole.single(_unpack(row["n"]), book.value.spelling(runs.words[words], _unpack(row["bits"])))[0]
+            gain, at = _gains(runs, whole, below), 0
+            for batch, text in runs.texts:
+                sums = np.bincount(text, weights=gain[runs.run[at : at + len(text)]])
+                here = np.bincount(text) > 0
+                at += len(text)
+                sums = _fixed(sums[here])
+                rows.append((batch, None, _pack(here), _pack(np.where(sums < 0, -2 * sums - 1, 2 * sums))))
         return _table(rows, _SUMS)
 
     def add(table: pa.Table) -> pa.Table:
@@ -419,8 +581,8 @@ def surprise(texts: DataFrame, shared) -> DataFrame:
         total = np.zeros(places["text"].max(initial=-1) + 1)
         for row in table.drop(["places"]).to_pylist():
             if row["sums"] is not None:
-                here = np.unpackbits(_unpack(row["texts"], np.uint8), count=len(total)) > 0
-                total[here] += np.frombuffer(row["sums"], dtype=np.float32)
+                sums = _unpack(row["sums"])
+                total[np.flatnonzero(_unpack(row["texts"]))] += np.where(sums % 2, -(sums + 1) // 2, sums // 2) / FRACTION
         return pa.table({"a": places["a"], "b": places["b"], "bits": places["bits"] - total[places["text"]]})
 
     # Both uses of ``sent`` read the same shuffled data.
@@ -457,7 +619,7 @@ def score_quality(
     reliable = texts.where(F.col("trusted_id").isNotNull())
     shared = spark.sparkContext.broadcast(train(reliable.where(~left_out).select("text")))
     marked = texts.withColumn("learnt", F.col("trusted_id").isNotNull() & ~left_out)
-    bits = surprise(marked, shared).groupBy("a", "b").agg(F.first("bits").alias("total")).checkpoint()
+    bits = _stored(surprise(marked, shared).groupBy("a", "b").agg(F.first("bits").alias("total")))
     held_out = reliable.where(left_out).select("a", "b", "lang", F.length("text").alias("length")).join(bits, ["a", "b"])
     return _judged(documents, bits, (a, b), F.col(lang), F.length(text), held_out.checkpoint(), quantile)
 

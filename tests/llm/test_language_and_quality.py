@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from rigwatch.llm import quality
@@ -129,7 +130,9 @@ def plain_word_bits(learnt, asked, model):
     return {text: between - sum(math.log2(p(gram)) for gram in grams) for text in asked for grams, between in [read(text)]}
 
 
-def test_word_model_equals_a_plain_one(spark):
+@pytest.mark.parametrize("book_words", [quality.BOOK_WORDS, 3])
+def test_word_model_equals_a_plain_one(spark, monkeypatch, book_words):
+    monkeypatch.setattr(quality, "BOOK_WORDS", book_words)
     random.seed(6)
     learnt = [sentence("en", random.randrange(1, 12)) for _ in range(60)] * 2 + ["the new one"]
     asked = [sentence("en", random.randrange(1, 12)) + random.choice(["", " fox", " the fox."]) for _ in range(40)] + ["?!"]
@@ -145,8 +148,19 @@ def test_word_model_equals_a_plain_one(spark):
 def test_a_word_takes_few_bytes_on_its_way_to_the_shards():
     made_up = np.random.default_rng(8)
     read = [(mix(made_up.zipf(1.3, 500).astype(np.uint64)), np.ones(500)) for _ in range(1000)]
-    rows = quality._sent_rows(0, np.zeros(1000, quality._PLACE), read, np.ones(1000), 32)
-    assert sum(len(x) for row in rows for x in row[3:] if x) < 10 * 500 * 1000
+    words, n = np.unique(np.concatenate([x for x, _ in read]) & quality.WORD_HASH, return_counts=True)
+    book = quality.CodeBook(words[np.argsort(-n, kind="stable")], np.ones(len(words)))
+    rows = quality._sent_rows(0, np.zeros(1000, quality._PLACE), read, np.ones(1000), 32, book)
+    assert sum(len(x) for row in rows for x in row[3:] if x) < 4 * 500 * 1000
+
+
+def test_packed_numbers_come_back():
+    made_up = np.random.default_rng(9)
+    for n in (0, 1, 7, 3 * quality.PACKED + 1):
+        values = made_up.integers(0, 1 << 50, n) >> made_up.integers(0, 51, n)
+        assert np.array_equal(quality._unpack(quality._pack(values)), values)
+        values.sort()
+        assert np.array_equal(quality._unpack_rising(quality._pack_rising(values)), values)
 
 
 def test_clean_documents_stay_and_junk_goes(spark):
