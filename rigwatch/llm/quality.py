@@ -65,6 +65,8 @@ BOOK_WORDS, BOOK_CHARACTERS = 1 << 20, 1 << 26
 FIRST, LAST = 0, 1
 #: Characters of all texts for each shard, and the least number of shards.
 SHARD_CHARACTERS, LEAST_SHARDS = 1 << 25, 32
+#: About so many of a shard's values are sorted at once.
+SORTED = 1 << 18
 #: Scripts written without spaces, by first and last character: each character counts as a word.
 UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0xABFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
 
@@ -375,62 +377,99 @@ def _parted(joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _distinct(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The different values, rising, and each value's place among them.  The only array in ``held`` is taken out, to free it early."""
+    """The different values, rising, and each value's place among them.  The only array in ``held`` is taken out, to free it early.
+
+    One range of values is sorted after the other, as sorting takes several times their space.
+    """
     values = held.pop()
-    order = np.argsort(values)
-    values = values[order]
-    new = np.ones(len(values), dtype=bool)
-    np.not_equal(values[1:], values[:-1], out=new[1:])
-    values = values[new]
-    place = np.empty(len(order), dtype=np.int32)
-    place[order] = np.cumsum(new, dtype=np.int32) - 1
-    return values, place
+    place, found, known = np.empty(len(values), dtype=np.int32), [values[:0]], 0
+    some = np.sort(values[:: 1 + len(values) // (1 << 12)])
+    cuts = np.unique(some[:: 1 + len(some) * SORTED // max(len(values), 1)])[1:]
+    for i in range(len(cuts) + 1):
+        inside = np.ones(len(values), dtype=bool) if not len(cuts) else values < cuts[i] if i < len(cuts) else values >= cuts[-1]
+        if 0 < i < len(cuts):
+            inside &= values >= cuts[i - 1]
+        at = np.flatnonzero(inside)
+        part = values[at]
+        order = np.argsort(part)
+        part = part[order]
+        new = np.ones(len(part), dtype=bool)
+        np.not_equal(part[1:], part[:-1], out=new[1:])
+        found.append(part[new])
+        place[at[order]] = np.cumsum(new, dtype=np.int32) + np.int32(known - 1)
+        known += len(found[-1])
+    del values
+    return np.concatenate(found), place
 
 
 class _Runs:
-    """All runs (u, v, w) of a shard, which has every run with the same middle word, and their counts in the texts learnt from."""
+    """All runs (u, v, w) of a shard, which has every run with the same middle word, and their counts in the texts learnt from.
+
+    A frequent word has many runs, so few arrays are held that have a value for each.
+    """
 
     def __init__(self, table: pa.Table, shards: int, book: CodeBook):
-        found, self.texts = [], []
-        for row in table.to_pylist():
+        self.texts, learnt, others, found = [], [], [], ([], [], [], [])
+        for i in range(len(table)):
+            row = table.slice(i, 1).to_pylist()[0]
             if row["at"] is not None:
-                found.append(self._read(row, shards, book))
-                self.texts.append((row["batch"], found[-1][-1]))
-        join = lambda arrays, kind: np.concatenate([np.zeros(0, dtype=kind), *arrays])
-        self.words, ids = _distinct([join([x[0] for x in found], np.int64)])
+                *columns, own, times, text = self._read(row, shards, book)
+                for held, column in zip(found, columns, strict=True):
+                    held.append(column)
+                others.append(own)
+                learnt.append(times)
+                self.texts.append((row["batch"], text))
+
+        def join(arrays: list[np.ndarray], kind: type) -> np.ndarray:
+            joined = np.concatenate([np.zeros(0, dtype=kind), *arrays])
+            arrays.clear()
+            return joined
+
+        words, *places = found
+        offsets = np.cumsum([0, *(len(x) for x in words)])
+        self.words, ids = _distinct([join(words, np.int64)])
+        for held in places:
+            for i, at in enumerate(offsets[:-1]):
+                held[i] = ids[at:][held[i]]
+        del ids
+        known = np.searchsorted(self.words, len(book.words))
         self.bits = np.zeros(len(self.words))
-        np.maximum.at(self.bits, ids, join([x[1] for x in found], np.float64))
-        learnt = join([x[3] for x in found], np.int32)
-        offsets = np.cumsum([0, *(len(x[0]) for x in found)])
-        u, v, w = (join([ids[x[2][i] + at] for x, at in zip(found, offsets)], np.int32) for i in range(3))
-        del found
-        pairs, pair = _distinct([_joined(v, w)])
+        self.bits[:known] = book.bits[self.words[:known]]
+        for own, bits in others:
+            place = np.searchsorted(self.words, own)
+            self.bits[place] = np.maximum(self.bits[place], bits)
+        u, v, w = (join(held, np.int32) for held in places)
+        pairs = [_joined(v, w)]
         del v, w
-        runs, self.run = _distinct([_joined(pair, u)])
+        pairs, pair = _distinct(pairs)
+        runs = [_joined(pair, u)]
         del u, pair
+        runs, self.run = _distinct(runs)
         (self.v, self.w), (self.pair, before) = _parted(pairs), _parted(runs)
         del pairs, runs
-        histories, self.history = _distinct([_joined(before, self.v[self.pair])])
+        histories = [_joined(before, self.v[self.pair])]
         del before
+        histories, self.history = _distinct(histories)
         # As in any Kneser-Ney model, lower orders count the different words that stand before.
-        self.n3 = np.bincount(self.run, weights=learnt, minlength=len(self.pair)).astype(np.int32)
-        self.n2 = np.bincount(self.pair[self.n3 > 0], minlength=len(self.v))
+        self.n3, at = np.zeros(len(self.pair), dtype=np.int32), 0
+        for times, (_, text) in zip(learnt, self.texts, strict=True):
+            np.add.at(self.n3, self.run[at : at + len(text)], times[text])
+            at += len(text)
+        self.n2 = np.bincount(self.pair[self.n3 > 0], minlength=len(self.v)).astype(np.int32)
         known = np.bincount(self.history[self.n3 > 0], minlength=len(histories)) > 0
-        self.n1 = np.bincount(_parted(histories)[1][known], minlength=len(self.words))
+        self.n1 = np.bincount(_parted(histories)[1][known], minlength=len(self.words)).astype(np.int32)
         self.n1[self.words == FIRST] = 0
         self.ends = self.words[self.w] == LAST
 
     @staticmethod
     def _read(row: dict, shards: int, book: CodeBook) -> tuple:
-        """Different words and their bits, the places of u, v and w among them, and for each run how often its text is learnt, and its text."""
+        """Different words; for each run the places of u, v and w among them; bits of middle words beyond the book; how often each text is learnt; each run's text."""
         learnt, middle = _unpack(row["learnt"]), _unpack_rising(row["middle"]) * shards + row["shard"]
         place, text = np.divmod(_unpack_rising(row["at"]), len(learnt))
         words, ids = np.unique(np.concatenate([middle, _unpack(row["before"]), _unpack(row["after"])]), return_inverse=True)
-        bits = np.zeros(len(words))
-        bits[words < len(book.words)] = book.bits[words[words < len(book.words)]]
-        own, ids = ids[: len(middle)], ids[len(middle) :].astype(np.int32)
-        bits[own] = book.spelling(middle, _unpack(row["bits"]))
-        return words, bits, (ids[: len(place)], own[place].astype(np.int32), ids[len(place) :]), learnt[text].astype(np.int32), text.astype(np.int32)
+        own, ids = ids[: len(middle)].astype(np.int32), ids[len(middle) :].astype(np.int32)
+        others = middle[middle >= len(book.words)], _unpack(row["bits"]) / FRACTION
+        return words, ids[: len(place)].copy(), own[place], ids[len(place) :].copy(), others, learnt.astype(np.int32), text.astype(np.int32)
 
     def counts(self) -> np.ndarray:
         """How many n-grams of each order occur once to four times and in all, the sum of ``n1``, and the words seen last in a text."""

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 from itertools import product
 
@@ -154,6 +155,30 @@ def test_a_word_takes_few_bytes_on_its_way_to_the_shards():
     assert sum(len(x) for row in rows for x in row[3:] if x) < 4 * 500 * 1000
 
 
+def test_a_shard_takes_little_more_memory_than_its_runs(monkeypatch):
+    monkeypatch.setattr(quality, "SORTED", 1 << 16, raising=False)
+    made_up = np.random.default_rng(10)
+    words = mix(made_up.zipf(1.5, (4000, 500)).astype(np.uint64))
+    words[:, ::2] = 7  # one word in the middle of half of all runs
+    book, shards = quality.CodeBook(np.array([7], dtype=np.uint64), np.ones(1)), 64
+    read = [(x, np.ones(500)) for x in words]
+    rows = [row for at in range(0, 4000, 200) for row in quality._sent_rows(at, np.zeros(0, quality._PLACE), read[at : at + 200], np.ones(200), shards, book)]
+    table = quality._table([row for row in rows if row[0] == 2], quality._SENT)
+    tracemalloc.start()
+    runs = quality._Runs(table, shards, book)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(runs.run) >= 1_000_000 and most < 40 * len(runs.run)
+
+
+def test_distinct_values_and_their_places(monkeypatch):
+    monkeypatch.setattr(quality, "SORTED", 100)
+    made_up = np.random.default_rng(11)
+    for values in (made_up.integers(0, 500, 3000), made_up.zipf(1.2, 3000), np.full(3000, 5), np.arange(3000), np.zeros(0, dtype=np.int64)):
+        found, place = quality._distinct([values.copy()])
+        assert np.array_equal(found, np.unique(values)) and np.array_equal(found[place], values)
+
+
 def test_packed_numbers_come_back():
     made_up = np.random.default_rng(9)
     for n in (0, 1, 7, 3 * quality.PACKED + 1):
