@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -64,7 +64,7 @@ BOOK_WORDS, BOOK_CHARACTERS = 1 << 20, 1 << 26
 #: Numbers of FIRST_WORD and LAST_WORD in every code book.
 FIRST, LAST = 0, 1
 #: Characters of all texts for each shard, and the least number of shards.
-SHARD_CHARACTERS, LEAST_SHARDS = 1 << 25, 32
+SHARD_CHARACTERS, LEAST_SHARDS = 1 << 24, 64
 #: About so many of a shard's values are sorted at once.
 SORTED = 1 << 18
 #: Scripts written without spaces, by first and last character: each character counts as a word.
@@ -402,6 +402,18 @@ def _distinct(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), place
 
 
+def _add_up(places: np.ndarray, values: Callable[[slice], np.ndarray], size: int) -> np.ndarray:
+    """The sum of the values for each place.  They are made in pieces, as there may be many."""
+    total = np.zeros(size)
+    for part in _slices(len(places)):
+        np.add.at(total, places[part], values(part))
+    return total
+
+
+def _slices(n: int) -> Iterator[slice]:
+    return (slice(at, at + (1 << 18)) for at in range(0, n, 1 << 18))
+
+
 class _Runs:
     """All runs (u, v, w) of a shard, which has every run with the same middle word, and their counts in the texts learnt from.
 
@@ -513,28 +525,33 @@ def _gains(runs: _Runs, whole: _Discounts, below: np.ndarray) -> np.ndarray:
     ``below`` has the probabilities of the single words that follow.
     """
 
-    def order(n, number, history, below, ending):
-        total = np.bincount(history, weights=n)
-        weight = np.maximum(np.bincount(history, weights=whole.off(n, number)) / np.maximum(total, 1), LEAST_WEIGHT)
+    def order(n, number, history, below, ending, found=None):
+        size = history.max(initial=-1) + 1
+        total = _add_up(history, lambda part: n[part].astype(np.float64), size)
+        weight = np.maximum(_add_up(history, lambda part: whole.off(n[part], number), size) / np.maximum(total, 1), LEAST_WEIGHT)
         weight[total == 0] = 1.0
         total = np.maximum(total, 1)
-        found, gain = np.empty(len(n)), np.empty(len(n))
-        for at in range(0, len(n), 1 << 18):  # in pieces, as there are several arrays of each
-            part = slice(at, at + (1 << 18))
+        gain = np.empty(len(n))
+        for part in _slices(len(n)):
             left = weight[history[part]]
             rest = np.maximum(left * below[ending[part]], LEAST)
-            found[part] = (n[part] - whole.off(n[part], number)) / total[history[part]] + rest
-            gain[part] = np.log2(found[part] / rest) + np.log2(left)
-        return found, gain
+            probability = (n[part] - whole.off(n[part], number)) / total[history[part]] + rest
+            gain[part] = np.log2(probability / rest) + np.log2(left)
+            if found is not None:
+                found[part] = probability
+        return gain
 
     single, spelt = whole.single(runs.n1, runs.bits)
     last, last_spelt = whole.single(np.array([whole.last]), np.array([END_BITS]))
     own = np.log2(single / spelt)[runs.v] + np.where(runs.ends, np.log2(last / last_spelt), 0.0) + math.log2(whole.weight)
-    below = np.where(runs.words == LAST, last, below)
-    two, gain = order(runs.n2, 2, runs.v, below, runs.w)
+    below, two = np.where(runs.words == LAST, last, below), np.empty(len(runs.n2))
+    del single, spelt
+    gain = order(runs.n2, 2, runs.v, below, runs.w, two)
     gain += own
-    added = order(runs.n3, 3, runs.history, two, runs.pair)[1]
-    added += gain[runs.pair]
+    del own, below
+    added = order(runs.n3, 3, runs.history, two, runs.pair)
+    for part in _slices(len(added)):
+        added[part] += gain[runs.pair[part]]
     return added
 
 
