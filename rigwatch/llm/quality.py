@@ -64,7 +64,7 @@ BOOK_WORDS, BOOK_CHARACTERS = 1 << 20, 1 << 26
 #: Numbers of FIRST_WORD and LAST_WORD in every code book.
 FIRST, LAST = 0, 1
 #: Characters of all texts for each shard, and the least number of shards.
-SHARD_CHARACTERS, LEAST_SHARDS = 1 << 24, 64
+SHARD_CHARACTERS, LEAST_SHARDS = 3 << 22, 32
 #: About so many of a shard's values are sorted at once.
 SORTED = 1 << 18
 #: Scripts written without spaces, by first and last character: each character counts as a word.
