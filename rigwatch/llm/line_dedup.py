@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +14,17 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def _line_key(line: Column) -> Column:
-    return F.translate(F.btrim(line, F.lit(WHITE_SPACE)), ascii_uppercase, ascii_lowercase)
-
+def _line_hashes(text: Column, min_length: int) -> Column:
+    """128 bits of each line's key; null for a line that is too short to go.
 
-def _key_hash(line: Column, min_length: int) -> Column:
-    """128 bits of the line's key; null for a line that is too short to go."""
-    key = _line_key(line)
-    return F.when(F.length(key) >= min_length, F.struct(F.xxhash64(key).alias("a"), F.xxhash64(F.lit(1), key).alias("b")))
+    The text's UTF-8 bytes are lower-cased as if each were a Latin-1 character, all at once.  That
+    changes some first bytes of longer characters too, but different characters stay different, as
+    the number of bytes that follow tells them apart.
+    """
+    lowered = F.lower(F.decode(F.coalesce(text, F.lit("")).cast("binary"), "ISO-8859-1"))
+    trimmed = lambda line: F.btrim(line, F.lit(WHITE_SPACE))
+    hashed = lambda key: F.struct(F.xxhash64(key).alias("a"), F.xxhash64(F.lit(1), key).alias("b"))
+    return F.zip_with(_lines(lowered), _lines(text), lambda low, line: F.when(F.length(trimmed(line)) >= min_length, hashed(trimmed(low))))
 
 
 def drop_common_lines(documents: DataFrame, text: str = "text", min_documents: int = 10, min_length: int = 1) -> DataFrame:
@@ -45,7 +46,7 @@ def drop_common_lines(documents: DataFrame, text: str = "text", min_documents: i
     text_key, dropped_at = names
     read = documents.where(F.col(text).isNotNull()).select(F.col(text).alias("text"))
     key = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
-    hashes = F.transform(_lines(F.col("text")), lambda line: _key_hash(line, min_length))
+    hashes = _line_hashes(F.col("text"), min_length)
     common = (
         read.select(F.explode(F.array_distinct(hashes)).alias("line"))
         .where(F.col("line").isNotNull())

@@ -1,6 +1,8 @@
 from collections import Counter
 
-from rigwatch.llm.line_dedup import drop_common_lines
+from pyspark.sql import functions as F
+
+from rigwatch.llm.line_dedup import _line_hashes, drop_common_lines
 
 
 def brute_force(texts, least):
@@ -23,3 +25,23 @@ def test_equals_brute_force(spark):
         assert found.columns == ["doc_id", "text", "line", "n_lines", "n_dropped"]
         assert sorted(((r.text, r.n_lines, r.n_dropped) for r in found.collect()), key=str) == brute_force(texts, least)
     assert drop_common_lines(rows.limit(0)).count() == 0
+
+
+def test_only_a_to_z_lose_their_case(spark):
+    # One line for each character, so that any two with the same hash would show.
+    points = [i for i in range(0x20, 0x3000) if not chr(i).isspace()] + list(range(0x1F000, 0x1F700))
+    text = "\n".join(f"A{chr(i)}b" for i in points)
+    hashes = spark.createDataFrame([(text,)], "text string").select(_line_hashes(F.col("text"), 1).alias("found")).first().found
+    assert len(hashes) == len(points) and len(set(hashes)) == len(points) - 26
+    assert hashes[points.index(ord("Q"))] == hashes[points.index(ord("q"))]
+
+
+def test_short_lines_are_measured_in_characters(spark):
+    rows = spark.createDataFrame([(" éé \nééé\nabc",)] * 3, "text string")
+    found = drop_common_lines(rows, min_documents=2, min_length=3).collect()
+    assert {(r.text, r.n_dropped) for r in found} == {(" éé ", 2)}
+
+
+def test_lines_are_not_translated_one_character_at_a_time(spark):
+    plan = drop_common_lines(spark.createDataFrame([("a",)], "text string"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "translate(" not in plan
