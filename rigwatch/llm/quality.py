@@ -9,7 +9,9 @@ words have a probability as well.
 Each run of three words is sent once, to the shard of its middle word.  So a shard has all n-grams
 that start or end with its words, and counts them itself; it asks other shards only for the
 probabilities of single words.  Only the sum for each text comes back.  Frequent words are sent
-as short numbers from a code book, the others by their hashes.
+as short numbers from a code book, the others by their hashes.  Neighbours mostly have the same
+language, so each language numbers its own words.  Texts that the model learns from are sent apart
+from the others, as only they are counted before the single words are asked for.
 
 The spelling model has symbols for the 62 most frequent characters, one for the others, which
 are told apart by their own frequency, and one for the start.  It is sent to the tasks that read texts.
@@ -21,6 +23,7 @@ import math
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +66,8 @@ FRACTION = 1 << 14
 BOOK_WORDS, BOOK_CHARACTERS = 1 << 20, 1 << 26
 #: Numbers of FIRST_WORD and LAST_WORD in every code book.
 FIRST, LAST = 0, 1
+#: The most frequent languages number their words apart, all others together; two bits tell them apart.
+KINDS = 4
 #: Characters of all texts for each shard, and the least number of shards.
 SHARD_CHARACTERS, LEAST_SHARDS = 3 << 22, 32
 #: About so many of a shard's values are sorted at once.
@@ -73,6 +78,22 @@ UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0xABF
 _PLACE = np.dtype([("a", "i8"), ("b", "i8"), ("text", "i4"), ("bits", "f8")])
 
 
+class SpellingModel(NamedTuple):
+    """The symbol of each code point, bits of surprise by n-gram, and the bits that tell a code point from others with its symbol."""
+
+    table: np.ndarray
+    bits: np.ndarray
+    rarity: np.ndarray
+
+    def __reduce__(self):
+        codec = pa.Codec("zstd", compression_level=6)  # rows of unseen n-grams repeat at long distances
+        return _spelling_model, tuple((codec.compress(x.tobytes(), asbytes=True), x.nbytes, x.dtype.str) for x in self)
+
+
+def _spelling_model(*packed: tuple[bytes, int, str]) -> SpellingModel:
+    return SpellingModel(*(np.frombuffer(pa.decompress(data, size, "zstd"), dtype=kind) for data, size, kind in packed))
+
+
 def _points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
 
@@ -180,12 +201,12 @@ def surprise_table(orders: list[tuple[DataFrame, DataFrame]]) -> np.ndarray:
     return -np.log2(np.maximum(below, 1e-12)).astype(np.float16)
 
 
-def train(trusted: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The spelling model of the trusted texts: the two symbol tables and the surprise table."""
+def train(trusted: DataFrame, text: str = "text") -> SpellingModel:
+    """The spelling model of the trusted texts."""
     checkpoint_root(trusted.sparkSession)
     texts = trusted.select(text).dropna()
     table, rarity = symbol_table(texts)
-    return table, surprise_table(kneser_ney(count_grams(texts, table))), rarity
+    return SpellingModel(table, surprise_table(kneser_ney(count_grams(texts, table))), rarity)
 
 
 @lru_cache(maxsize=1)
@@ -205,50 +226,61 @@ def spell(text: str, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[
     table, bits, rarity = model
     points = _points(text)
     kinds = _word_characters()[points]
-    begins = (kinds > 0) & ((kinds == 2) | (np.concatenate([[0], kinds[:-1]]) != 1))
-    ends = (kinds > 0) & ((kinds == 2) | (np.concatenate([kinds[1:], [0]]) != 1))
+    begins, ends = kinds > 0, kinds > 0
+    begins[1:] &= (kinds[1:] == 2) | (kinds[:-1] != 1)
+    ends[:-1] &= (kinds[:-1] == 2) | (kinds[1:] != 1)
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    at = np.arange(len(points))
-    inside = np.where(kinds > 0, at - np.maximum.accumulate(np.where(begins, at, 0)), ORDER)
-    symbols = np.concatenate([np.full(ORDER - 1, START, dtype=np.int32), table[points].astype(np.int32)])
+    symbols = np.concatenate([np.full(ORDER - 1, START, dtype=np.int32), table[points]])
     codes = symbols[ORDER - 1 :].copy()
     for back in range(1, ORDER):
-        before = symbols[ORDER - 1 - back : len(symbols) - back]
-        before = np.where(inside >= back, before, np.where(inside == back - 1, int(table[ord(" ")]), START))
-        codes |= before << (SYMBOL_BITS * back)
+        codes |= symbols[ORDER - 1 - back : len(symbols) - back] << np.int32(SYMBOL_BITS * back)
+    for inside in range(ORDER - 1):  # these characters of a word have the space among the symbols before them
+        at = start + inside
+        at = at[at < end]
+        own = SYMBOL_BITS * (inside + 1)
+        codes[at] = codes[at] & ((1 << own) - 1) | int(table[ord(" ")]) << own
     each = np.concatenate([[0.0], np.cumsum(bits[codes].astype(np.float64) + rarity[points])])
     own = each[end] - each[start]
     return Words(points, start, end, np.array([0, len(start)])).hashes(), own, float(each[-1] - own.sum())
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers from 0 to 2**50.  How many bits each has is compressed; the bits after its first are packed as they are."""
+def _pack(values: np.ndarray, marks: np.ndarray | int = 0) -> bytes:
+    """Whole numbers from 0 to 2**50, each with a mark from 0 to 3.
+
+    How many bits each has is compressed with its mark; the bits after its first are packed as they are.
+    """
     size = np.frexp(values.astype(np.float64))[1].astype(np.uint8)
+    marked = size + np.uint8(64) * np.asarray(marks, dtype=np.uint8)
     bits = [np.zeros(0, dtype=np.uint8)]
     for n in range(2, int(size.max(initial=0)) + 1):
         chosen = np.ascontiguousarray(values[size == n], dtype=">i8")
         bits.append(np.unpackbits(chosen.view(np.uint8).reshape(-1, 8), axis=1)[:, 65 - n :].ravel())
-    sizes = b"".join(len(x).to_bytes(4, "little") + x for at in range(0, len(size), PACKED) for x in [pa.compress(size[at : at + PACKED].tobytes(), "zstd", asbytes=True)])
+    sizes = b"".join(len(x).to_bytes(4, "little") + x for at in range(0, len(size), PACKED) for x in [pa.compress(marked[at : at + PACKED].tobytes(), "zstd", asbytes=True)])
     return len(size).to_bytes(8, "little") + sizes + np.packbits(np.concatenate(bits)).tobytes()
 
 
 def _unpack(data: bytes) -> np.ndarray:
+    return _unpack_marked(data)[0]
+
+
+def _unpack_marked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     total, at, sizes = int.from_bytes(data[:8], "little"), 8, []
     for first in range(0, total, PACKED):
         end = at + 4 + int.from_bytes(data[at : at + 4], "little")
         sizes.append(pa.decompress(data[at + 4 : end], min(PACKED, total - first), "zstd", asbytes=True))
         at = end
-    size, packed = np.frombuffer(b"".join(sizes), dtype=np.uint8), np.frombuffer(data, dtype=np.uint8, offset=at)
-    values, at = (size > 0).astype(np.int64), 0
-    for n in range(2, int(size.max(initial=0)) + 1):
-        chosen = np.flatnonzero(size == n)
-        end = at + len(chosen) * (n - 1)
-        bits = np.ones((len(chosen), n), dtype=np.uint8)
-        bits[:, 1:] = np.unpackbits(packed[at // 8 : -(-end // 8)])[at % 8 : at % 8 + end - at].reshape(-1, n - 1)
-        whole = np.zeros((len(chosen), 8), dtype=np.uint8)
-        whole[:, 8 - -(-n // 8) :] = np.packbits(np.pad(bits, ((0, 0), (-n % 8, 0))), axis=1)
-        values[chosen], at = whole.view(">i8").ravel(), end
-    return values
+    marked = np.frombuffer(b"".join(sizes), dtype=np.uint8)
+    size = marked % 64
+    order = np.argsort(size, kind="stable")  # as they are packed
+    bits = np.maximum(size[order], 1).astype(np.int64) - 1
+    start = np.cumsum(bits) - bits
+    packed = data[at:] + bytes(8)
+    eight = np.ndarray(len(packed) - 7, dtype=">u8", buffer=packed, strides=1)  # the eight bytes from each byte on
+    found = eight[start >> 3].astype(np.uint64) << (start & 7).astype(np.uint64)
+    values = np.empty(total, dtype=np.int64)
+    # Shifted in two steps, as there may be no bits to keep.
+    values[order] = (found >> np.uint64(1) >> (63 - bits).astype(np.uint64)).astype(np.int64) | (size[order] > 0).astype(np.int64) << bits
+    return values, marked // 64
 
 
 def _pack_rising(values: np.ndarray) -> bytes:
@@ -267,12 +299,42 @@ def _fixed(values: np.ndarray) -> np.ndarray:
 class CodeBook:
     """Short numbers for frequent words; any other word has its hash, moved up beyond them."""
 
-    def __init__(self, words: np.ndarray, bits: np.ndarray):
-        """``words`` are hashes by falling frequency, ``bits`` those of their spelling."""
+    def __init__(self, words: np.ndarray, bits: np.ndarray, kinds: np.ndarray | None = None):
+        """``words`` are hashes by falling frequency, ``bits`` those of their spelling, ``kinds`` stand for their languages."""
         words = np.concatenate([[FIRST_WORD, LAST_WORD], words]).astype(np.uint64)
-        self.bits = np.concatenate([[0.0, END_BITS], bits])
-        self.code = np.argsort(words)
-        self.words = words[self.code]
+        code = np.argsort(words)
+        kinds = np.zeros(len(words), dtype=np.uint8) if kinds is None else np.concatenate([[0, 0], kinds]).astype(np.uint8)
+        self._fill(words[code], code, np.concatenate([[0.0, END_BITS], bits]), kinds)
+
+    def _fill(self, words: np.ndarray, code: np.ndarray, bits: np.ndarray, kinds: np.ndarray) -> None:
+        self.words, self.code, self.bits, self.kinds = words, code.astype(np.int32), bits, kinds
+        self.by_kind = np.argsort(kinds, kind="stable").astype(np.int32)
+        self.first = np.searchsorted(kinds[self.by_kind], np.arange(KINDS))
+        self.place = np.empty(len(kinds), dtype=np.int32)
+        self.place[self.by_kind] = np.arange(len(kinds)) - self.first[kinds[self.by_kind]]
+
+    def __getstate__(self) -> tuple[bytes, ...]:
+        return _pack_rising(self.words.astype(np.int64)), _pack(self.code), _pack(_fixed(self.bits), self.kinds)
+
+    def __setstate__(self, packed: tuple[bytes, ...]) -> None:
+        bits, kinds = _unpack_marked(packed[2])
+        self._fill(_unpack_rising(packed[0]).astype(np.uint64), _unpack(packed[1]), bits / FRACTION, kinds)
+
+    def _kind(self, numbers: np.ndarray) -> np.ndarray:
+        return np.where(numbers < len(self.words), self.kinds[np.minimum(numbers, len(self.words) - 1)], np.uint8(0))
+
+    def pack(self, numbers: np.ndarray, beside: np.ndarray) -> bytes:
+        """The numbers as places within their languages, marked by how these differ from those of the words ``beside`` them."""
+        known = numbers < len(self.words)
+        marks = np.where(known, self._kind(numbers) - self._kind(beside), np.uint8(0)) % np.uint8(KINDS)
+        return _pack(np.where(known, self.place[np.where(known, numbers, 0)], numbers), marks)
+
+    def unpack(self, data: bytes, beside: np.ndarray) -> np.ndarray:
+        numbers, marks = _unpack_marked(data)
+        known = np.flatnonzero(numbers < len(self.words))
+        kinds = (marks[known] + self._kind(beside[known])) % np.uint8(KINDS)
+        numbers[known] = self.by_kind[self.first[kinds] + numbers[known]]
+        return numbers
 
     def numbers(self, words: np.ndarray) -> np.ndarray:
         place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
@@ -293,29 +355,34 @@ def code_book(texts: DataFrame, shared, characters: int) -> CodeBook:
     """
 
     def count(batches):
-        words, bits = np.zeros(0, dtype=np.uint64), np.zeros(0)
+        words, bits, kinds = np.zeros(0, dtype=np.uint64), np.zeros(0), np.zeros(0, dtype=np.uint8)
         n = np.zeros(0, dtype=np.int64)
         for batch in batches:
             spelt = [spell(text, shared.value) for text in batch.column(0).to_pylist()]
             found = np.concatenate([words, *(x & WORD_HASH for x, _, _ in spelt)])
             bits = np.concatenate([bits, *(own for _, own, _ in spelt)])
+            kinds = np.concatenate([kinds, np.repeat(batch.column(1).to_numpy().astype(np.uint8), [len(x) for x, _, _ in spelt])])
             times = np.concatenate([n, np.ones(len(found) - len(n), dtype=np.int64)])
             words, first, place = np.unique(found, return_index=True, return_inverse=True)
-            bits, n = bits[first], np.bincount(place, weights=times).astype(np.int64)
+            bits, kinds, n = bits[first], kinds[first], np.bincount(place, weights=times).astype(np.int64)
         for part, at in by_bucket((words % np.uint64(LEAST_SHARDS)).astype(np.int32), np.arange(len(words))):
-            yield from _table([(part, _pack_rising(words[at].astype(np.int64)), _pack(n[at]), _pack(_fixed(bits[at])))], _COUNTED).to_batches()
+            yield from _table([(part, _pack_rising(words[at].astype(np.int64)), _pack(n[at], kinds[at]), _pack(_fixed(bits[at])))], _COUNTED).to_batches()
 
     def merge(table: pa.Table) -> pa.Table:
-        columns = [np.concatenate([read(x) for x in table[name].to_pylist()]) for name, read in (("words", _unpack_rising), ("n", _unpack), ("bits", _unpack))]
-        words, first, place = np.unique(columns[0], return_index=True, return_inverse=True)
-        n = np.bincount(place, weights=columns[1]).astype(np.int64)
-        return _table([(table["part"][0].as_py(), _pack_rising(words), _pack(n), _pack(columns[2][first]))], _COUNTED)
+        words, n, kinds, bits = read(table.to_pylist())
+        words, first, place = np.unique(words, return_index=True, return_inverse=True)
+        times = np.bincount(place * KINDS + kinds, weights=n, minlength=KINDS * len(words)).reshape(-1, KINDS)
+        return _table([(table["part"][0].as_py(), _pack_rising(words), _pack(times.sum(axis=1).astype(np.int64), times.argmax(axis=1)), _pack(bits[first]))], _COUNTED)
+
+    def read(rows: list) -> list[np.ndarray]:
+        found = [(_unpack_rising(row["words"]), *_unpack_marked(row["n"]), _unpack(row["bits"])) for row in rows]
+        return [np.concatenate([np.zeros(0, dtype=np.int64), *column]) for column in zip(*found, strict=True)] or [np.zeros(0, dtype=np.int64)] * 4
 
-    some = texts.where(F.pmod(F.xxhash64("a"), F.lit(1 + characters // BOOK_CHARACTERS)) == 0).select("text")
+    some = texts.where(F.pmod(F.xxhash64("a"), F.lit(1 + characters // BOOK_CHARACTERS)) == 0).select("text", "kind")
     rows = some.mapInArrow(count, _spark_schema(_COUNTED)).groupBy("part").applyInArrow(merge, _spark_schema(_COUNTED)).collect()
-    words, n, bits = (np.concatenate([np.zeros(0, dtype=np.int64), *(read(row[name]) for row in rows)]) for name, read in (("words", _unpack_rising), ("n", _unpack), ("bits", _unpack)))
+    words, n, kinds, bits = read(rows)
     frequent = np.lexsort((words, -n))[:BOOK_WORDS]
-    return CodeBook(words[frequent], bits[frequent] / FRACTION)
+    return CodeBook(words[frequent], bits[frequent] / FRACTION, kinds[frequent])
 
 
 def _framed(words: np.ndarray) -> np.ndarray:
@@ -356,11 +423,11 @@ def _sent_rows(name: int, places: np.ndarray, read: list[tuple], learnt: np.ndar
         at = start[chosen]
         middle, first, place = np.unique(words[at + 1], return_index=True, return_inverse=True)
         place = place * len(read) + text[chosen]
-        order = np.argsort(place, kind="stable")
+        order = np.argsort(place)
         others = _fixed(bits[at[first[middle >= len(book.words)]] + 1])
         before, after = words[at[order]], words[at[order] + 2]
-        before = np.where(before < len(book.words), before, len(book.words) + (before & BEFORE_HASH))
-        packed = (_pack_rising(middle // shards), _pack(others), _pack_rising(place[order]), _pack(before), _pack(after))
+        before, beside = np.where(before < len(book.words), before, len(book.words) + (before & BEFORE_HASH)), words[at[order] + 1]
+        packed = (_pack_rising(middle // shards), _pack(others), _pack_rising(place[order]), book.pack(before, beside), book.pack(after, beside))
         rows.append((to, name, None, learnt, *packed))
     return rows
 
@@ -417,14 +484,15 @@ def _slices(n: int) -> Iterator[slice]:
 class _Runs:
     """All runs (u, v, w) of a shard, which has every run with the same middle word, and their counts in the texts learnt from.
 
-    A frequent word has many runs, so few arrays are held that have a value for each.
+    A frequent word has many runs, so few arrays are held that have a value for each.  The counts are the
+    same without the runs of texts that are not learnt from, which ``only_learnt`` leaves out.
     """
 
-    def __init__(self, table: pa.Table, shards: int, book: CodeBook):
+    def __init__(self, table: pa.Table, shards: int, book: CodeBook, only_learnt: bool = False):
         self.texts, learnt, others, found = [], [], [], ([], [], [], [])
         for i in range(len(table)):
             row = table.slice(i, 1).to_pylist()[0]
-            if row["at"] is not None:
+            if row["at"] is not None and not (only_learnt and not _unpack(row["learnt"]).any()):
                 *columns, own, times, text = self._read(row, shards, book)
                 for held, column in zip(found, columns, strict=True):
                     held.append(column)
@@ -478,7 +546,8 @@ class _Runs:
         """Different words; for each run the places of u, v and w among them; bits of middle words beyond the book; how often each text is learnt; each run's text."""
         learnt, middle = _unpack(row["learnt"]), _unpack_rising(row["middle"]) * shards + row["shard"]
         place, text = np.divmod(_unpack_rising(row["at"]), len(learnt))
-        words, ids = np.unique(np.concatenate([middle, _unpack(row["before"]), _unpack(row["after"])]), return_inverse=True)
+        beside = middle[place]
+        words, ids = np.unique(np.concatenate([middle, book.unpack(row["before"], beside), book.unpack(row["after"], beside)]), return_inverse=True)
         own, ids = ids[: len(middle)].astype(np.int32), ids[len(middle) :].astype(np.int32)
         others = middle[middle >= len(book.words)], _unpack(row["bits"]) / FRACTION
         return words, ids[: len(place)].copy(), own[place], ids[len(place) :].copy(), others, learnt.astype(np.int32), text.astype(np.int32)
@@ -555,21 +624,38 @@ def _gains(runs: _Runs, whole: _Discounts, below: np.ndarray) -> np.ndarray:
     return added
 
 
+def _with_kind(texts: DataFrame, sizes: dict) -> DataFrame:
+    """With a column ``kind``: which of the largest languages a text has, by ``sizes``, or 0."""
+    largest = sorted(filter(None, sizes), key=lambda x: (-sizes[x], x))[: KINDS - 1]
+    place = F.array_position(F.array(*map(F.lit, largest)), F.col("lang")) if largest else F.lit(0)
+    return texts.withColumn("kind", F.coalesce(place, F.lit(0)).cast("int"))
+
+
 def surprise(texts: DataFrame, shared) -> DataFrame:
     """Rows (a, b, bits) from rows (a, b, text, learnt): mean bits of surprise for a character, the logarithm of its perplexity.
 
     The model learns from the texts marked ``learnt``.  ``shared`` is the broadcast spelling
-    model.  Texts are not empty.
+    model.  Texts are not empty.  A column ``lang``, if there is one, makes what is sent shorter.
     """
-    characters = texts.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
+    texts = texts.withColumn("lang", (F.col("lang") if "lang" in texts.columns else F.lit(None)).cast("string"))
+    sizes = dict(texts.groupBy("lang").agg(F.sum(F.length("text").cast("long"))).collect())
+    characters, texts = sum(sizes.values()), _with_kind(texts, sizes)
     shards = max(LEAST_SHARDS, characters // SHARD_CHARACTERS)
     book = texts.sparkSession.sparkContext.broadcast(code_book(texts, shared, characters))
 
     def send(batches):
-        number, places, read, learnt, words = TaskContext.get().partitionId() << 32, [], [], [], 0
+        number, places, read, learnt, kinds, words = TaskContext.get().partitionId() << 32, [], [], [], [], 0
 
         def rows():
-            return _table(_sent_rows(number, np.concatenate(places), read, np.concatenate(learnt), shards, book.value), _SENT).to_batches()
+            place, times, kind = (np.concatenate(x) for x in (places, learnt, kinds))
+            for i, part in enumerate((times > 0, times == 0)):
+                chosen = np.flatnonzero(part)
+                chosen = chosen[np.argsort(kind[chosen], kind="stable")]
+                if len(chosen):
+                    own, new = place[part[place["text"]]], np.zeros(len(times), dtype=np.int32)
+                    new[chosen] = np.arange(len(chosen))
+                    own["text"] = new[own["text"]]
+                    yield from _table(_sent_rows(number + i, own, [read[at] for at in chosen], times[chosen], shards, book.value), _SENT).to_batches()
 
         for batch in batches:
             column = batch.column(2).dictionary_encode()  # copies are read once
@@ -581,16 +667,17 @@ def surprise(texts: DataFrame, shared) -> DataFrame:
             place["bits"] = np.array([between + own.sum() + END_BITS for _, own, between in spelt])[at]
             places.append(place)
             learnt.append(np.bincount(at, weights=batch.column(3).to_numpy(zero_copy_only=False), minlength=len(spelt)))
+            kinds.append(batch.column(4).to_numpy()[np.unique(at, return_index=True)[1]])
             read += [(found, own) for found, own, _ in spelt]
             words += sum(len(found) for found, _, _ in spelt)
             if words >= SENT_WORDS:
                 yield from rows()
-                number, places, read, learnt, words = number + 1, [], [], [], 0
+                number, places, read, learnt, kinds, words = number + 2, [], [], [], [], 0
         if read:
             yield from rows()
 
     def ask(table: pa.Table) -> pa.Table:
-        shard, runs = table["shard"][0].as_py(), _Runs(table, shards, book.value)
+        shard, runs = table["shard"][0].as_py(), _Runs(table, shards, book.value, only_learnt=True)
         counts, own = runs.counts().tobytes(), np.flatnonzero(runs.n1)
         others = own[runs.words[own] >= len(book.value.words)]
         rows = [(shard, None, None, _pack_rising(runs.words[own]), _pack(runs.n1[own]), _pack(_fixed(runs.bits[others])))]
@@ -642,7 +729,7 @@ def surprise(texts: DataFrame, shared) -> DataFrame:
         return pa.table({"a": places["a"], "b": places["b"], "bits": places["bits"] - total[places["text"]]})
 
     # Both uses of ``sent`` read the same shuffled data.
-    sent = texts.select("a", "b", "text", F.col("learnt").cast("int")).mapInArrow(send, _spark_schema(_SENT)).repartition("shard")
+    sent = texts.select("a", "b", "text", F.col("learnt").cast("int"), "kind").mapInArrow(send, _spark_schema(_SENT)).repartition("shard")
     asked = sent.groupBy("shard").applyInArrow(ask, _spark_schema(_ASKED))
     told = asked.groupBy("shard").applyInArrow(tell, _spark_schema(_TOLD))
     sums = sent.groupBy("shard").cogroup(told.groupBy("shard")).applyInArrow(add_up, _spark_schema(_SUMS))

@@ -1,4 +1,5 @@
 import math
+import pickle
 import random
 import tracemalloc
 from collections import Counter
@@ -155,6 +156,39 @@ def test_a_word_takes_few_bytes_on_its_way_to_the_shards():
     assert sum(len(x) for row in rows for x in row[3:] if x) < 4 * 500 * 1000
 
 
+def test_languages_number_their_words_apart():
+    made_up = np.random.default_rng(12)
+    kinds = np.repeat(np.arange(quality.KINDS), 250)
+    read = [(mix((made_up.zipf(1.3, 500) * quality.KINDS + kind).astype(np.uint64)), np.ones(500)) for kind in kinds]
+    words, first, n = np.unique(np.concatenate([x for x, _ in read]) & quality.WORD_HASH, return_index=True, return_counts=True)
+    order = np.argsort(-n, kind="stable")
+    size, counts, bits = {}, {}, made_up.integers(0, 99 * quality.FRACTION, len(words)) / quality.FRACTION
+    for name, own in (("together", None), ("apart", kinds[first // 500][order])):
+        book = pickle.loads(pickle.dumps(quality.CodeBook(words[order], bits, own)))
+        assert np.array_equal(book.bits[2:], bits)
+        assert np.array_equal(book.numbers(words[order]), np.arange(len(words)) + 2)
+        rows = quality._sent_rows(0, np.zeros(1000, quality._PLACE), read, np.ones(1000), 32, book)
+        size[name] = sum(len(x) for row in rows for x in row[3:] if x)
+        counts[name] = [quality._Runs(quality._table([row for row in rows if row[0] == i], quality._SENT), 32, book).counts() for i in range(32)]
+    assert size["apart"] < 0.93 * size["together"]
+    assert np.array_equal(counts["apart"], counts["together"])
+
+
+def test_other_texts_are_not_needed_for_the_counts(monkeypatch):
+    made_up = np.random.default_rng(13)
+    read = [(mix(made_up.zipf(1.3, 50).astype(np.uint64)), np.ones(50)) for _ in range(80)]
+    book, rows = quality.CodeBook(np.zeros(0, dtype=np.uint64), np.zeros(0)), []
+    for name, learnt in enumerate((1, 0)):
+        rows += quality._sent_rows(name, np.zeros(0, quality._PLACE), read[40 * name :][:40], np.full(40, learnt), 1, book)
+    table, unpacked = quality._table(rows, quality._SENT), []
+    whole = quality._Runs(table, 1, book)
+    monkeypatch.setattr(quality._Runs, "_read", staticmethod(lambda *row, read=quality._Runs._read: unpacked.append(row) or read(*row)))
+    some = quality._Runs(table, 1, book, only_learnt=True)
+    assert len(unpacked) == 1
+    assert np.array_equal(some.counts(), whole.counts())
+    assert np.array_equal(some.words[some.asked(1)[0]], whole.words[whole.asked(1)[0]])
+
+
 def test_a_shard_takes_little_more_memory_than_its_runs(monkeypatch):
     monkeypatch.setattr(quality, "SORTED", 1 << 16, raising=False)
     made_up = np.random.default_rng(10)
